@@ -47,3 +47,11 @@ def months_between_starts(later: Column, earlier: Column) -> Column:
 def day_number(day: Column) -> Column:
     """Days since 1970-01-01; orders calendar days without any time zone."""
     return F.unix_date(day)
+
+
+def sql_strict_date(expr: str) -> str:
+    """SQL text of :func:`strict_date`, for reference queries in DuckDB."""
+    return (
+        f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
+        f" THEN TRY_CAST({expr} AS DATE) END"
+    )

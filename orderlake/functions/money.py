@@ -87,3 +87,34 @@ def ratio(numerator: Column, denominator: Column, multiplier: int = 1) -> Column
     """Unrounded ``multiplier * numerator / denominator`` as double; NULL on a zero denominator."""
     top = (numerator * F.lit(multiplier)).cast("double")
     return F.when(denominator != 0, top / denominator.cast("double"))
+
+
+def sql_ratio_half_up(
+    numerator: str,
+    denominator: str,
+    places: int,
+    num_scale: int = 0,
+    den_scale: int = 0,
+    multiplier: int = 1,
+) -> str:
+    """The SQL text of :func:`ratio_half_up`, for reference queries in DuckDB."""
+    n = f"CAST(({numerator}) * {10**num_scale} AS HUGEINT)"
+    d = f"CAST(({denominator}) * {10**den_scale} AS HUGEINT)"
+    top = f"abs({n}) * {multiplier * 10 ** (places + den_scale)}"
+    bottom = f"abs({d}) * {10**num_scale}"
+    units = f"((2 * {top} + {bottom}) // (2 * {bottom}))"
+    return (
+        f"CASE WHEN ({denominator}) <> 0 THEN CAST(sign({n}) * sign({d}) * {units} AS DOUBLE)"
+        f" / CAST({10**places} AS DOUBLE) END"
+    )
+
+
+def sql_money(expr: str, places: int = 2) -> str:
+    """SQL text: half-up rounding of an exact decimal, as double."""
+    return f"CAST(ROUND({expr}, {places}) AS DOUBLE)"
+
+
+SQL_REVENUE = (
+    "CAST(quantity AS DECIMAL(10,0)) * TRY_CAST(unit_price AS DECIMAL(12,2))"
+    " * (1 - TRY_CAST(discount_pct AS DECIMAL(10,4)))"
+)

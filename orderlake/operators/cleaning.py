@@ -121,3 +121,45 @@ def clean_order_batch(orders: DataFrame) -> DataFrame:
     """
     parsed = parse_order_dates(orders.select(*ORDER_COLUMNS))
     return latest_version(drop_null_keys(parsed, ["order_id", "customer_id"])).select(*ORDER_COLUMNS)
+
+
+def _clean_orders_sql() -> str:
+    from orderlake.functions.dates import sql_strict_date
+
+    order = ", ".join(
+        [
+            "order_date DESC NULLS LAST",
+            "landed_at DESC NULLS LAST",
+            *[
+                f"{c} ASC NULLS LAST"
+                for c in ["customer_id", "product_id", "quantity", "discount_pct", "status",
+                          "payment_method", "shipped_date", "source_file"]
+            ],
+        ]
+    )
+    return f"""
+WITH parsed AS (
+  SELECT order_id, customer_id, product_id, quantity,
+         {sql_strict_date('order_date')} AS order_date,
+         status, payment_method, discount_pct,
+         {sql_strict_date('shipped_date')} AS shipped_date,
+         source_file, landed_at
+  FROM shop_orders WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+), fill AS (
+  SELECT quantile_disc(discount_pct, 0.5) AS m FROM parsed
+  WHERE discount_pct IS NOT NULL AND NOT isnan(discount_pct)
+), filled AS (
+  SELECT p.* REPLACE (coalesce(CASE WHEN isnan(p.discount_pct) THEN NULL ELSE p.discount_pct END, fill.m)
+                      AS discount_pct)
+  FROM parsed p CROSS JOIN fill
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY {order}) AS rn FROM filled
+)
+SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
+"""
+
+
+# Reference SQL (DuckDB, over the raw tables by name) of the cleaned orders;
+# its median is an exact discrete median, which the approximate one matches
+# wherever the values around the middle rank are flat.
+CLEAN_ORDERS_SQL = _clean_orders_sql()

@@ -129,3 +129,52 @@ def new_vs_returning_revenue(silver: DataFrame) -> DataFrame:
         F.when(F.col("_new_rows") == 0, F.lit(0.0)).otherwise(round_money("_new_rev")).alias("new_revenue"),
         F.when(F.col("_ret_rows") == 0, F.lit(0.0)).otherwise(round_money("_ret_rev")).alias("returning_revenue"),
     )
+
+
+def _sql():
+    from orderlake.functions.money import sql_money as m
+    from orderlake.operators.enrich import with_silver_sql as w
+
+    coh = "SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cm FROM silver_orders GROUP BY customer_id"
+    return {
+        "cohort_activity": w(f"""
+SELECT coh.cm AS cohort_month, strftime(s.order_date, '%Y-%m') AS calendar_month,
+       COUNT(DISTINCT s.customer_id) AS active_customers
+FROM silver_orders s JOIN ({coh}) coh USING (customer_id) GROUP BY 1, 2"""),
+        "cohort_retention": w(f"""
+WITH coh AS ({coh}),
+r AS (SELECT s.customer_id, coh.cm AS cohort_month,
+             (year(s.order_date) - year(coh.cm)) * 12 + (month(s.order_date) - month(coh.cm)) AS months_since
+      FROM silver_orders s JOIN coh USING (customer_id)
+      WHERE s.order_date IS NOT NULL AND coh.cm IS NOT NULL),
+sz AS (SELECT cm AS cohort_month, COUNT(*) AS cohort_size FROM coh WHERE cm IS NOT NULL GROUP BY cm)
+SELECT r.cohort_month, CAST(months_since AS INTEGER) AS months_since,
+       COUNT(DISTINCT customer_id) AS active_customers, sz.cohort_size,
+       CAST(COUNT(DISTINCT customer_id) AS DOUBLE) / CAST(sz.cohort_size AS DOUBLE) AS retention_rate
+FROM r JOIN sz USING (cohort_month) GROUP BY r.cohort_month, months_since, sz.cohort_size"""),
+        "repeat_purchase_rate": w("""
+SELECT cohort_month, COUNT(*) AS cohort_size, COUNT(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       CAST(COUNT(*) FILTER (WHERE n >= 2) AS DOUBLE) / CAST(COUNT(*) AS DOUBLE) AS repeat_rate
+FROM (SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month,
+             COUNT(DISTINCT order_id) AS n FROM silver_orders GROUP BY customer_id) pc
+GROUP BY cohort_month"""),
+        "new_vs_returning_revenue": w(f"""
+SELECT month_start,
+       COUNT(DISTINCT customer_id) FILTER (WHERE is_new) AS new_customers,
+       COUNT(DISTINCT customer_id) FILTER (WHERE NOT is_new) AS returning_customers,
+       CASE WHEN COUNT(*) FILTER (WHERE is_new) = 0 THEN 0.0
+            ELSE {m('SUM(rev) FILTER (WHERE is_new)')} END AS new_revenue,
+       CASE WHEN COUNT(*) FILTER (WHERE NOT is_new) = 0 THEN 0.0
+            ELSE {m('SUM(rev) FILTER (WHERE NOT is_new)')} END AS returning_revenue
+FROM (SELECT s.customer_id, CAST(date_trunc('month', s.order_date) AS DATE) AS month_start, s.rev,
+             (CAST(date_trunc('month', s.order_date) AS DATE) = coh.cm) AS is_new
+      FROM silver_orders s JOIN ({coh}) coh USING (customer_id) WHERE s.order_date IS NOT NULL) x
+GROUP BY month_start"""),
+    }
+
+
+_SQL = _sql()
+COHORT_ACTIVITY_SQL = _SQL["cohort_activity"]
+COHORT_RETENTION_SQL = _SQL["cohort_retention"]
+REPEAT_PURCHASE_RATE_SQL = _SQL["repeat_purchase_rate"]
+NEW_VS_RETURNING_REVENUE_SQL = _SQL["new_vs_returning_revenue"]

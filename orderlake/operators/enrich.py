@@ -122,3 +122,42 @@ def enrich_orders(
         }
     )
     return derived.select(*SILVER_COLUMNS)
+
+
+def _silver_orders_cte_sql() -> str:
+    from orderlake.functions.money import SQL_REVENUE
+
+    rev = SQL_REVENUE.replace("quantity", "c.quantity").replace("unit_price", "p.unit_price").replace(
+        "discount_pct", "c.discount_pct"
+    )
+    return f"""
+SELECT c.order_id, c.customer_id, c.product_id, c.quantity, c.order_date, c.status, c.payment_method,
+       c.discount_pct, c.shipped_date, c.source_file, c.landed_at,
+       (r.order_id IS NOT NULL) AS is_returned,
+       p.product_name, p.category, p.subcategory, p.unit_price, p.cost_price, p.supplier_id,
+       cu.name, cu.email, cu.city, cu.state, cu.country, cu.signup_date, cu.segment,
+       CAST({rev} AS DOUBLE) AS order_revenue,
+       CAST(datediff('day', c.order_date, c.shipped_date) AS INTEGER) AS days_to_ship,
+       CAST(year(c.order_date) AS INTEGER) AS order_year,
+       CAST(month(c.order_date) AS INTEGER) AS order_month,
+       {rev} AS rev
+FROM clean_orders c
+LEFT JOIN (SELECT DISTINCT order_id FROM shop_returns WHERE order_id IS NOT NULL) r ON r.order_id = c.order_id
+JOIN shop_products p ON p.product_id = c.product_id
+JOIN shop_customers cu ON cu.customer_id = c.customer_id
+"""
+
+
+def with_silver_sql(body: str) -> str:
+    """Prefix a reference query over ``silver_orders`` (with exact revenue ``rev``)
+    with the CTEs that build it from the raw tables."""
+    from orderlake.operators.cleaning import CLEAN_ORDERS_SQL
+
+    stripped = body.lstrip()
+    if stripped[:5].upper() == "WITH ":
+        body = ",\n" + stripped[5:]
+    return f"WITH clean_orders AS ({CLEAN_ORDERS_SQL}), silver_orders AS ({_silver_orders_cte_sql()})\n{body}"
+
+
+# Reference SQL (DuckDB) of the silver table.
+SILVER_ORDERS_SQL = with_silver_sql("SELECT * EXCLUDE (rev) FROM silver_orders")

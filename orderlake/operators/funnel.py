@@ -65,3 +65,40 @@ def payment_mix(silver: DataFrame) -> DataFrame:
         ratio_half_up(F.col("count"), F.col("_total"), 2, multiplier=100).alias("pcent_of_total"),
     )
     return out.orderBy(F.col("count").desc(), F.col("payment_method").asc_nulls_last())
+
+
+def _sql():
+    from orderlake.functions.money import sql_ratio_half_up as r
+    from orderlake.operators.enrich import with_silver_sql as w
+
+    def pct(a: str, b: str) -> str:
+        return f"CASE WHEN {b} <> 0 THEN CAST(100 * {a} AS DOUBLE) / CAST({b} AS DOUBLE) END"
+
+    def funnel(keys: str) -> str:
+        sel = f"{keys}, " if keys else ""
+        grp = f" GROUP BY {keys}" if keys else ""
+        return f"""
+SELECT {sel}total_orders, shipped_orders, returned_orders, shipped_returned_orders,
+       {pct('shipped_orders', 'total_orders')} AS order_to_ship_pcent,
+       {pct('returned_orders', 'total_orders')} AS order_to_return_pcent,
+       {pct('shipped_returned_orders', 'shipped_orders')} AS shipped_return_pcent
+FROM (SELECT {sel}COUNT(*) AS total_orders,
+             COUNT(*) FILTER (WHERE status IN ('Shipped', 'Delivered')) AS shipped_orders,
+             COUNT(*) FILTER (WHERE is_returned) AS returned_orders,
+             COUNT(*) FILTER (WHERE status IN ('Shipped', 'Delivered') AND is_returned) AS shipped_returned_orders
+      FROM silver_orders{grp}) c"""
+
+    return {
+        "order_funnel": w(funnel("")),
+        "funnel_by_payment": w(funnel("payment_method")),
+        "payment_mix": w(f"""
+SELECT payment_method, COUNT(order_id) AS count,
+       {r('COUNT(order_id)', 'MAX(t.total)', 2, multiplier=100)} AS pcent_of_total
+FROM silver_orders CROSS JOIN (SELECT COUNT(*) AS total FROM silver_orders) t GROUP BY payment_method"""),
+    }
+
+
+_SQL = _sql()
+ORDER_FUNNEL_SQL = _SQL["order_funnel"]
+FUNNEL_BY_PAYMENT_SQL = _SQL["funnel_by_payment"]
+PAYMENT_MIX_SQL = _SQL["payment_mix"]

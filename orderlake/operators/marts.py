@@ -424,3 +424,146 @@ def order_value_quantiles(silver: DataFrame, rel_error: float = 0.001) -> DataFr
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+# Reference SQL (DuckDB) of the reports above.  Each reads the raw tables by
+# name through the silver CTEs, where ``rev`` is the exact order revenue.
+def _sql():
+    from orderlake.functions.money import sql_money as m
+    from orderlake.functions.money import sql_ratio_half_up as r
+    from orderlake.operators.enrich import with_silver_sql as w
+
+    gap_order = ", ".join(
+        ["order_date ASC NULLS FIRST"]
+        + [f"{c} ASC NULLS LAST" for c in ["order_id", "name", "segment", "email", "city", "state", "country",
+                                           "signup_date", "product_id"]]
+    )
+    customers = f"""
+SELECT customer_id, name, segment, CAST(clv AS DOUBLE) AS customer_lifetime_value, last_order_date,
+       avg_gap AS avg_days_between_purchases,
+       CAST(rank() OVER (ORDER BY clv DESC NULLS LAST) AS INTEGER) AS purchase_rank,
+       CAST(datediff('day', last_order_date, ao.d) AS INTEGER) AS days_since_last_order,
+       CASE WHEN datediff('day', last_order_date, ao.d) >= 90 THEN 'At Risk' ELSE 'Active' END AS churn_signal
+FROM (
+  SELECT customer_id, name, segment, ROUND(SUM(rev), 2) AS clv, max(order_date) AS last_order_date,
+         {r('SUM(gap)', 'COUNT(gap)', 1)} AS avg_gap
+  FROM (SELECT *, datediff('day', lag(order_date) OVER (PARTITION BY customer_id ORDER BY {gap_order}), order_date)
+               AS gap FROM silver_orders) g
+  GROUP BY customer_id, name, segment
+) c CROSS JOIN (SELECT max(order_date) AS d FROM silver_orders) ao
+"""
+    product_months = f"""
+SELECT order_year, order_month, category, product_id, product_name,
+       CAST(pr AS DOUBLE) AS product_revenue, CAST(cat AS DOUBLE) AS category_monthly_revenue,
+       {r('pr', 'cat', 2, 2, 2, 100)} AS percent_of_total_revenue,
+       CAST(prev AS DOUBLE) AS prev_month_revenue, {m('pr - prev')} AS mom_revenue_change,
+       CAST(rk AS INTEGER) AS category_rank
+FROM (
+  SELECT *, SUM(pr) OVER (PARTITION BY order_year, order_month, category) AS cat,
+         lag(pr) OVER (PARTITION BY product_id, product_name, category
+                       ORDER BY order_year ASC NULLS FIRST, order_month ASC NULLS FIRST) AS prev,
+         dense_rank() OVER (PARTITION BY order_year, order_month, category ORDER BY pr DESC NULLS LAST) AS rk
+  FROM (SELECT order_year, order_month, category, product_id, product_name, ROUND(SUM(rev), 2) AS pr
+        FROM silver_orders GROUP BY ALL) g
+) x
+"""
+    out = {
+        "daily_sales": w(f"""
+SELECT order_date, category, {m('SUM(rev)')} AS total_revenue, COUNT(*) AS order_count,
+       CAST(SUM(quantity) AS BIGINT) AS units_sold, {r('SUM(rev)', 'COUNT(rev)', 2, 6)} AS avg_order_value,
+       {r('COUNT(*) FILTER (WHERE is_returned)', 'COUNT(*)', 4)} AS return_rate
+FROM silver_orders GROUP BY order_date, category"""),
+        "customer_analytics": w(customers),
+        "top_customers": w(f"""
+SELECT customer_id, name, segment, customer_lifetime_value, purchase_rank FROM ({customers}) t
+WHERE purchase_rank <= 10"""),
+        "churn_by_segment": w(f"""
+SELECT segment, churn_signal, COUNT(*) AS customers,
+       {m('SUM(CAST(customer_lifetime_value AS DECIMAL(18,2)))')} AS lifetime_value
+FROM ({customers}) t GROUP BY segment, churn_signal"""),
+        "product_monthly_revenue": w(product_months),
+        "product_performance": w(f"SELECT * FROM ({product_months}) t WHERE category_rank <= 3"),
+        "top_products": w(f"""
+SELECT product_id, product_name, category, CAST(tr AS DOUBLE) AS total_revenue, order_count, revenue_rank
+FROM (SELECT *, CAST(rank() OVER (ORDER BY tr DESC NULLS LAST) AS INTEGER) AS revenue_rank
+      FROM (SELECT product_id, product_name, category, ROUND(SUM(rev), 2) AS tr, COUNT(*) AS order_count
+            FROM silver_orders GROUP BY ALL) g) x
+WHERE revenue_rank <= 20"""),
+        "category_monthly_change": w(f"""
+SELECT order_year, order_month, category, CAST(rv AS DOUBLE) AS revenue, CAST(prev AS DOUBLE) AS prev_revenue,
+       {m('rv - prev')} AS change, {r('rv - prev', 'prev', 2, 2, 2, 100)} AS change_pct
+FROM (SELECT *, lag(rv) OVER (PARTITION BY category ORDER BY order_year ASC NULLS FIRST,
+                              order_month ASC NULLS FIRST) AS prev
+      FROM (SELECT order_year, order_month, category, ROUND(SUM(rev), 2) AS rv FROM silver_orders
+            WHERE order_year IS NOT NULL GROUP BY ALL) g) x"""),
+        "category_margin_monthly": w(f"""
+SELECT order_year, order_month, category, {m('SUM(rev)')} AS revenue, {m('SUM(cost)')} AS cost,
+       {m('SUM(rev) - SUM(cost)')} AS gross_margin, {r('SUM(rev) - SUM(cost)', 'SUM(rev)', 2, 6, 6, 100)} AS margin_pct
+FROM (SELECT *, CAST(quantity AS DECIMAL(10,0)) * TRY_CAST(cost_price AS DECIMAL(12,2)) AS cost FROM silver_orders) s
+GROUP BY order_year, order_month, category"""),
+        "ship_time_by_month": w(f"""
+SELECT order_year, order_month, COUNT(*) AS order_count, COUNT(days_to_ship) AS shipped_rows,
+       {r('SUM(days_to_ship)', 'COUNT(days_to_ship)', 1)} AS avg_days_to_ship,
+       MAX(days_to_ship) AS max_days_to_ship, COUNT(*) FILTER (WHERE days_to_ship < 0) AS negative_ship_rows
+FROM silver_orders GROUP BY order_year, order_month"""),
+        "segment_monthly_sales": w(f"""
+SELECT order_year, order_month, segment, COUNT(*) AS order_count, COUNT(DISTINCT customer_id) AS customers,
+       {m('SUM(rev)')} AS revenue
+FROM silver_orders GROUP BY order_year, order_month, segment"""),
+        "geo_sales": w(f"""
+SELECT country, state, COUNT(*) AS order_count, COUNT(DISTINCT customer_id) AS customers,
+       {m('SUM(rev)')} AS revenue, {r('SUM(rev)', 'COUNT(rev)', 2, 6)} AS avg_order_value
+FROM silver_orders GROUP BY country, state"""),
+        "supplier_performance": w(f"""
+SELECT supplier_id, COUNT(DISTINCT product_id) AS products, COUNT(*) AS order_count, {m('SUM(rev)')} AS revenue,
+       COUNT(*) FILTER (WHERE is_returned) AS returned_orders,
+       {r('COUNT(*) FILTER (WHERE is_returned)', 'COUNT(*)', 4)} AS return_rate
+FROM silver_orders GROUP BY supplier_id"""),
+        "category_return_rate": w(f"""
+SELECT category, COUNT(*) AS order_count, COUNT(*) FILTER (WHERE is_returned) AS returned_orders,
+       {r('COUNT(*) FILTER (WHERE is_returned)', 'COUNT(*)', 4)} AS return_rate
+FROM silver_orders GROUP BY category"""),
+        "weekly_sales": w(f"""
+SELECT CAST(date_trunc('week', order_date) AS DATE) AS week_start, COUNT(*) AS order_count,
+       CAST(SUM(quantity) AS BIGINT) AS units_sold, COUNT(DISTINCT customer_id) AS customers,
+       {m('SUM(rev)')} AS revenue
+FROM silver_orders WHERE order_date IS NOT NULL GROUP BY 1"""),
+        "daily_active_customers": w("""
+SELECT order_date, COUNT(DISTINCT customer_id) AS customers, COUNT(DISTINCT order_id) AS orders, COUNT(*) AS rows
+FROM silver_orders WHERE order_date IS NOT NULL GROUP BY order_date"""),
+        "discount_level_sales": w(f"""
+SELECT discount_pct, COUNT(*) AS order_count, CAST(SUM(quantity) AS BIGINT) AS units_sold,
+       {m('SUM(rev)')} AS revenue, {r('SUM(rev)', 'COUNT(rev)', 2, 6)} AS avg_order_value
+FROM silver_orders GROUP BY discount_pct"""),
+        "status_mix_by_month": w("""
+SELECT order_year, order_month, status, COUNT(*) AS order_count,
+       coalesce(status IN ('Shipped', 'Delivered'), false) AS shipped_flag
+FROM silver_orders GROUP BY order_year, order_month, status"""),
+        "purchase_gaps": w(f"""
+SELECT order_id, customer_id, order_date, lag(order_date) OVER w AS prev_order_date,
+       CAST(datediff('day', lag(order_date) OVER w, order_date) AS INTEGER) AS days_since_prev
+FROM silver_orders WINDOW w AS (PARTITION BY customer_id ORDER BY {gap_order})"""),
+    }
+    return out
+
+
+_SQL = _sql()
+DAILY_SALES_SQL = _SQL["daily_sales"]
+CUSTOMER_ANALYTICS_SQL = _SQL["customer_analytics"]
+TOP_CUSTOMERS_SQL = _SQL["top_customers"]
+CHURN_BY_SEGMENT_SQL = _SQL["churn_by_segment"]
+PRODUCT_MONTHLY_REVENUE_SQL = _SQL["product_monthly_revenue"]
+PRODUCT_PERFORMANCE_SQL = _SQL["product_performance"]
+TOP_PRODUCTS_SQL = _SQL["top_products"]
+CATEGORY_MONTHLY_CHANGE_SQL = _SQL["category_monthly_change"]
+CATEGORY_MARGIN_MONTHLY_SQL = _SQL["category_margin_monthly"]
+SHIP_TIME_BY_MONTH_SQL = _SQL["ship_time_by_month"]
+SEGMENT_MONTHLY_SALES_SQL = _SQL["segment_monthly_sales"]
+GEO_SALES_SQL = _SQL["geo_sales"]
+SUPPLIER_PERFORMANCE_SQL = _SQL["supplier_performance"]
+CATEGORY_RETURN_RATE_SQL = _SQL["category_return_rate"]
+WEEKLY_SALES_SQL = _SQL["weekly_sales"]
+DAILY_ACTIVE_CUSTOMERS_SQL = _SQL["daily_active_customers"]
+DISCOUNT_LEVEL_SALES_SQL = _SQL["discount_level_sales"]
+STATUS_MIX_BY_MONTH_SQL = _SQL["status_mix_by_month"]
+PURCHASE_GAPS_SQL = _SQL["purchase_gaps"]

@@ -142,3 +142,69 @@ def customer_rfm(silver: DataFrame, tiles: int = 5) -> DataFrame:
         F.concat(F.col("r_score").cast("string"), F.col("f_score").cast("string"), F.col("m_score").cast("string"))
         .alias("rfm"),
     )
+
+
+def _sql():
+    from orderlake.operators.enrich import with_silver_sql as w
+
+    def abc(keys: str, part: str = "") -> str:
+        p = f"PARTITION BY {part} " if part else ""
+        tot_join = (
+            f"JOIN (SELECT {part} AS grp, coalesce(SUM(tr), 0) AS total FROM g GROUP BY {part}) t"
+            f" ON t.grp IS NOT DISTINCT FROM rr.{part}"
+            if part
+            else "CROSS JOIN (SELECT coalesce(SUM(tr), 0) AS total FROM g) t"
+        )
+        def cut(c: int) -> str:
+            return f"((total > 0 AND run * 10000 <= total * {c}) OR (total < 0 AND run * 10000 >= total * {c}))"
+        return f"""
+WITH g AS (SELECT {keys}, ROUND(SUM(rev), 2) AS tr FROM silver_orders GROUP BY ALL),
+rr AS (SELECT g.*, coalesce(SUM(tr) OVER ({p}ORDER BY tr DESC NULLS LAST
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS run FROM g)
+SELECT {keys}, CAST(tr AS DOUBLE) AS total_revenue,
+       CASE WHEN total <> 0 THEN CAST(run AS DOUBLE) / CAST(total AS DOUBLE) END AS cum_pct,
+       CASE WHEN {cut(8000)} THEN 'A' WHEN {cut(9500)} THEN 'B' ELSE 'C' END AS abc_class
+FROM rr {tot_join}"""
+
+    tie = "customer_id ASC NULLS LAST"
+    return {
+        "abc_classes": w(abc("product_id, product_name")),
+        "customer_abc": w(abc("customer_id")),
+        "abc_by_category": w(abc("category, product_id, product_name", "category")),
+        "revenue_concentration": w("""
+, p AS (SELECT product_id, SUM(rev) AS r FROM silver_orders GROUP BY product_id HAVING SUM(rev) IS NOT NULL),
+c AS (SELECT COUNT(*) AS product_count, CAST((COUNT(*) * 200 + 999) // 1000 AS BIGINT) AS top_count,
+             SUM(r) AS total FROM p),
+tp AS (SELECT SUM(r) AS top FROM (SELECT r, row_number() OVER (ORDER BY r DESC, product_id) AS pos FROM p) x, c
+       WHERE pos <= c.top_count)
+SELECT product_count, top_count, CAST(tp.top AS DOUBLE) AS top_revenue, CAST(total AS DOUBLE) AS total_revenue,
+       CASE WHEN total <> 0 THEN CAST(tp.top AS DOUBLE) / CAST(total AS DOUBLE) END AS top_share
+FROM c, tp""").replace("\n\n, p AS", ", p AS"),
+        "loyalty_tiers": w(f"""
+SELECT customer_id, name, CAST(clv AS DOUBLE) AS clv,
+       CASE ntile(4) OVER (ORDER BY clv DESC NULLS LAST, {tie}, name ASC NULLS LAST)
+            WHEN 1 THEN 'Platinum' WHEN 2 THEN 'Gold' WHEN 3 THEN 'Silver' ELSE 'Bronze' END AS loyalty_tier
+FROM (SELECT customer_id, name, SUM(rev) AS clv FROM silver_orders GROUP BY ALL) g"""),
+        "customer_rfm": w(f"""
+SELECT customer_id, recency_days, frequency, monetary, r_score, f_score, m_score,
+       concat(r_score, f_score, m_score) AS rfm
+FROM (
+  SELECT customer_id, recency_days, frequency, CAST(m AS DOUBLE) AS monetary,
+         CAST(ntile(5) OVER (ORDER BY recency_days DESC NULLS FIRST, {tie}) AS INTEGER) AS r_score,
+         CAST(ntile(5) OVER (ORDER BY frequency ASC NULLS FIRST, {tie}) AS INTEGER) AS f_score,
+         CAST(ntile(5) OVER (ORDER BY m ASC NULLS FIRST, {tie}) AS INTEGER) AS m_score
+  FROM (SELECT customer_id, CAST(datediff('day', max(order_date), (SELECT max(order_date) FROM silver_orders))
+                                 AS INTEGER) AS recency_days,
+               COUNT(DISTINCT order_id) AS frequency, SUM(rev) AS m
+        FROM silver_orders GROUP BY customer_id) g
+) x"""),
+    }
+
+
+_SQL = _sql()
+ABC_CLASSES_SQL = _SQL["abc_classes"]
+CUSTOMER_ABC_SQL = _SQL["customer_abc"]
+ABC_BY_CATEGORY_SQL = _SQL["abc_by_category"]
+REVENUE_CONCENTRATION_SQL = _SQL["revenue_concentration"]
+LOYALTY_TIERS_SQL = _SQL["loyalty_tiers"]
+CUSTOMER_RFM_SQL = _SQL["customer_rfm"]

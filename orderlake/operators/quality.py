@@ -128,3 +128,58 @@ def customer_dimension_unique(customers: DataFrame) -> DataFrame:
 def order_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A seeded Bernoulli sample of silver rows, without replacement."""
     return silver.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def _sql():
+    from orderlake.functions.dates import sql_strict_date
+
+    bad = {
+        "order_date": f"COUNT(*) FILTER (WHERE order_date IS NOT NULL AND {sql_strict_date('order_date')} IS NULL)",
+        "shipped_date": f"COUNT(*) FILTER (WHERE shipped_date IS NOT NULL AND {sql_strict_date('shipped_date')} IS NULL)",
+        "quantity": "COUNT(*) FILTER (WHERE quantity <= 0)",
+        "discount_pct": "COUNT(*) FILTER (WHERE isnan(discount_pct) OR discount_pct < 0 OR discount_pct > 1)",
+    }
+    profile = "\nUNION ALL\n".join(
+        f"SELECT '{c}' AS column_name, COUNT(*) AS total_rows, COUNT(*) - COUNT({c}) AS null_count, "
+        f"COUNT(DISTINCT {c}) AS distinct_values, CAST({bad.get(c, '0')} AS BIGINT) AS bad_values FROM shop_orders"
+        for c in ORDER_COLUMNS
+    )
+    cols = ", ".join(ORDER_COLUMNS)
+    return {
+        "median_discount": """
+SELECT quantile_disc(discount_pct, 0.5) FILTER (WHERE NOT isnan(discount_pct)) AS median_discount,
+       COUNT(discount_pct) FILTER (WHERE NOT isnan(discount_pct)) AS value_count
+FROM shop_orders WHERE order_id IS NOT NULL AND customer_id IS NOT NULL""",
+        "orders_quality_profile": profile,
+        "duplicate_order_versions": f"""
+SELECT order_id, CAST(SUM(n) AS BIGINT) AS row_count, COUNT(*) AS distinct_versions,
+       MIN(landed_at) AS first_landed_at, MAX(landed_at) AS last_landed_at
+FROM (SELECT {cols}, COUNT(*) AS n FROM shop_orders WHERE order_id IS NOT NULL GROUP BY ALL) v
+GROUP BY order_id HAVING SUM(n) >= 2""",
+        "late_arriving_orders": f"""
+SELECT order_id, source_file, d AS order_date, landed_at,
+       CAST(datediff('day', d, CAST(landed_at AS DATE)) AS INTEGER) AS lateness_days
+FROM (SELECT *, {sql_strict_date('order_date')} AS d FROM shop_orders) x
+WHERE datediff('day', d, CAST(landed_at AS DATE)) > 7""",
+    }
+
+
+def _orphan_sql():
+    from orderlake.operators.cleaning import CLEAN_ORDERS_SQL
+
+    return f"""
+WITH clean_orders AS ({CLEAN_ORDERS_SQL})
+SELECT c.order_id, c.customer_id, c.product_id, (p.product_id IS NULL) AS missing_product,
+       (cu.customer_id IS NULL) AS missing_customer
+FROM clean_orders c
+LEFT JOIN (SELECT DISTINCT product_id FROM shop_products) p ON p.product_id = c.product_id
+LEFT JOIN (SELECT DISTINCT customer_id FROM shop_customers) cu ON cu.customer_id = c.customer_id
+WHERE p.product_id IS NULL OR cu.customer_id IS NULL"""
+
+
+_SQL = _sql()
+MEDIAN_DISCOUNT_SQL = _SQL["median_discount"]
+ORDERS_QUALITY_PROFILE_SQL = _SQL["orders_quality_profile"]
+DUPLICATE_ORDER_VERSIONS_SQL = _SQL["duplicate_order_versions"]
+LATE_ARRIVING_ORDERS_SQL = _SQL["late_arriving_orders"]
+ORPHAN_ORDERS_SQL = _orphan_sql()

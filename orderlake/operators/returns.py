@@ -69,3 +69,44 @@ def net_revenue_after_refunds(silver: DataFrame, returns: DataFrame) -> DataFram
         round_money("_refunds").alias("refunds"),
         round_money(F.col("_gross") - F.col("_refunds")).alias("net_revenue"),
     )
+
+
+def _sql():
+    from orderlake.functions.dates import sql_strict_date
+    from orderlake.functions.money import sql_money as m
+    from orderlake.functions.money import sql_ratio_half_up as r
+    from orderlake.operators.enrich import with_silver_sql as w
+
+    lag = "datediff('day', s.order_date, rt.rd)"
+    return {
+        "refund_by_reason": f"""
+SELECT reason_code, COUNT(*) AS return_rows, COUNT(DISTINCT order_id) AS returned_orders,
+       {m('SUM(TRY_CAST(refund_amount AS DECIMAL(12,2)))')} AS refund_total
+FROM shop_returns GROUP BY reason_code""",
+        "returns_without_order": """
+SELECT return_id, order_id, return_date, reason_code, refund_amount, landed_at FROM shop_returns
+WHERE order_id IS NULL OR order_id NOT IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL)""",
+        "return_lag_by_category": w(f"""
+SELECT s.category, COUNT(*) AS return_pairs, {r(f'SUM({lag})', f'COUNT({lag})', 1)} AS avg_return_days,
+       {m('SUM(rt.refund)')} AS refund_total
+FROM silver_orders s JOIN (SELECT order_id, {sql_strict_date('return_date')} AS rd,
+                                  TRY_CAST(refund_amount AS DECIMAL(12,2)) AS refund FROM shop_returns) rt
+  ON rt.order_id = s.order_id
+GROUP BY s.category"""),
+        "net_revenue_after_refunds": w(f"""
+, d AS (SELECT * FROM silver_orders WHERE order_year IS NOT NULL),
+g AS (SELECT order_year, order_month, SUM(rev) AS gross FROM d GROUP BY ALL),
+mo AS (SELECT DISTINCT order_id, order_year, order_month FROM d),
+rf AS (SELECT mo.order_year, mo.order_month, SUM(TRY_CAST(x.refund_amount AS DECIMAL(12,2))) AS refunds
+       FROM shop_returns x JOIN mo ON x.order_id = mo.order_id GROUP BY ALL)
+SELECT g.order_year, g.order_month, {m('gross')} AS gross_revenue, {m('coalesce(refunds, 0)')} AS refunds,
+       {m('gross - coalesce(refunds, 0)')} AS net_revenue
+FROM g LEFT JOIN rf USING (order_year, order_month)"""),
+    }
+
+
+_SQL = _sql()
+REFUND_BY_REASON_SQL = _SQL["refund_by_reason"]
+RETURNS_WITHOUT_ORDER_SQL = _SQL["returns_without_order"]
+RETURN_LAG_BY_CATEGORY_SQL = _SQL["return_lag_by_category"]
+NET_REVENUE_AFTER_REFUNDS_SQL = _SQL["net_revenue_after_refunds"]

@@ -62,3 +62,33 @@ def rolling_revenue_by_category(silver: DataFrame, windows: tuple[int, int] = (7
         round_money(f"_roll{short}").alias(f"rolling_{short}d_rev"),
         round_money(f"_roll{long}").alias(f"rolling_{long}d_rev"),
     )
+
+
+def _sql():
+    from orderlake.functions.money import sql_money as m
+    from orderlake.operators.enrich import with_silver_sql as w
+
+    def frame(days: int, part: str = "") -> str:
+        p = f"PARTITION BY {part} " if part else ""
+        return (f"SUM(daily) OVER ({p}ORDER BY order_date RANGE BETWEEN INTERVAL {days - 1} DAYS PRECEDING"
+                " AND CURRENT ROW)")
+
+    return {
+        "rolling_revenue": w(f"""
+SELECT order_date, CAST(daily AS DOUBLE) AS daily_revenue, {m(frame(7))} AS rolling_7d_rev,
+       {m(frame(30))} AS rolling_30d_rev
+FROM (SELECT order_date, SUM(rev) AS daily FROM silver_orders WHERE order_date IS NOT NULL GROUP BY 1) d
+UNION ALL
+SELECT order_date, CAST(daily AS DOUBLE), {m('daily')}, {m('daily')}
+FROM (SELECT order_date, SUM(rev) AS daily FROM silver_orders WHERE order_date IS NULL GROUP BY 1) n"""),
+        "rolling_revenue_by_category": w(f"""
+SELECT category, order_date, CAST(daily AS DOUBLE) AS daily_revenue, {m(frame(7, 'category'))} AS rolling_7d_rev,
+       {m(frame(30, 'category'))} AS rolling_30d_rev
+FROM (SELECT category, order_date, SUM(rev) AS daily FROM silver_orders WHERE order_date IS NOT NULL
+      GROUP BY 1, 2) d"""),
+    }
+
+
+_SQL = _sql()
+ROLLING_REVENUE_SQL = _SQL["rolling_revenue"]
+ROLLING_REVENUE_BY_CATEGORY_SQL = _SQL["rolling_revenue_by_category"]
