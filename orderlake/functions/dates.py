@@ -55,3 +55,30 @@ def sql_strict_date(expr: str) -> str:
         f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
         f" THEN TRY_CAST({expr} AS DATE) END"
     )
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def wall_clock_to_instant(ts_ntz: Column | str) -> Column:
+    """A wall-clock timestamp (no time zone) as the instant with that UTC wall clock.
+
+    Exact and independent of the session time zone; streaming watermarks
+    and time windows need instants.
+    """
+    c = F.col(ts_ntz) if isinstance(ts_ntz, str) else ts_ntz
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch_ntz(), c))
+
+
+def instant_to_wall_clock(ts: Column | str) -> Column:
+    """Inverse of :func:`wall_clock_to_instant`."""
+    c = F.col(ts) if isinstance(ts, str) else ts
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch_ntz())
+
+
+def hour_start(ts_ntz: Column | str) -> Column:
+    """Start of the hour of a wall-clock timestamp, still without time zone."""
+    c = F.col(ts_ntz) if isinstance(ts_ntz, str) else ts_ntz
+    micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), c)
+    return F.timestamp_add("MICROSECOND", micros - F.pmod(micros, F.lit(3_600_000_000)), _epoch_ntz())

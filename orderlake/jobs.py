@@ -215,3 +215,93 @@ def customer_dimension_unique(spark: SparkSession, root: str) -> DataFrame:
 
 def order_sample(spark: SparkSession, root: str) -> DataFrame:
     return quality.order_sample(silver_orders(spark, root))
+
+
+# -- landing files and bronze ------------------------------------------------
+
+def bronze_ingest_audit(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Load every landing dataset into its bronze table and return the audit rows."""
+    from orderlake.plans.medallion import ingest_bronze
+    from orderlake.plans.storage import TableStore
+    from orderlake.session import new_work_dir
+
+    store = TableStore(spark, store_root or new_work_dir(spark, "bronze"))
+    return ingest_bronze(store, ShopData(spark, root).landing_lines)
+
+
+def corrupt_record_quarantine(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write every malformed landing line to a quarantine table and return it."""
+    from orderlake.plans.storage import TableStore
+    from orderlake.session import new_work_dir
+    from orderlake.sources.landing import corrupt_lines
+
+    store = TableStore(spark, store_root or new_work_dir(spark, "quarantine"))
+    store.write(corrupt_lines(ShopData(spark, root).landing_lines), "bronze_quarantine")
+    return store.read("bronze_quarantine")
+
+
+def landing_as_text_columns(spark: SparkSession, root: str) -> DataFrame:
+    from orderlake.sources.landing import text_columns
+
+    return text_columns(ShopData(spark, root).landing_lines, "orders")
+
+
+def csv_schema_inference(spark: SparkSession, root: str) -> DataFrame:
+    from orderlake.sources.landing import inferred_schema_table
+
+    return inferred_schema_table(ShopData(spark, root).landing_lines)
+
+
+# -- refresh and incremental loads ---------------------------------------------
+
+def _refresh(spark: SparkSession, root: str, store_root: str):
+    from orderlake.plans.medallion import refresh
+
+    data = ShopData(spark, root)
+    return refresh(
+        spark, data.landing_lines, data.orders, data.customers, data.products, data.returns, store_root
+    )
+
+
+def medallion_refresh(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Run landing-to-gold and return the row count of every table written."""
+    from orderlake.session import new_work_dir
+
+    return _refresh(spark, root, store_root or new_work_dir(spark, "refresh"))
+
+
+def silver_month_extract(
+    spark: SparkSession, root: str, year: int = 2025, month: int = 12, store_root: str | None = None
+) -> DataFrame:
+    """Publish the partitioned silver table, then read back one month of it."""
+    from orderlake.plans.medallion import build_silver, silver_month
+    from orderlake.plans.storage import TableStore
+    from orderlake.session import new_work_dir
+
+    data = ShopData(spark, root)
+    store = TableStore(spark, store_root or new_work_dir(spark, "silver"))
+    build_silver(store, data.orders, data.customers, data.products, data.returns)
+    return silver_month(store, year, month)
+
+
+def sql_over_layers(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Refresh all layers, register them under their names and query them with SQL."""
+    from orderlake.plans.sql import LAYER_SUMMARY_SQL, register_layers
+    from orderlake.session import new_work_dir
+
+    store_root = store_root or new_work_dir(spark, "layers")
+    _refresh(spark, root, store_root)
+    register_layers(spark, store_root)
+    return spark.sql(LAYER_SUMMARY_SQL)
+
+
+def silver_upsert_merge(
+    spark: SparkSession, root: str, days_per_commit: int = 180, store_root: str | None = None
+) -> DataFrame:
+    """Merge the order feed into an order table one landing-day batch after another."""
+    from orderlake.plans.incremental import merge_by_landing_day
+    from orderlake.plans.storage import TableStore
+    from orderlake.session import new_work_dir
+
+    store = TableStore(spark, store_root or new_work_dir(spark, "upsert"))
+    return merge_by_landing_day(store, ShopData(spark, root).orders, days_per_commit=days_per_commit)
