@@ -16,7 +16,8 @@ ISO_DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 def strict_date(text: Column | str) -> Column:
     """Text to date only when it is exactly ``yyyy-MM-dd`` and a real calendar day."""
     c = F.col(text) if isinstance(text, str) else text
-    return F.when(c.rlike(ISO_DAY_PATTERN), F.try_to_date(c, "yyyy-MM-dd"))
+    # The pattern fixes the layout; the cast then rejects impossible days.
+    return F.when(c.rlike(ISO_DAY_PATTERN), c.try_cast("date"))
 
 
 def month_start(day: Column | str) -> Column:

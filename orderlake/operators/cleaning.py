@@ -37,8 +37,15 @@ def parse_order_dates(orders: DataFrame) -> DataFrame:
 
 
 def drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop rows where any of the key columns is NULL."""
-    return df.dropna(subset=keys)
+    """Drop rows where any of the key columns is NULL.
+
+    Written as ``IS NOT NULL`` filters, which reach the Parquet scan as
+    pushed filters.
+    """
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    return df.where(cond)
 
 
 def not_nan(c: Column | str) -> Column:

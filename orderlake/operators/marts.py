@@ -17,7 +17,7 @@ from orderlake.functions.money import (
     round_money,
 )
 from orderlake.operators.enrich import revenue
-from orderlake.operators.ordering import previous_in_group, rank_desc
+from orderlake.operators.ordering import materialize, previous_in_group, rank_desc
 
 SHIPPED_STATUSES = ("Shipped", "Delivered")
 
@@ -114,19 +114,26 @@ def customer_analytics(silver: DataFrame, churn_days: int = 90) -> DataFrame:
         F.min("order_date").alias("_first"),
         F.count("order_date").alias("_dated"),
     )
-    groups = groups.withColumn("_groups", F.count(F.lit(1)).over(Window.partitionBy("customer_id")))
-    split_ids = groups.where("_groups > 1").select("customer_id").distinct()
-    split_rows = silver.join(split_ids, "customer_id", "left_semi")
-    gap_rows = previous_in_group(
-        split_rows.select("order_id", "customer_id", "order_date", "name", "segment", "email", "city",
-                          "state", "country", "signup_date", "product_id"),
-        "customer_id",
-        _gap_tie_break(),
-        ["order_date"],
-    ).withColumn("_gap", F.datediff("order_date", "prev_order_date"))
-    split_gaps = gap_rows.groupBy(*keys).agg(
-        ratio_half_up(F.sum("_gap"), F.count("_gap"), 1).alias("_split_gap")
+    groups = materialize(
+        groups.withColumn("_groups", F.count(F.lit(1)).over(Window.partitionBy("customer_id"))),
+        "customer-groups",
     )
+    split_ids = groups.where("_groups > 1").select("customer_id").distinct()
+    gap_schema = "customer_id string, name string, segment string, _split_gap double"
+    if split_ids.limit(1).count() == 0:
+        split_gaps = silver.sparkSession.createDataFrame([], gap_schema)
+    else:
+        split_rows = silver.join(split_ids, "customer_id", "left_semi")
+        gap_rows = previous_in_group(
+            split_rows.select("order_id", "customer_id", "order_date", "name", "segment", "email", "city",
+                              "state", "country", "signup_date", "product_id"),
+            "customer_id",
+            _gap_tie_break(),
+            ["order_date"],
+        ).withColumn("_gap", F.datediff("order_date", "prev_order_date"))
+        split_gaps = gap_rows.groupBy(*keys).agg(
+            ratio_half_up(F.sum("_gap"), F.count("_gap"), 1).alias("_split_gap")
+        )
     telescoped = ratio_half_up(F.datediff("last_order_date", "_first"), F.col("_dated") - 1, 1)
     as_of = latest_order_date(silver)
     split_gaps = split_gaps.withColumnsRenamed({k: f"_s_{k}" for k in keys})

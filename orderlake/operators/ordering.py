@@ -5,9 +5,11 @@ These operators get the same answers in a distributed way:
 
 1. Sort the rows with ``orderBy``; Spark range-partitions them on sampled
    boundaries, so unique sort keys spread evenly over tasks.
-2. Checkpoint the sorted rows to the shared checkpoint folder.  That freezes
-   the partitioning and the row order, so partition ids and in-partition row
-   numbers are stable across the jobs that read them, also after executor loss.
+2. In the same pass, stamp every row with its sort partition and its
+   position inside it, and write the rows to a table in the shared folder
+   named by ``spark.checkpoint.dir``.  The stamps are stored data, so they
+   stay fixed however the table is read later, also after executor loss,
+   and the input is computed once.
 3. Sum each partition (one row per partition), prefix-sum those few rows and
    broadcast the offsets; a window partitioned by the sort partition finishes
    the running totals.
@@ -22,12 +24,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.session import ensure_checkpoint_dir
+from orderlake.session import new_work_dir
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once to the shared work folder and read it back.
+
+    Cuts the lineage for operators that read their input several times, so
+    the upstream plan runs once instead of once per pass.
+    """
+    path = f"{new_work_dir(df.sparkSession, purpose)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _frozen_sort(df: DataFrame, order: list[Column]) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.orderBy(*order).checkpoint(eager=True)
+    """Rows range-sorted by ``order``, stamped with ``_part`` and ``_row``, written once."""
+    stamped = df.orderBy(*order).withColumns(
+        {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
+    )
+    return materialize(stamped, "sorted")
 
 
 def running_totals(
@@ -43,10 +59,7 @@ def running_totals(
     """
     names = list(measures)
     base = df.withColumns({f"_m{i}": measures[n] for i, n in enumerate(names)})
-    frozen = _frozen_sort(base, order)
-    indexed = frozen.withColumns(
-        {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    )
+    indexed = _frozen_sort(base, order)
     totals = indexed.groupBy("_part").agg(
         *[F.sum(f"_m{i}").alias(f"_t{i}") for i in range(len(names))]
     )
@@ -84,6 +97,7 @@ def rank_desc(df: DataFrame, value: str, out: str = "rank") -> DataFrame:
     Ties share a rank and leave gaps: the rank is one more than the number
     of rows with a strictly greater value.
     """
+    df = materialize(df, "rank-input")
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
     before = running_totals(counts, [F.col(value).desc_nulls_last()], {"_before": F.col("_n")}, inclusive=False)
     ranks = before.select(value, (F.col("_before") + 1).cast("int").alias(out))
@@ -104,6 +118,7 @@ def cumulative_share(
     """
     groups = groups or []
     keys = groups + [value]
+    df = materialize(df, "share-input")
     pairs = df.groupBy(*keys).agg(F.sum(value).alias("_pair_sum"))
     order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).desc_nulls_last()]
     prefix = running_totals(pairs, order, {"_incl": F.coalesce(F.col("_pair_sum"), F.lit(0))})
@@ -129,8 +144,10 @@ def ntile_by(df: DataFrame, order: list[Column], tiles: int, out: str = "tile")
 
     Tile sizes differ by at most one and earlier tiles take the extra rows.
     """
-    positioned = running_totals(df, order, {"_pos": F.lit(1).cast("long")}, inclusive=False)
-    n = df.agg(F.count(F.lit(1)).alias("_rows"))
+    positioned = materialize(
+        running_totals(df, order, {"_pos": F.lit(1).cast("long")}, inclusive=False), "positions"
+    )
+    n = positioned.agg(F.count(F.lit(1)).alias("_rows"))
     with_n = positioned.crossJoin(F.broadcast(n))
     q = F.call_function("div", F.col("_rows"), F.lit(tiles).cast("long"))
     r = F.col("_rows") - q * tiles
@@ -154,10 +171,7 @@ def previous_in_group(
     before it, which travels in a broadcast of one row per partition.
     """
     full_order = [F.col(key).asc_nulls_first()] + order
-    frozen = _frozen_sort(df, full_order)
-    indexed = frozen.withColumns(
-        {"_part": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    )
+    indexed = _frozen_sort(df, full_order)
     last = indexed.groupBy("_part").agg(
         F.max_by(F.struct(F.col(key).alias("k"), *[F.col(v) for v in values]), F.col("_row")).alias("_last")
     )

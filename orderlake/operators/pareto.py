@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.enrich import revenue
-from orderlake.operators.ordering import cumulative_share, ntile_by, running_totals
+from orderlake.operators.ordering import cumulative_share, materialize, ntile_by, running_totals
 
 ABC_CUTS = (0.80, 0.95)
 LOYALTY_LABELS = ("Platinum", "Gold", "Silver", "Bronze")
@@ -121,11 +121,14 @@ def customer_rfm(silver: DataFrame, tiles: int = 5) -> DataFrame:
         F.countDistinct("order_id").alias("frequency"),
         F.sum(revenue()).alias("_m"),
     )
-    g = g.crossJoin(F.broadcast(as_of)).select(
-        "customer_id",
-        F.datediff("_as_of", "_last").alias("recency_days"),
-        "frequency",
-        "_m",
+    g = materialize(
+        g.crossJoin(F.broadcast(as_of)).select(
+            "customer_id",
+            F.datediff("_as_of", "_last").alias("recency_days"),
+            "frequency",
+            "_m",
+        ),
+        "rfm-input",
     )
     tie = F.col("customer_id").asc_nulls_last()
     scored = ntile_by(g, [F.col("recency_days").desc_nulls_first(), tie], tiles, "r_score")
