@@ -68,7 +68,10 @@ def landing_counts(
     counts are appended once to ``<name>`` and it leaves the state, so the
     state only holds the last few hours.  Both writes are tagged with the
     batch id, so replaying a batch after a stop neither repeats nor loses
-    windows.  :func:`landing_counts_result` reads closed and open windows.
+    windows.  A feed in landing order never has rows behind a written
+    window; should one arrive out of order by more than ``delay_hours``, it
+    is behind the watermark and left out, as in any watermarked stream.
+    :func:`landing_counts_result` reads closed and open windows.
     """
     closed = AppendTable(store, name)
     open_name = f"{name}_open"
@@ -83,6 +86,12 @@ def landing_counts(
             F.count_if(is_late(F.col("order_date"), F.col("landed_at"), late_days)).alias("late_n"),
         )
         state = store.read(open_name) if store.exists(open_name) else None
+        if state is not None:
+            # Watermark: rows for a window already written are behind the stream.
+            seen = state.agg(F.max("window_start")).first()[0]
+            if seen is not None:
+                closed_through = F.lit(seen) - F.expr(f"INTERVAL {delay_hours + 1} HOURS")
+                pairs = pairs.where(F.col("window_start") > closed_through)
         merged = pairs if state is None else state.select(*pairs.columns).unionByName(pairs)
         merged = merged.groupBy("window_start", "order_id").agg(
             F.sum("n").alias("n"), F.sum("late_n").alias("late_n")
