@@ -305,3 +305,10 @@ def silver_upsert_merge(
 
     store = TableStore(spark, store_root or new_work_dir(spark, "upsert"))
     return merge_by_landing_day(store, ShopData(spark, root).orders, days_per_commit=days_per_commit)
+
+
+def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
+    """Train the churn model on the silver table and score every customer."""
+    from orderlake.operators.churn import churn_scores
+
+    return churn_scores(silver_orders(spark, root))
