@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.dates import month_label, month_start, months_between_starts
 from orderlake.functions.money import round_money
 from orderlake.operators.enrich import revenue
+from orderlake.operators.ordering import materialize
 
 MAX_PIVOT_COLUMNS = 2400
 
@@ -43,7 +44,7 @@ def cohort_matrix_wide(silver: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS)
     list comes from the small long-form result, so the pivot needs no extra
     pass over the orders.
     """
-    long = cohort_activity(silver)
+    long = materialize(cohort_activity(silver), "cohort-long")
     months = [
         r[0]
         for r in long.where(F.col("calendar_month").isNotNull())

@@ -89,7 +89,8 @@ def purchase_gaps(silver: DataFrame) -> DataFrame:
     """
     cols = ["order_id", "customer_id", "order_date", "name", "segment", "email", "city", "state",
             "country", "signup_date", "product_id"]
-    prev = previous_in_group(silver.select(*cols), "customer_id", _gap_tie_break(), ["order_date"])
+    prev = previous_in_group(materialize(silver.select(*cols), "gap-input"), "customer_id", _gap_tie_break(),
+                             ["order_date"])
     return prev.select(
         "order_id",
         "customer_id",
@@ -135,7 +136,8 @@ def customer_analytics(silver: DataFrame, churn_days: int = 90) -> DataFrame:
             ratio_half_up(F.sum("_gap"), F.count("_gap"), 1).alias("_split_gap")
         )
     telescoped = ratio_half_up(F.datediff("last_order_date", "_first"), F.col("_dated") - 1, 1)
-    as_of = latest_order_date(silver)
+    # The latest order date overall is the latest of the customers' last dates.
+    as_of = groups.agg(F.max("last_order_date").alias("as_of"))
     split_gaps = split_gaps.withColumnsRenamed({k: f"_s_{k}" for k in keys})
     cond = [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys]
     joined = (

@@ -144,6 +144,7 @@ def ntile_by(df: DataFrame, order: list[Column], tiles: int, out: str = "tile")
 
     Tile sizes differ by at most one and earlier tiles take the extra rows.
     """
+    df = materialize(df, "ntile-input")
     positioned = materialize(
         running_totals(df, order, {"_pos": F.lit(1).cast("long")}, inclusive=False), "positions"
     )

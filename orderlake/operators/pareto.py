@@ -115,21 +115,22 @@ def loyalty_tiers(silver: DataFrame, labels: tuple[str, ...] = LOYALTY_LABELS) -
 
 def customer_rfm(silver: DataFrame, tiles: int = 5) -> DataFrame:
     """Recency, frequency and monetary quintile scores per customer."""
-    as_of = silver.agg(F.max("order_date").alias("_as_of"))
-    g = silver.groupBy("customer_id").agg(
-        F.max("order_date").alias("_last"),
-        F.countDistinct("order_id").alias("frequency"),
-        F.sum(revenue()).alias("_m"),
-    )
-    g = materialize(
-        g.crossJoin(F.broadcast(as_of)).select(
-            "customer_id",
-            F.datediff("_as_of", "_last").alias("recency_days"),
-            "frequency",
-            "_m",
+    per_customer = materialize(
+        silver.groupBy("customer_id").agg(
+            F.max("order_date").alias("_last"),
+            F.countDistinct("order_id").alias("frequency"),
+            F.sum(revenue()).alias("_m"),
         ),
         "rfm-input",
     )
+    # The latest order date overall is the latest of the customers' last dates.
+    as_of = per_customer.agg(F.max("_last").alias("_as_of"))
+    g = per_customer.crossJoin(F.broadcast(as_of)).select(
+        "customer_id",
+        F.datediff("_as_of", "_last").alias("recency_days"),
+        "frequency",
+        "_m",
+    )
     tie = F.col("customer_id").asc_nulls_last()
     scored = ntile_by(g, [F.col("recency_days").desc_nulls_first(), tie], tiles, "r_score")
     scored = ntile_by(scored, [F.col("frequency").asc_nulls_first(), tie], tiles, "f_score")
