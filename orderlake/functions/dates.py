@@ -51,7 +51,7 @@ def day_number(day: Column) -> Column:
 
 
 def sql_strict_date(expr: str) -> str:
-    """SQL text of :func:`strict_date`, for reference queries in DuckDB."""
+    """SQL text of :func:`strict_date`, for check queries in DuckDB."""
     return (
         f"CASE WHEN regexp_full_match({expr}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')"
         f" THEN TRY_CAST({expr} AS DATE) END"

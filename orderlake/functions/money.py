@@ -97,7 +97,7 @@ def sql_ratio_half_up(
     den_scale: int = 0,
     multiplier: int = 1,
 ) -> str:
-    """The SQL text of :func:`ratio_half_up`, for reference queries in DuckDB."""
+    """The SQL text of :func:`ratio_half_up`, for check queries in DuckDB."""
     n = f"CAST(({numerator}) * {10**num_scale} AS HUGEINT)"
     d = f"CAST(({denominator}) * {10**den_scale} AS HUGEINT)"
     top = f"abs({n}) * {multiplier * 10 ** (places + den_scale)}"

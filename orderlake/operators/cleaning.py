@@ -166,7 +166,7 @@ SELECT * EXCLUDE (rn) FROM ranked WHERE rn = 1
 """
 
 
-# Reference SQL (DuckDB, over the raw tables by name) of the cleaned orders;
+# Check SQL (DuckDB, over the raw tables by name) of the cleaned orders;
 # its median is an exact discrete median, which the approximate one matches
 # wherever the values around the middle rank are flat.
 CLEAN_ORDERS_SQL = _clean_orders_sql()

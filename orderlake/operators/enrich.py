@@ -149,7 +149,7 @@ JOIN shop_customers cu ON cu.customer_id = c.customer_id
 
 
 def with_silver_sql(body: str) -> str:
-    """Prefix a reference query over ``silver_orders`` (with exact revenue ``rev``)
+    """Prefix a check query over ``silver_orders`` (with exact revenue ``rev``)
     with the CTEs that build it from the raw tables."""
     from orderlake.operators.cleaning import CLEAN_ORDERS_SQL
 
@@ -159,5 +159,5 @@ def with_silver_sql(body: str) -> str:
     return f"WITH clean_orders AS ({CLEAN_ORDERS_SQL}), silver_orders AS ({_silver_orders_cte_sql()})\n{body}"
 
 
-# Reference SQL (DuckDB) of the silver table.
+# Check SQL (DuckDB) of the silver table.
 SILVER_ORDERS_SQL = with_silver_sql("SELECT * EXCLUDE (rev) FROM silver_orders")

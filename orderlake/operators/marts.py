@@ -435,7 +435,7 @@ def order_value_quantiles(silver: DataFrame, rel_error: float = 0.001) -> DataFr
     )
 
 
-# Reference SQL (DuckDB) of the reports above.  Each reads the raw tables by
+# Check SQL (DuckDB) of the reports above.  Each reads the raw tables by
 # name through the silver CTEs, where ``rev`` is the exact order revenue.
 def _sql():
     from orderlake.functions.money import sql_money as m

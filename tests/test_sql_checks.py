@@ -1,4 +1,4 @@
-"""Every exact report equals its reference SQL run by DuckDB over the same tables."""
+"""Every exact report equals its check SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from compare import diff_rows, duckdb_over
 from orderlake import jobs
 from orderlake.operators import cleaning, cohorts, enrich, funnel, marts, pareto, quality, returns, timeseries
 
-REFERENCE = {
+CHECKS = {
     "clean_orders": cleaning.CLEAN_ORDERS_SQL,
     "silver_orders": enrich.SILVER_ORDERS_SQL,
     "daily_sales": marts.DAILY_SALES_SQL,
@@ -57,10 +57,10 @@ REFERENCE = {
 }
 
 
-@pytest.mark.parametrize("name", sorted(REFERENCE))
+@pytest.mark.parametrize("name", sorted(CHECKS))
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, name, which):
+def test_matches_check_sql(spark, request, name, which):
     root = request.getfixturevalue(which)
-    expected = duckdb_over(root).execute(REFERENCE[name]).fetchall()
+    expected = duckdb_over(root).execute(CHECKS[name]).fetchall()
     got = [tuple(r) for r in getattr(jobs, name)(spark, root).collect()]
     assert diff_rows(got, expected) == []
