@@ -82,10 +82,27 @@ def broadcast_if_small(dim: DataFrame, max_bytes: int | None) -> DataFrame:
     return F.broadcast(dim) if int(str(size)) <= max_bytes else dim
 
 
+JOIN_STRATEGIES = ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
+
+
 def join_dimension(
-    facts: DataFrame, dim: DataFrame, key: str, how: str = "inner", broadcast_max_bytes: int | None = None
+    facts: DataFrame,
+    dim: DataFrame,
+    key: str,
+    how: str = "inner",
+    broadcast_max_bytes: int | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
-    """Equi-join on one key in USING form, so NULL keys never match."""
+    """Equi-join on one key in USING form, so NULL keys never match.
+
+    By default Spark picks the strategy from size estimates and adaptive
+    execution revises it at runtime; ``strategy`` pins one with a join hint
+    (``merge`` keeps a large dimension in a sort-merge join).
+    """
+    if strategy is not None:
+        if strategy not in JOIN_STRATEGIES:
+            raise ValueError(f"unknown join strategy {strategy!r}")
+        return facts.join(dim.hint(strategy), key, how)
     return facts.join(broadcast_if_small(dim, broadcast_max_bytes), key, how)
 
 
@@ -100,6 +117,7 @@ def enrich_orders(
     products: DataFrame,
     returns: DataFrame,
     broadcast_max_bytes: int | None = None,
+    customer_strategy: str | None = None,
 ) -> DataFrame:
     """Silver rows: every cleaned order that has a known product and customer.
 
@@ -111,7 +129,12 @@ def enrich_orders(
         flagged, products.select(*PRODUCT_COLUMNS), "product_id", "inner", broadcast_max_bytes
     )
     joined = join_dimension(
-        with_products, customers.select(*CUSTOMER_COLUMNS), "customer_id", "inner", broadcast_max_bytes
+        with_products,
+        customers.select(*CUSTOMER_COLUMNS),
+        "customer_id",
+        "inner",
+        broadcast_max_bytes,
+        customer_strategy,
     )
     derived = joined.withColumns(
         {

@@ -45,3 +45,17 @@ def test_whole_table_windows_are_partitioned(spark, sf0001):
             if "Window [" in line and "windowspecdefinition(" in line:
                 spec = line.split("windowspecdefinition(", 1)[1]
                 assert spec.startswith("_part") or spec.startswith("customer_id"), line
+
+
+def test_join_strategies(spark, sf0001):
+    from orderlake.operators.cleaning import clean_orders
+    from orderlake.operators.enrich import enrich_orders
+    from orderlake.sources.tables import ShopData
+
+    d = ShopData(spark, sf0001)
+    merged = enrich_orders(clean_orders(d.orders), d.customers, d.products, d.returns, customer_strategy="merge")
+    text = merged._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in text
+    small = enrich_orders(clean_orders(d.orders), d.customers, d.products, d.returns, broadcast_max_bytes=10**9)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().sparkPlan().toString()
+    assert merged.count() == small.count()
