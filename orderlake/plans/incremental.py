@@ -13,6 +13,10 @@ from orderlake.sources.landing import parse_dataset
 from orderlake.sources.schemas import DATASETS
 
 MANIFEST_SCHEMA = "file_name string"
+CLEAN_SCHEMA = (
+    "order_id string, customer_id string, product_id string, quantity int, order_date date, status string, "
+    "payment_method string, discount_pct double, shipped_date date, source_file string, landed_at timestamp_ntz"
+)
 
 
 def append_new_files(store: TableStore, lines: DataFrame, dataset: str) -> int:
@@ -48,39 +52,95 @@ def appended_bronze(store: TableStore, dataset: str) -> DataFrame | None:
     return AppendTable(store, f"bronze_{dataset}_append").read()
 
 
-def _tag_day(version_path: str | None) -> dt.date | None:
-    if not version_path:
-        return None
-    tag = version_path.rsplit("-", 1)[-1]
-    return dt.datetime.strptime(tag, "%Y%m%d").date() if tag.isdigit() and len(tag) == 8 else None
+def _tag(path: str) -> str:
+    return path.rsplit("-", 1)[-1]
 
 
-def merge_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Merge cleaned rows into an order table: the winning version per order_id stays."""
-    incoming = clean_order_batch(batch)
-    rows = incoming if current is None else current.select(*ORDER_COLUMNS).unionByName(incoming)
-    return latest_version(rows).select(*ORDER_COLUMNS)
+class MergedOrders:
+    """An order table keyed by order_id, kept as a compacted base plus change batches.
+
+    A commit appends only the batch's cleaned rows (one per order_id), so
+    its cost follows the batch, not the table.  Reading takes the winning
+    version per order over the base and every change batch committed after
+    it; :meth:`compact` folds them into a new base.  Commits carry a tag
+    (landing day or stream batch id): a tag already committed is skipped,
+    and because the winner is a fixed preference over an order's rows,
+    replaying or re-splitting batches never changes the result.
+    """
+
+    def __init__(self, store: TableStore, name: str):
+        self.store = store
+        self.name = name
+        self.changes = AppendTable(store, f"{name}_changes")
+
+    def tags(self) -> list[str]:
+        return sorted(_tag(b) for b in self.changes.batches())
+
+    def last_tag(self) -> str | None:
+        tags = self.tags()
+        return tags[-1] if tags else None
+
+    def commit(self, batch: DataFrame, tag: str) -> bool:
+        """Append the batch's cleaned rows unless ``tag`` is already committed."""
+        if tag in self.tags():
+            return False
+        self.changes.append(clean_order_batch(batch), tag=tag)
+        return True
+
+    def _base(self) -> tuple[DataFrame | None, str]:
+        path = self.store.current_path(self.name)
+        if path is None:
+            return None, ""
+        return self.store.spark.read.parquet(path), _tag(path)
+
+    def read(self) -> DataFrame:
+        base, through = self._base()
+        newer = [b for b in self.changes.batches() if _tag(b) > through]
+        frames = [] if base is None else [base.select(*ORDER_COLUMNS)]
+        if newer:
+            frames.append(self.store.spark.read.parquet(*newer).select(*ORDER_COLUMNS))
+        if not frames:
+            return self.store.spark.createDataFrame([], CLEAN_SCHEMA)
+        rows = frames[0]
+        for f in frames[1:]:
+            rows = rows.unionByName(f)
+        return latest_version(rows).select(*ORDER_COLUMNS) if newer else rows
+
+    def compact(self) -> None:
+        """Fold all committed change batches into a new base version."""
+        last = self.last_tag()
+        if last is None or self._base()[1] == last:
+            return
+        self.store.write(self.read(), self.name, tag=last)
 
 
 def merge_by_landing_day(
-    store: TableStore, orders: DataFrame, name: str = "orders_merged", days_per_commit: int = 1
+    store: TableStore,
+    orders: DataFrame,
+    name: str = "orders_merged",
+    days_per_commit: int = 1,
+    compact_every: int = 30,
 ) -> DataFrame:
     """Merge the order feed into a table keyed by order_id, one landing day after another.
 
     Batches are the rows of each calendar day of ``landed_at``, in ascending
-    order; ``days_per_commit`` consecutive days are merged and committed
-    together.  Each commit is a new table version tagged with its last
-    landing day, so a stopped job resumes after the last committed day and
-    rerunning a day changes nothing.  Because the winner of an order is a
-    fixed preference over its rows, the result is the same for any split.
+    order; ``days_per_commit`` consecutive days are committed together under
+    the tag of their last day.  A stopped job resumes after the last
+    committed day and rerunning a day changes nothing.  Every
+    ``compact_every`` commits the change batches are folded into the base.
     """
+    table = MergedOrders(store, name)
     day = F.to_date("landed_at")
-    done_through = _tag_day(store.current_path(name))
+    done = table.last_tag()
+    done_through = dt.datetime.strptime(done, "%Y%m%d").date() if done else None
     pending = orders.where(day > F.lit(done_through)) if done_through else orders
     days = [r[0] for r in pending.select(day.alias("d")).distinct().orderBy("d").collect()]
+    commits = 0
     for i in range(0, len(days), max(1, days_per_commit)):
         chunk = days[i : i + days_per_commit]
         batch = orders.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        current = store.read(name) if store.exists(name) else None
-        store.write(merge_batch(current, batch), name, tag=chunk[-1].strftime("%Y%m%d"))
-    return store.read(name)
+        if table.commit(batch, chunk[-1].strftime("%Y%m%d")):
+            commits += 1
+            if commits % compact_every == 0:
+                table.compact()
+    return table.read()

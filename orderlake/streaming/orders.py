@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.dates import hour_start, instant_to_wall_clock, strict_date, wall_clock_to_instant
 from orderlake.functions.money import net_revenue
 from orderlake.operators.cleaning import ORDER_COLUMNS
-from orderlake.plans.incremental import merge_batch
+from orderlake.plans.incremental import MergedOrders
 from orderlake.plans.storage import AppendTable, TableStore
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -187,28 +187,21 @@ def payment_counts(stream: DataFrame, store: TableStore, name: str, checkpoint:
     )
 
 
-def _committed_batches(store: TableStore, name: str) -> set[int]:
-    out = set()
-    for v in store.versions(name):
-        tag = v.rsplit("-", 1)[-1]
-        if tag.startswith("b") and tag[1:].isdigit():
-            out.add(int(tag[1:]))
-    return out
-
-
-def upsert_orders(stream: DataFrame, store: TableStore, name: str, checkpoint: str, trigger=None) -> StreamingQuery:
+def upsert_orders(
+    stream: DataFrame, store: TableStore, name: str, checkpoint: str, compact_every: int = 20, trigger=None
+) -> StreamingQuery:
     """Merge each micro-batch into an order table keyed by order_id.
 
-    A batch id that is already published is skipped, so a replay after a
-    stop changes nothing; merging picks the same winner per order for any
-    batch boundaries.
+    Each micro-batch is committed as a change batch tagged with its batch
+    id (see :class:`MergedOrders`), so a commit costs the batch, a replay
+    after a stop is skipped, and any batch boundaries give the same table.
+    Every ``compact_every`` batches the changes are folded into the base.
     """
+    table = MergedOrders(store, name)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in _committed_batches(store, name):
-            return
-        current = store.read(name) if store.exists(name) else None
-        store.write(merge_batch(current, batch), name, tag=f"b{batch_id:012d}")
+        if table.commit(batch, f"b{batch_id:012d}") and (batch_id + 1) % compact_every == 0:
+            table.compact()
 
     return (
         stream.select(*ORDER_COLUMNS)
@@ -219,6 +212,11 @@ def upsert_orders(stream: DataFrame, store: TableStore, name: str, checkpoint: s
     )
 
 
+def upserted_orders(store: TableStore, name: str) -> DataFrame:
+    """The current content of a table kept by :func:`upsert_orders`."""
+    return MergedOrders(store, name).read()
+
+
 def revenue_by_order_date(
     stream: DataFrame, products: DataFrame, sink: str, checkpoint: str, delay: str = "3 days", trigger=None
 ) -> StreamingQuery:

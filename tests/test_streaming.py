@@ -105,7 +105,7 @@ def test_upsert_equals_batch_merge(spark, scratch, feed):
     store = TableStore(spark, scratch)
     _feed(spark, folder, halves, lambda: so.upsert_orders(so.read_order_stream(spark, folder, 1), store,
                                                          "merged", f"{scratch}/ck"))
-    assert diff_rows(_bag(store.read("merged")), _bag(clean_order_batch(df))) == []
+    assert diff_rows(_bag(so.upserted_orders(store, "merged")), _bag(clean_order_batch(df))) == []
 
 
 def test_returns_enrichment(spark, scratch):
