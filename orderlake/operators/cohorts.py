@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_label, month_start, months_between_starts
@@ -19,21 +19,26 @@ def customer_cohorts(silver: DataFrame) -> DataFrame:
     return silver.groupBy("customer_id").agg(month_start(F.min("order_date")).alias("cohort_month"))
 
 
-def with_cohort(silver: DataFrame) -> DataFrame:
-    """Silver rows with their customer's cohort month.
+def customer_months(silver: DataFrame) -> DataFrame:
+    """One row per (customer_id, order month) with the customer's cohort month.
 
-    The per-customer cohort table is joined back on customer_id; with
-    adaptive execution a customer holding a large share of all orders is
-    split across tasks by the skew-join handling instead of landing on one.
+    The orders collapse to customer-month rows first (partial aggregation on
+    the map side), so a customer with a large share of all orders becomes at
+    most one row per month before anything is shuffled; the cohort is the
+    earliest of those few rows.  ``month`` is NULL for undated rows.
     """
-    return silver.join(customer_cohorts(silver), "customer_id", "inner")
+    pairs = silver.groupBy("customer_id", month_start("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(revenue()).alias("revenue"),
+    )
+    return pairs.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
 
 
 def cohort_activity(silver: DataFrame) -> DataFrame:
     """Distinct active customers per cohort month and calendar month (long form)."""
-    rows = with_cohort(silver.select("customer_id", "order_date"))
-    return rows.groupBy("cohort_month", month_label("order_date").alias("calendar_month")).agg(
-        F.countDistinct("customer_id").alias("active_customers")
+    months = customer_months(silver.select("customer_id", "order_date", "quantity", "unit_price", "discount_pct"))
+    return months.groupBy("cohort_month", month_label("month").alias("calendar_month")).agg(
+        F.count(F.lit(1)).alias("active_customers")
     )
 
 
@@ -66,19 +71,16 @@ def cohort_matrix_wide(silver: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS)
 
 def cohort_retention(silver: DataFrame) -> DataFrame:
     """Share of each cohort still ordering N calendar months after its first month."""
-    rows = with_cohort(silver.select("customer_id", "order_date")).where(
-        F.col("order_date").isNotNull() & F.col("cohort_month").isNotNull()
-    )
-    active = rows.groupBy(
-        "cohort_month", months_between_starts(F.col("order_date"), F.col("cohort_month")).alias("months_since")
-    ).agg(F.countDistinct("customer_id").alias("active_customers"))
-    sizes = (
-        customer_cohorts(silver)
-        .where(F.col("cohort_month").isNotNull())
-        .groupBy("cohort_month")
-        .agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = customer_months(silver.select("customer_id", "order_date", "quantity", "unit_price", "discount_pct"))
+    dated = months.where(F.col("month").isNotNull() & F.col("cohort_month").isNotNull())
+    active = dated.groupBy(
+        "cohort_month", months_between_starts(F.col("month"), F.col("cohort_month")).alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("active_customers"))
+    # Every customer of a cohort is active in the cohort's own month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
     )
-    out = active.join(sizes, "cohort_month", "inner")
+    out = active.withColumn("cohort_size", size)
     return out.select(
         "cohort_month",
         "months_since",
@@ -109,26 +111,26 @@ def repeat_purchase_rate(silver: DataFrame) -> DataFrame:
 
 def new_vs_returning_revenue(silver: DataFrame) -> DataFrame:
     """Monthly customers and revenue from customers in their first order month versus returning ones."""
-    rows = with_cohort(
+    months = customer_months(
         silver.where(F.col("order_date").isNotNull()).select(
             "customer_id", "order_date", "quantity", "unit_price", "discount_pct"
         )
-    ).withColumns({"month_start": month_start("order_date"), "_rev": revenue()})
-    is_new = F.col("month_start") == F.col("cohort_month")
-    g = rows.groupBy("month_start").agg(
-        F.countDistinct(F.when(is_new, F.col("customer_id"))).alias("new_customers"),
-        F.countDistinct(F.when(~is_new, F.col("customer_id"))).alias("returning_customers"),
-        F.count_if(is_new).alias("_new_rows"),
-        F.count_if(~is_new).alias("_ret_rows"),
-        F.sum(F.when(is_new, F.col("_rev"))).alias("_new_rev"),
-        F.sum(F.when(~is_new, F.col("_rev"))).alias("_ret_rev"),
+    )
+    is_new = F.col("month") == F.col("cohort_month")
+    g = months.groupBy(F.col("month").alias("month_start")).agg(
+        F.count_if(is_new).alias("new_customers"),
+        F.count_if(~is_new).alias("returning_customers"),
+        F.sum(F.when(is_new, F.col("revenue"))).alias("_new_rev"),
+        F.sum(F.when(~is_new, F.col("revenue"))).alias("_ret_rev"),
     )
     return g.select(
         "month_start",
         "new_customers",
         "returning_customers",
-        F.when(F.col("_new_rows") == 0, F.lit(0.0)).otherwise(round_money("_new_rev")).alias("new_revenue"),
-        F.when(F.col("_ret_rows") == 0, F.lit(0.0)).otherwise(round_money("_ret_rev")).alias("returning_revenue"),
+        F.when(F.col("new_customers") == 0, F.lit(0.0)).otherwise(round_money("_new_rev")).alias("new_revenue"),
+        F.when(F.col("returning_customers") == 0, F.lit(0.0))
+        .otherwise(round_money("_ret_rev"))
+        .alias("returning_revenue"),
     )
 
 
