@@ -121,3 +121,33 @@ def test_returns_enrichment(spark, scratch):
     got = sorted(_bag(spark.read.parquet(f"{scratch}/out")), key=str)
     assert got == sorted([("r1", "o1", True, "c1", "Home", 10.0), ("r1", "o1", True, "c1", "Home", 10.0),
                           ("r2", "o3", False, None, None, None), ("r4", None, False, None, None, None)], key=str)
+
+
+def test_revenue_by_order_date_closes_days_behind_the_watermark(spark, scratch):
+    # A made-up feed in order-date order: each order lands the day it is placed.
+    products = spark.createDataFrame([("p1", 10.0), ("p2", 2.5)], "product_id string, unit_price double")
+    rows = []
+    for i in range(30):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=i // 3)
+        landed = dt.datetime.combine(day, dt.time(9 + i % 3))
+        rows.append((f"o{i}", "c1", f"p{1 + i % 2}", 1 + i % 4, day.isoformat(), "Shipped", "Card", 0.1, None,
+                     "f", landed))
+    rows.append(("bad", "c1", "p1", 1, "01/02/2024", "Shipped", "Card", 0.0, None, "f", BASE))
+    df = spark.createDataFrame(rows, so.ORDERS_STREAM_SCHEMA)
+    folder = f"{scratch}/in"
+    halves = [rows[:15], rows[15:]]
+    _feed(spark, folder, halves, lambda: so.revenue_by_order_date(
+        so.read_order_stream(spark, folder, 1), products, f"{scratch}/out", f"{scratch}/ck"))
+    got = {r.order_date: (r.order_rows, r.revenue) for r in spark.read.parquet(f"{scratch}/out").collect()}
+    priced = df.join(products, "product_id").withColumn("d", F.try_to_date("order_date", "yyyy-MM-dd"))
+    expected = {
+        r.d: (r.n, r.rev)
+        for r in priced.where("d is not null").groupBy("d").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.round(F.sum(F.col("quantity") * F.col("unit_price") * (1 - F.col("discount_pct"))), 2).alias("rev"),
+        ).collect()
+    }
+    last = max(expected)
+    assert got, "closed days are written"
+    assert all(d <= last - dt.timedelta(days=3) for d in got), "open days are not written yet"
+    assert {d: expected[d] for d in got} == got
