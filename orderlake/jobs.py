@@ -40,7 +40,7 @@ def product_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
-    return marts.top_customers(customer_analytics(spark, root))
+    return marts.top_customers_by_value(silver_orders(spark, root))
 
 
 def churn_by_segment(spark: SparkSession, root: str) -> DataFrame:

@@ -106,7 +106,7 @@ def join_dimension(
     return facts.join(broadcast_if_small(dim, broadcast_max_bytes), key, how)
 
 
-def revenue(df: DataFrame | None = None) -> Column:
+def revenue() -> Column:
     """Exact revenue of a silver row, recomputed from its parts."""
     return net_revenue("quantity", "unit_price", "discount_pct")
 

@@ -17,7 +17,7 @@ from orderlake.functions.money import (
     round_money,
 )
 from orderlake.operators.enrich import revenue
-from orderlake.operators.ordering import materialize, previous_in_group, rank_desc
+from orderlake.operators.ordering import materialize, previous_in_group, rank_desc, top_rank
 
 SHIPPED_STATUSES = ("Shipped", "Delivered")
 
@@ -26,10 +26,6 @@ def _rev() -> Column:
     return revenue()
 
 
-def exact_sum(c: Column) -> Column:
-    return F.sum(c)
-
-
 def mean_half_up(sum_col: Column, count_col: Column, places: int, scale: int = REVENUE_SCALE) -> Column:
     """Half-up mean of exact values from their sum and count."""
     return ratio_half_up(sum_col, count_col, places, num_scale=scale)
@@ -176,6 +172,17 @@ def top_customers(customer_table: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def top_customers_by_value(silver: DataFrame, k: int = 10) -> DataFrame:
+    """The same rows as :func:`top_customers` over :func:`customer_analytics`, computed
+    directly: lifetime value per (customer_id, name, segment) and a bounded top-k."""
+    g = silver.groupBy("customer_id", "name", "segment").agg(F.round(F.sum(_rev()), 2).alias("_clv"))
+    ranked = top_rank(g, "_clv", k, "purchase_rank")
+    return ranked.select(
+        "customer_id", "name", "segment", F.col("_clv").cast("double").alias("customer_lifetime_value"),
+        "purchase_rank",
+    )
+
+
 def churn_by_segment(customer_table: DataFrame) -> DataFrame:
     """Customer count and summed (already rounded) lifetime value per segment and churn flag."""
     return customer_table.groupBy("segment", "churn_signal").agg(
@@ -225,8 +232,8 @@ def top_products(silver: DataFrame, k: int = 20) -> DataFrame:
     g = silver.groupBy("product_id", "product_name", "category").agg(
         F.round(F.sum(_rev()), 2).alias("_tr"), F.count(F.lit(1)).alias("order_count")
     )
-    ranked = rank_desc(g, "_tr", "revenue_rank")
-    return ranked.where(F.col("revenue_rank") <= k).select(
+    ranked = top_rank(g, "_tr", k, "revenue_rank")
+    return ranked.select(
         "product_id",
         "product_name",
         "category",

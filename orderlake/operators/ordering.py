@@ -187,3 +187,35 @@ def previous_in_group(
         from_local = F.when(local_key.eqNullSafe(F.col(key)), F.lag(v).over(w))
         cols[f"{prefix}{v}"] = F.when(first, from_carry).otherwise(from_local)
     return joined.withColumns(cols).drop("_part", "_row", "_carry")
+
+
+def top_rank(df: DataFrame, value: str, k: int, out: str = "rank") -> DataFrame:
+    """Rows whose ``rank()`` by ``value`` descending (NULLs last) is at most ``k``, with that rank.
+
+    No whole-table sort: a per-partition top-k (``orderBy().limit(k)``) finds
+    the k-th largest value, every row at or above it is kept (ties at the
+    edge included), and those rows hold at most ``k`` distinct values, so
+    their ranks come from a table of at most ``k`` rows that is broadcast.
+    """
+    df = materialize(df, "top-input")
+    head = df.select(value).orderBy(F.col(value).desc_nulls_last()).limit(k)
+    edge = head.agg(
+        F.min(value).alias("_kth"), F.count(F.lit(1)).alias("_taken"), F.count(value).alias("_valued")
+    )
+    # Everything qualifies when the head ran out of rows or reached the NULLs.
+    keep_all = (F.col("_taken") < k) | (F.col("_valued") < F.col("_taken"))
+    candidates = df.crossJoin(F.broadcast(edge)).where(keep_all | (F.col(value) >= F.col("_kth")))
+    candidates = candidates.drop("_kth", "_taken", "_valued")
+    values = candidates.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    ranked = values.select(
+        value,
+        (F.coalesce(
+            F.sum("_n").over(
+                Window.orderBy(F.col(value).desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ) + 1).cast("int").alias(out),
+    )
+    renamed = ranked.withColumnRenamed(value, "_k_value")
+    joined = candidates.join(F.broadcast(renamed), F.col(value).eqNullSafe(F.col("_k_value")), "inner")
+    return joined.drop("_k_value").where(F.col(out) <= k)

@@ -20,7 +20,7 @@ def median_discount(orders: DataFrame, rel_error: float = DEFAULT_REL_ERROR) ->
     return m.select(F.col("median_value").alias("median_discount"), "value_count")
 
 
-def _bad_value_rule(name: str, dtype: str):
+def _bad_value_rule(name: str):
     c = F.col(name)
     if name in ("order_date", "shipped_date"):
         return c.isNotNull() & strict_date(c).isNull()
@@ -36,11 +36,10 @@ def orders_quality_profile(orders: DataFrame) -> DataFrame:
 
     All columns are profiled in a single aggregate pass.
     """
-    dtypes = dict(orders.dtypes)
-    cols = [c for c in orders.columns]
+    cols = list(orders.columns)
     aggs = [F.count(F.lit(1)).alias("_total")]
     for c in cols:
-        rule = _bad_value_rule(c, dtypes[c])
+        rule = _bad_value_rule(c)
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
             F.countDistinct(F.col(c)).alias(f"{c}__distinct"),

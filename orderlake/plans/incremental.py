@@ -12,7 +12,6 @@ from orderlake.plans.storage import AppendTable, TableStore
 from orderlake.sources.landing import parse_dataset
 from orderlake.sources.schemas import DATASETS
 
-MANIFEST_SCHEMA = "file_name string"
 CLEAN_SCHEMA = (
     "order_id string, customer_id string, product_id string, quantity int, order_date date, status string, "
     "payment_method string, discount_pct double, shipped_date date, source_file string, landed_at timestamp_ntz"

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from orderlake.sources.landing import split_fields, type_fields
 from orderlake.sources.schemas import CORRUPT_COLUMN, DATASETS, bronze_schema

@@ -95,3 +95,20 @@ def test_results_do_not_depend_on_partitioning(table):
     a = {r.id: r.rk for r in rank_desc(table.repartition(1), "v", "rk").collect()}
     b = {r.id: r.rk for r in rank_desc(table.repartition(13), "v", "rk").collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("k", [1, 3, 10, 5000])
+def test_top_rank_matches_filtered_rank(table, k):
+    from orderlake.operators.ordering import top_rank
+
+    got = {r.id: r.rk for r in top_rank(table, "v", k, "rk").collect()}
+    plain = table.withColumn("rk", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last()))).where(f"rk <= {k}")
+    assert got == {r.id: r.rk for r in plain.collect()}
+
+
+def test_top_rank_with_few_rows_and_nulls(spark):
+    from orderlake.operators.ordering import top_rank
+
+    df = spark.createDataFrame([("a", 5), ("b", None), ("c", None), ("d", 5)], "id string, v int")
+    got = {r.id: r.rk for r in top_rank(df, "v", 3, "rk").collect()}
+    assert got == {"a": 1, "d": 1, "b": 3, "c": 3}
