@@ -50,3 +50,40 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+MIB = 1024 * 1024
+
+
+def scale_settings(
+    input_bytes: int,
+    shuffle_fraction: float = 0.3,
+    split_bytes: int = 256 * MIB,
+    shuffle_partition_bytes: int = 256 * MIB,
+    max_shuffle_partitions: int = 100_000,
+) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes``.
+
+    Scan splits of ``split_bytes``; an initial shuffle width that gives about
+    ``shuffle_partition_bytes`` per reducer for the share of the input that
+    is shuffled after pruning; adaptive execution then coalesces small
+    partitions and splits skewed join partitions at runtime.
+    """
+    shuffle_bytes = max(1, int(input_bytes * shuffle_fraction))
+    partitions = max(200, min(max_shuffle_partitions, -(-shuffle_bytes // shuffle_partition_bytes)))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, **kwargs) -> dict[str, str]:
+    """Set :func:`scale_settings` on the session (before starting stateful streams)."""
+    settings = scale_settings(input_bytes, **kwargs)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
