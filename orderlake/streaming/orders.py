@@ -86,24 +86,27 @@ def landing_counts(
             F.count_if(is_late(F.col("order_date"), F.col("landed_at"), late_days)).alias("late_n"),
         )
         state = store.read(open_name) if store.exists(open_name) else None
+        lag = F.expr(f"INTERVAL {delay_hours + 1} HOURS")
         if state is not None:
             # Watermark: rows for a window already written are behind the stream.
-            seen = state.agg(F.max("window_start")).first()[0]
-            if seen is not None:
-                closed_through = F.lit(seen) - F.expr(f"INTERVAL {delay_hours + 1} HOURS")
-                pairs = pairs.where(F.col("window_start") > closed_through)
+            seen = state.agg(F.max("window_start").alias("_seen"))
+            pairs = (
+                pairs.crossJoin(F.broadcast(seen))
+                .where(F.col("_seen").isNull() | (F.col("window_start") > F.col("_seen") - lag))
+                .drop("_seen")
+            )
         merged = pairs if state is None else state.select(*pairs.columns).unionByName(pairs)
         merged = merged.groupBy("window_start", "order_id").agg(
             F.sum("n").alias("n"), F.sum("late_n").alias("late_n")
         )
-        frozen = store.write(merged, f"{open_name}_merge", tag=tag)
-        merged = store.spark.read.parquet(frozen)
-        newest = merged.agg(F.max("window_start")).first()[0]
-        horizon = F.lit(newest) - F.expr(f"INTERVAL {delay_hours + 1} HOURS")
-        done = merged.where(F.col("window_start") <= horizon)
+        frozen = store.spark.read.parquet(store.write(merged, f"{open_name}_merge", tag=tag))
+        newest = frozen.agg(F.max("window_start").alias("_newest"))
+        marked = frozen.crossJoin(F.broadcast(newest)).withColumn(
+            "_done", F.col("window_start") <= F.col("_newest") - lag
+        )
         if not any(b.endswith(tag) for b in closed.batches()):
-            closed.append(_window_counts(done), tag=tag)
-        store.write(merged.where(F.col("window_start") > horizon), open_name, tag=tag)
+            closed.append(_window_counts(marked.where("_done").drop("_newest", "_done")), tag=tag)
+        store.write(marked.where(~F.col("_done")).drop("_newest", "_done"), open_name, tag=tag)
 
     return (
         stream.select(*ORDER_COLUMNS)
