@@ -119,6 +119,10 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.cohort_retention(silver_orders(spark, root))
 
 
+def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return cohorts.cohort_revenue(silver_orders(spark, root))
+
+
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
     return cohorts.repeat_purchase_rate(silver_orders(spark, root))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_label, month_start, months_between_starts
-from orderlake.functions.money import round_money
+from orderlake.functions.money import REVENUE_SCALE, ratio_half_up, round_money
 from orderlake.operators.enrich import revenue
 from orderlake.operators.ordering import materialize
 
@@ -134,8 +134,44 @@ def new_vs_returning_revenue(silver: DataFrame) -> DataFrame:
     )
 
 
+def cohort_revenue(silver: DataFrame) -> DataFrame:
+    """Revenue of each first-order cohort by months since its first month.
+
+    ``revenue`` is the cohort's revenue in that month, ``cumulative_revenue``
+    the running total from month 0, and ``revenue_per_customer`` that total
+    over the cohort's size, so cohorts compare by value rather than head
+    count.  Rows with a NULL order date are left out.
+    """
+    months = customer_months(
+        silver.where(F.col("order_date").isNotNull()).select(
+            "customer_id", "order_date", "quantity", "unit_price", "discount_pct"
+        )
+    )
+    g = months.groupBy(
+        "cohort_month", months_between_starts(F.col("month"), F.col("cohort_month")).alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("_rev"))
+    cohort = Window.partitionBy("cohort_month")
+    running = cohort.orderBy("months_since").rowsBetween(Window.unboundedPreceding, 0)
+    g = g.withColumns(
+        {
+            "cohort_size": F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(cohort),
+            "_cum": F.sum("_rev").over(running),
+        }
+    )
+    return g.select(
+        "cohort_month",
+        "months_since",
+        "active_customers",
+        "cohort_size",
+        round_money("_rev").alias("revenue"),
+        round_money("_cum").alias("cumulative_revenue"),
+        ratio_half_up(F.col("_cum"), F.col("cohort_size"), 2, num_scale=REVENUE_SCALE).alias("revenue_per_customer"),
+    )
+
+
 def _sql():
     from orderlake.functions.money import sql_money as m
+    from orderlake.functions.money import sql_ratio_half_up
     from orderlake.operators.enrich import with_silver_sql as w
 
     coh = "SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cm FROM silver_orders GROUP BY customer_id"
@@ -161,6 +197,23 @@ SELECT cohort_month, COUNT(*) AS cohort_size, COUNT(*) FILTER (WHERE n >= 2) AS
 FROM (SELECT customer_id, CAST(date_trunc('month', min(order_date)) AS DATE) AS cohort_month,
              COUNT(DISTINCT order_id) AS n FROM silver_orders GROUP BY customer_id) pc
 GROUP BY cohort_month"""),
+        "cohort_revenue": w(f"""
+WITH coh AS ({coh}),
+r AS (SELECT coh.cm AS cohort_month,
+             CAST((year(s.order_date) - year(coh.cm)) * 12 + (month(s.order_date) - month(coh.cm)) AS INTEGER)
+               AS months_since,
+             s.customer_id, s.rev
+      FROM silver_orders s JOIN coh USING (customer_id) WHERE s.order_date IS NOT NULL),
+g AS (SELECT cohort_month, months_since, COUNT(DISTINCT customer_id) AS active_customers, SUM(rev) AS rv
+      FROM r GROUP BY ALL),
+c AS (SELECT *, MAX(CASE WHEN months_since = 0 THEN active_customers END) OVER (PARTITION BY cohort_month)
+                  AS cohort_size,
+             SUM(rv) OVER (PARTITION BY cohort_month ORDER BY months_since
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
+      FROM g)
+SELECT cohort_month, months_since, active_customers, cohort_size, {m('rv')} AS revenue,
+       {m('cum')} AS cumulative_revenue, {sql_ratio_half_up('cum', 'cohort_size', 2, 6)} AS revenue_per_customer
+FROM c"""),
         "new_vs_returning_revenue": w(f"""
 SELECT month_start,
        COUNT(DISTINCT customer_id) FILTER (WHERE is_new) AS new_customers,
@@ -181,3 +234,4 @@ COHORT_ACTIVITY_SQL = _SQL["cohort_activity"]
 COHORT_RETENTION_SQL = _SQL["cohort_retention"]
 REPEAT_PURCHASE_RATE_SQL = _SQL["repeat_purchase_rate"]
 NEW_VS_RETURNING_REVENUE_SQL = _SQL["new_vs_returning_revenue"]
+COHORT_REVENUE_SQL = _SQL["cohort_revenue"]

@@ -32,6 +32,7 @@ CHECKS = {
     "purchase_gaps": marts.PURCHASE_GAPS_SQL,
     "cohort_activity": cohorts.COHORT_ACTIVITY_SQL,
     "cohort_retention": cohorts.COHORT_RETENTION_SQL,
+    "cohort_revenue": cohorts.COHORT_REVENUE_SQL,
     "repeat_purchase_rate": cohorts.REPEAT_PURCHASE_RATE_SQL,
     "new_vs_returning_revenue": cohorts.NEW_VS_RETURNING_REVENUE_SQL,
     "rolling_revenue": timeseries.ROLLING_REVENUE_SQL,
