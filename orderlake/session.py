@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,15 +45,44 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return shared_dir(spark)
 
 
+_SCOPES = threading.local()
+
+
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one job run."""
     base = shared_dir(spark)
     path = f"{base}/orderlake-work/{purpose}-{uuid.uuid4().hex[:12]}"
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    for scope in getattr(_SCOPES, "stack", []):
+        scope.append(path)
     return path
 
 
+@contextlib.contextmanager
+def work_scope(spark: SparkSession):
+    """Remove the work folders created inside the block when it ends.
+
+    Only for blocks whose results no longer read those folders, such as a
+    job that has written its tables and collected its report.  Folders made
+    outside the block, and every path given by a caller, are left alone.
+    """
+    made: list[str] = []
+    stack = getattr(_SCOPES, "stack", None)
+    if stack is None:
+        stack = _SCOPES.stack = []
+    stack.append(made)
+    try:
+        yield made
+    finally:
+        stack.remove(made)
+        jvm = spark._jvm
+        conf = spark._jsc.hadoopConfiguration()
+        for path in made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)
+
+
 MIB = 1024 * 1024
 
 
