@@ -132,7 +132,7 @@ def neighbour_parts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         borrowed = F.when((F.col("part") == part) & F.col("doc_id").eqNullSafe(F.lit(top)), F.lit(to)).otherwise(borrowed)
     own = F.struct(F.col("part").alias("part"), F.lit(False).alias("borrowed"))
     places = F.array_compact(F.array(own, F.when(F.col("to").isNotNull(), F.struct(F.col("to").alias("part"), F.lit(True).alias("borrowed")))))
-    placed = dealt.withColumn("to", borrowed).select("doc_id", "text", F.explode(places).alias("place")).select("place.*", "doc_id", "text")
+    placed = dealt.withColumn("to", borrowed).select("doc_id", "text", F.explode_outer(places).alias("place")).select("place.*", "doc_id", "text")
     return placed.repartition(max(1, len(first)), "part").sortWithinPartitions("part", "borrowed", F.desc_nulls_last("doc_id"), "text")
 
 

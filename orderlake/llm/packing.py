@@ -40,7 +40,7 @@ def document_pieces(docs: DataFrame, tokenizer_file: str, separator: int = 0, ca
     """Token pieces of every whole text followed by the separator id; NULL texts count as empty."""
     end = int(separator).to_bytes(4, "little")
     row = per_row(lambda text: (cut_pieces(encoder(tokenizer_file).id_bytes(text) + end, capacity),), "pieces array<struct<piece:int,start:long,length:long,ids_crc32:long>>", F.col(text_col))
-    return docs.select(F.col(id_col).alias("doc_id"), row["pieces"].alias("pieces")).select("doc_id", F.inline("pieces"))
+    return docs.select(F.col(id_col).alias("doc_id"), row["pieces"].alias("pieces")).select("doc_id", F.inline_outer("pieces"))
 
 
 def sequences_needed(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> int:
