@@ -24,6 +24,8 @@ SEQUENCE_TOKENS = 2048
 GROUP_PIECES = 40_000
 #: A sequence at least this full is not reopened in a certified group.
 FULL_ENOUGH = 0.995
+#: Equal parts up to which the rounding bounds go.
+ROUNDED_PARTS = 24
 PIECE = "piece int, start long, length long, ids_crc32 long"
 
 
@@ -48,14 +50,22 @@ def sequences_needed(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> in
 
     For each k up to half the capacity, the dual feasible function counts
     lengths above capacity - k as whole sequences, those from k on by their
-    size, and smaller ones as nothing; the best k gives the bound.
+    size, and smaller ones as nothing.  For each number of parts, another one
+    rounds lengths down to what that many equal parts leave room for, such as
+    half a sequence for anything over a third.  The best of all gives the bound.
     """
     held = np.bincount(lengths, minlength=capacity + 1)
     upto, size_upto = np.cumsum(held), np.cumsum(held * np.arange(capacity + 1))
     k = np.arange(1, capacity // 2 + 1)
     whole = upto[capacity] - upto[capacity - k]
     sized = size_upto[capacity - k] - size_upto[k - 1]
-    return int(max(-(-(whole * capacity + sized) // capacity), default=0))
+    bounds = [-(-(whole * capacity + sized) // capacity)]
+    sizes = np.arange(capacity + 1)
+    for parts in range(1, ROUNDED_PARTS + 1):
+        scaled = (parts + 1) * sizes
+        value = np.where(scaled % capacity == 0, sizes * parts, scaled // capacity * capacity)
+        bounds.append([-(-int((held * value).sum()) // (capacity * parts))])
+    return int(np.concatenate(bounds).max())
 
 
 def best_fit_decreasing(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -37,6 +37,8 @@ PRIOR_DOCUMENTS = 50
 MAX_DISTANCE = 4.5
 #: Squared distances are counted in classes of a quarter power of two.
 CLASSES = 96
+#: Parts of a group that meet their fit in different tasks, so that one large source doesn't load one task.
+SALTS = 32
 _WEIGHTS = np.random.default_rng(8).integers(1, 2**63, WINDOW_WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _CAPITALS, _MARKS = string.ascii_uppercase.encode(), string.punctuation.encode()
 
@@ -129,9 +131,10 @@ def robust_fits(vectors: DataFrame) -> DataFrame:
     start |= {f"p{i}{j}": F.lit(1 / FEATURES[x[i]] ** 2 if i == j else 0.0) for i, j in upper}
     fits = vectors.groupBy("grp").agg(*(c.alias(k) for k, c in start.items()))
     schema = "grp string, " + ", ".join(f"{k} double" for k in start)
+    salted = vectors.withColumn("salt", F.pmod(F.xxhash64(*x), F.lit(SALTS)).cast("int"))
     for _ in range(STEPS):
         distance = F.least(F.floor(4 * F.log2(1 + 16 * _squared_distance([F.col(c) for c in x]))), F.lit(CLASSES)).cast("int")
-        near = vectors.join(fits, "grp").withColumn("class", distance)
+        near = salted.join(fits.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["grp", "salt"]).withColumn("class", distance)
         sums = [F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(f"s{i}") for i, c in enumerate(x))]
         sums += [F.sum(F.col(x[i]) * F.col(x[j])).alias(f"s{i}{j}") for i, j in upper]
         fits = near.groupBy("grp", "class").agg(*sums).groupBy("grp").applyInPandas(_refit, schema)
