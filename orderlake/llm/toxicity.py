@@ -35,7 +35,7 @@ ROUNDS = 4
 #: Words of clean documents that each round adds as plain counter-examples.
 OTHER_WORDS = 6000
 #: Labelled documents of each class that training reads at most.
-TRAINING_DOCUMENTS = 2000
+TRAINING_DOCUMENTS = 1500
 THRESHOLD = 0.5
 PART = re.compile(r"\w+")
 #: Single letters with one character between them, as in a spelled-out insult.
@@ -121,7 +121,8 @@ def _fit(landmarks: list[str], words: list[str], toxic: np.ndarray, importance:
 def train_toxicity_model(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Learn from texts labelled 0 or 1; without both labels nothing is toxic."""
     nothing = ToxicityModel(np.zeros(1, np.int64), np.zeros(1), 1.0, -3.0)
-    documents = [sentence_parts(t) for t in texts]
+    same: dict[str, str] = {}  # one string per word, not one per document
+    documents = [{same.setdefault(w, w) for w in sentence_parts(t)} for t in texts]
     toxic_docs = [d for d, y in zip(documents, labels, strict=True) if y == 1 and d]
     clean_docs = [d for d, y in zip(documents, labels, strict=True) if y != 1 and d]
     if not toxic_docs or not clean_docs:
