@@ -18,161 +18,192 @@ def clean_orders(spark: SparkSession, root: str) -> DataFrame:
     return _clean_orders(ShopData(spark, root).orders)
 
 
-def silver_orders(spark: SparkSession, root: str) -> DataFrame:
+def _written(frame: DataFrame, name: str, store_root: str | None = None, **layout) -> DataFrame:
+    """Publish ``frame`` as table ``name``, below ``store_root`` or a folder of its own, and return the table."""
+    from orderlake.plans.storage import TableStore
+    from orderlake.session import new_work_dir
+
+    store = TableStore(frame.sparkSession, store_root or new_work_dir(frame.sparkSession, name))
+    store.write(frame, name, **layout)
+    return store.read(name)
+
+
+def _silver(spark: SparkSession, root: str) -> DataFrame:
     data = ShopData(spark, root)
     return enrich_orders(_clean_orders(data.orders), data.customers, data.products, data.returns)
 
 
-def daily_sales(spark: SparkSession, root: str) -> DataFrame:
-    return marts.daily_sales(silver_orders(spark, root))
+def silver_orders(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write the enriched order table, partitioned by order year and month, and return it."""
+    layout = {"partition_by": ["order_year", "order_month"], "cluster_by": ["order_id"]}
+    return _written(_silver(spark, root), "silver_orders", store_root, **layout).select(*_silver(spark, root).columns)
+
+
+def _daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    return marts.daily_sales(_silver(spark, root))
+
+
+def _customer_analytics(spark: SparkSession, root: str) -> DataFrame:
+    return marts.customer_analytics(_silver(spark, root))
+
+
+def _product_performance(spark: SparkSession, root: str) -> DataFrame:
+    return marts.product_performance(_silver(spark, root))
+
+
+def daily_sales(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write the daily sales gold table and return it."""
+    return _written(_daily_sales(spark, root), "gold_daily_sales", store_root)
 
 
-def customer_analytics(spark: SparkSession, root: str) -> DataFrame:
-    return marts.customer_analytics(silver_orders(spark, root))
+def customer_analytics(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write the customer gold table and return it."""
+    return _written(_customer_analytics(spark, root), "gold_customer_analytics", store_root)
 
 
-def product_performance(spark: SparkSession, root: str) -> DataFrame:
-    return marts.product_performance(silver_orders(spark, root))
+def product_performance(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write the product gold table and return it."""
+    return _written(_product_performance(spark, root), "gold_product_performance", store_root)
 
 
 def product_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return marts.product_monthly_revenue(silver_orders(spark, root))
+    return marts.product_monthly_revenue(_silver(spark, root))
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
-    return marts.top_customers_by_value(silver_orders(spark, root))
+    return marts.top_customers_by_value(_silver(spark, root))
 
 
 def churn_by_segment(spark: SparkSession, root: str) -> DataFrame:
-    return marts.churn_by_segment(customer_analytics(spark, root))
+    return marts.churn_by_segment(_customer_analytics(spark, root))
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
-    return marts.top_products(silver_orders(spark, root))
+    return marts.top_products(_silver(spark, root))
 
 
 def category_monthly_change(spark: SparkSession, root: str) -> DataFrame:
-    return marts.category_monthly_change(silver_orders(spark, root))
+    return marts.category_monthly_change(_silver(spark, root))
 
 
 def category_margin_monthly(spark: SparkSession, root: str) -> DataFrame:
-    return marts.category_margin_monthly(silver_orders(spark, root))
+    return marts.category_margin_monthly(_silver(spark, root))
 
 
 def ship_time_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return marts.ship_time_by_month(silver_orders(spark, root))
+    return marts.ship_time_by_month(_silver(spark, root))
 
 
 def segment_monthly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return marts.segment_monthly_sales(silver_orders(spark, root))
+    return marts.segment_monthly_sales(_silver(spark, root))
 
 
 def geo_sales(spark: SparkSession, root: str) -> DataFrame:
-    return marts.geo_sales(silver_orders(spark, root))
+    return marts.geo_sales(_silver(spark, root))
 
 
 def supplier_performance(spark: SparkSession, root: str) -> DataFrame:
-    return marts.supplier_performance(silver_orders(spark, root))
+    return marts.supplier_performance(_silver(spark, root))
 
 
 def category_return_rate(spark: SparkSession, root: str) -> DataFrame:
-    return marts.category_return_rate(silver_orders(spark, root))
+    return marts.category_return_rate(_silver(spark, root))
 
 
 def weekly_sales(spark: SparkSession, root: str) -> DataFrame:
-    return marts.weekly_sales(silver_orders(spark, root))
+    return marts.weekly_sales(_silver(spark, root))
 
 
 def daily_active_customers(spark: SparkSession, root: str) -> DataFrame:
-    return marts.daily_active_customers(silver_orders(spark, root))
+    return marts.daily_active_customers(_silver(spark, root))
 
 
 def monthly_active_customers_approx(spark: SparkSession, root: str) -> DataFrame:
-    return marts.monthly_active_customers_approx(silver_orders(spark, root))
+    return marts.monthly_active_customers_approx(_silver(spark, root))
 
 
 def discount_level_sales(spark: SparkSession, root: str) -> DataFrame:
-    return marts.discount_level_sales(silver_orders(spark, root))
+    return marts.discount_level_sales(_silver(spark, root))
 
 
 def status_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return marts.status_mix_by_month(silver_orders(spark, root))
+    return marts.status_mix_by_month(_silver(spark, root))
 
 
 def order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return marts.order_value_quantiles(silver_orders(spark, root))
+    return marts.order_value_quantiles(_silver(spark, root))
 
 
 def purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return marts.purchase_gaps(silver_orders(spark, root))
+    return marts.purchase_gaps(_silver(spark, root))
 
 
 def cohort_activity(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_activity(silver_orders(spark, root))
+    return cohorts.cohort_activity(_silver(spark, root))
 
 
 def cohort_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_matrix_wide(silver_orders(spark, root))
+    return cohorts.cohort_matrix_wide(_silver(spark, root))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_retention(silver_orders(spark, root))
+    return cohorts.cohort_retention(_silver(spark, root))
 
 
 def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_revenue(silver_orders(spark, root))
+    return cohorts.cohort_revenue(_silver(spark, root))
 
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.repeat_purchase_rate(silver_orders(spark, root))
+    return cohorts.repeat_purchase_rate(_silver(spark, root))
 
 
 def new_vs_returning_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.new_vs_returning_revenue(silver_orders(spark, root))
+    return cohorts.new_vs_returning_revenue(_silver(spark, root))
 
 
 def rolling_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.rolling_revenue(silver_orders(spark, root))
+    return timeseries.rolling_revenue(_silver(spark, root))
 
 
 def rolling_revenue_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return timeseries.rolling_revenue_by_category(silver_orders(spark, root))
+    return timeseries.rolling_revenue_by_category(_silver(spark, root))
 
 
 def abc_classes(spark: SparkSession, root: str) -> DataFrame:
-    return pareto.abc_classes(silver_orders(spark, root))
+    return pareto.abc_classes(_silver(spark, root))
 
 
 def customer_abc(spark: SparkSession, root: str) -> DataFrame:
-    return pareto.customer_abc(silver_orders(spark, root))
+    return pareto.customer_abc(_silver(spark, root))
 
 
 def abc_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return pareto.abc_by_category(silver_orders(spark, root))
+    return pareto.abc_by_category(_silver(spark, root))
 
 
 def revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
-    return pareto.revenue_concentration(silver_orders(spark, root))
+    return pareto.revenue_concentration(_silver(spark, root))
 
 
 def loyalty_tiers(spark: SparkSession, root: str) -> DataFrame:
-    return pareto.loyalty_tiers(silver_orders(spark, root))
+    return pareto.loyalty_tiers(_silver(spark, root))
 
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
-    return pareto.customer_rfm(silver_orders(spark, root))
+    return pareto.customer_rfm(_silver(spark, root))
 
 
 def order_funnel(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.order_funnel(silver_orders(spark, root))
+    return funnel.order_funnel(_silver(spark, root))
 
 
 def funnel_by_payment(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.funnel_by_payment(silver_orders(spark, root))
+    return funnel.funnel_by_payment(_silver(spark, root))
 
 
 def payment_mix(spark: SparkSession, root: str) -> DataFrame:
-    return funnel.payment_mix(silver_orders(spark, root))
+    return funnel.payment_mix(_silver(spark, root))
 
 
 def refund_by_reason(spark: SparkSession, root: str) -> DataFrame:
@@ -185,11 +216,11 @@ def returns_without_order(spark: SparkSession, root: str) -> DataFrame:
 
 
 def return_lag_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return returns.return_lag_by_category(silver_orders(spark, root), ShopData(spark, root).returns)
+    return returns.return_lag_by_category(_silver(spark, root), ShopData(spark, root).returns)
 
 
 def net_revenue_after_refunds(spark: SparkSession, root: str) -> DataFrame:
-    return returns.net_revenue_after_refunds(silver_orders(spark, root), ShopData(spark, root).returns)
+    return returns.net_revenue_after_refunds(_silver(spark, root), ShopData(spark, root).returns)
 
 
 def median_discount(spark: SparkSession, root: str) -> DataFrame:
@@ -200,9 +231,11 @@ def orders_quality_profile(spark: SparkSession, root: str) -> DataFrame:
     return quality.orders_quality_profile(ShopData(spark, root).orders)
 
 
-def orphan_orders(spark: SparkSession, root: str) -> DataFrame:
+def orphan_orders(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write orders without a known product or customer to a quarantine table and return it."""
     data = ShopData(spark, root)
-    return quality.orphan_orders(_clean_orders(data.orders), data.products, data.customers)
+    dropped = quality.orphan_orders(_clean_orders(data.orders), data.products, data.customers)
+    return _written(dropped, "orphan_orders", store_root)
 
 
 def duplicate_order_versions(spark: SparkSession, root: str) -> DataFrame:
@@ -218,7 +251,7 @@ def customer_dimension_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_sample(spark: SparkSession, root: str) -> DataFrame:
-    return quality.order_sample(silver_orders(spark, root))
+    return quality.order_sample(_silver(spark, root))
 
 
 # -- landing files and bronze ------------------------------------------------
@@ -315,4 +348,4 @@ def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the churn model on the silver table and score every customer."""
     from orderlake.operators.churn import churn_scores
 
-    return churn_scores(silver_orders(spark, root))
+    return churn_scores(_silver(spark, root))

@@ -10,8 +10,6 @@ from orderlake.functions.money import REVENUE_SCALE, ratio_half_up, round_money
 from orderlake.operators.enrich import revenue
 from orderlake.operators.ordering import materialize
 
-MAX_PIVOT_COLUMNS = 2400
-
 
 def customer_cohorts(silver: DataFrame) -> DataFrame:
     """One row per customer_id: ``cohort_month``, the first day of the month of
@@ -42,7 +40,7 @@ def cohort_activity(silver: DataFrame) -> DataFrame:
     )
 
 
-def cohort_matrix_wide(silver: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS) -> DataFrame:
+def cohort_matrix_wide(silver: DataFrame) -> DataFrame:
     """Cohort-by-month matrix: one ``yyyy-MM`` column per month with orders, newest first.
 
     Cells are distinct active customers; empty cells are NULL.  The month
@@ -56,11 +54,8 @@ def cohort_matrix_wide(silver: DataFrame, max_columns: int = MAX_PIVOT_COLUMNS)
         .select("calendar_month")
         .distinct()
         .orderBy(F.col("calendar_month").desc())
-        .limit(max_columns + 1)
         .collect()
     ]
-    if len(months) > max_columns:
-        raise ValueError(f"more than {max_columns} calendar months; use the long form")
     wide = (
         long.groupBy("cohort_month")
         .pivot("calendar_month", months)

@@ -124,21 +124,25 @@ def merge_by_landing_day(
 
     Batches are the rows of each calendar day of ``landed_at``, in ascending
     order; ``days_per_commit`` consecutive days are committed together under
-    the tag of their last day.  A stopped job resumes after the last
-    committed day and rerunning a day changes nothing.  Every
+    the tag of their last day.  A later run merges the last committed day
+    again, for rows that landed on it since, and goes on from there;
+    rerunning a day changes nothing.  Every
     ``compact_every`` commits the change batches are folded into the base.
     """
     table = MergedOrders(store, name)
     day = F.to_date("landed_at")
     done = table.last_tag()
-    done_through = dt.datetime.strptime(done, "%Y%m%d").date() if done else None
-    pending = orders.where(day > F.lit(done_through)) if done_through else orders
+    done_through = dt.datetime.strptime(done[:8], "%Y%m%d").date() if done else None
+    pending = orders.where(day >= F.lit(done_through)) if done_through else orders
     days = [r[0] for r in pending.select(day.alias("d")).distinct().orderBy("d").collect()]
     commits = 0
     for i in range(0, len(days), max(1, days_per_commit)):
         chunk = days[i : i + days_per_commit]
         batch = orders.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        if table.commit(batch, chunk[-1].strftime("%Y%m%d")):
+        tag = chunk[-1].strftime("%Y%m%d")
+        if done and tag == done[:8]:
+            tag = f"{tag}r{int(done[9:] or 0) + 1:06d}"
+        if table.commit(batch, tag):
             commits += 1
             if commits % compact_every == 0:
                 table.compact()

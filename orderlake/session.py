@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import contextlib
-import os
 import tempfile
 import threading
 import uuid
@@ -52,8 +51,8 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one job run."""
     base = shared_dir(spark)
     path = f"{base}/orderlake-work/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(folder)
     for scope in getattr(_SCOPES, "stack", []):
         scope.append(path)
     return path
@@ -91,7 +90,6 @@ def scale_settings(
     shuffle_fraction: float = 0.3,
     split_bytes: int = 256 * MIB,
     shuffle_partition_bytes: int = 256 * MIB,
-    max_shuffle_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Session settings sized for an input of ``input_bytes``.
 
@@ -101,12 +99,14 @@ def scale_settings(
     partitions and splits skewed join partitions at runtime.
     """
     shuffle_bytes = max(1, int(input_bytes * shuffle_fraction))
-    partitions = max(200, min(max_shuffle_partitions, -(-shuffle_bytes // shuffle_partition_bytes)))
+    partitions = max(200, -(-shuffle_bytes // shuffle_partition_bytes))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(shuffle_partition_bytes),
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Also split a hot key where an aggregation follows its join without a shuffle.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(split_bytes),
     }

@@ -52,65 +52,29 @@ def is_late(order_date_text: Column, landed_at: Column, late_days: int) -> Colum
 
 
 def landing_counts(
-    stream: DataFrame,
-    store: TableStore,
-    name: str,
-    checkpoint: str,
-    late_days: int = 7,
-    delay_hours: int = 2,
-    trigger=None,
+    stream: DataFrame, store: TableStore, name: str, checkpoint: str, late_days: int = 7, trigger=None
 ) -> StreamingQuery:
     """Hourly windows of landed_at: rows, distinct orders and late rows.
 
-    Each micro-batch is reduced to one row per (hour, order_id) and merged
-    into the open-window state, a published table.  Once the stream has
-    moved ``delay_hours`` past a window's end the window is complete: its
-    counts are appended once to ``<name>`` and it leaves the state, so the
-    state only holds the last few hours.  Both writes are tagged with the
-    batch id, so replaying a batch after a stop neither repeats nor loses
-    windows.  A feed in landing order never has rows behind a written
-    window; should one arrive out of order by more than ``delay_hours``, it
-    is behind the watermark and left out, as in any watermarked stream.
-    :func:`landing_counts_result` reads closed and open windows.
+    Spark keeps one count per window and order in its checkpointed state, for
+    as long as the feed runs, so a row corrects its window however late it is
+    read.  Each micro-batch appends the counts it changed to ``<name>`` once,
+    under its batch id; :func:`landing_counts_result` takes the latest ones.
     """
-    closed = AppendTable(store, name)
-    open_name = f"{name}_open"
+    changes = AppendTable(store, name)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         tag = f"b{batch_id:012d}"
-        if any(v.endswith(tag) for v in store.versions(open_name)):
-            return
-        hour = hour_start("landed_at")
-        pairs = batch.groupBy(hour.alias("window_start"), "order_id").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count_if(is_late(F.col("order_date"), F.col("landed_at"), late_days)).alias("late_n"),
-        )
-        state = store.read(open_name) if store.exists(open_name) else None
-        lag = F.expr(f"INTERVAL {delay_hours + 1} HOURS")
-        if state is not None:
-            # Watermark: rows for a window already written are behind the stream.
-            seen = state.agg(F.max("window_start").alias("_seen"))
-            pairs = (
-                pairs.crossJoin(F.broadcast(seen))
-                .where(F.col("_seen").isNull() | (F.col("window_start") > F.col("_seen") - lag))
-                .drop("_seen")
-            )
-        merged = pairs if state is None else state.select(*pairs.columns).unionByName(pairs)
-        merged = merged.groupBy("window_start", "order_id").agg(
-            F.sum("n").alias("n"), F.sum("late_n").alias("late_n")
-        )
-        frozen = store.spark.read.parquet(store.write(merged, f"{open_name}_merge", tag=tag))
-        newest = frozen.agg(F.max("window_start").alias("_newest"))
-        marked = frozen.crossJoin(F.broadcast(newest)).withColumn(
-            "_done", F.col("window_start") <= F.col("_newest") - lag
-        )
-        if not any(b.endswith(tag) for b in closed.batches()):
-            closed.append(_window_counts(marked.where("_done").drop("_newest", "_done")), tag=tag)
-        store.write(marked.where(~F.col("_done")).drop("_newest", "_done"), open_name, tag=tag)
+        if not any(b.endswith(tag) for b in changes.batches()):
+            changes.append(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), tag=tag)
 
+    counts = stream.groupBy(hour_start("landed_at").alias("window_start"), "order_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(is_late(F.col("order_date"), F.col("landed_at"), late_days)).alias("late_n"),
+    )
     return (
-        stream.select(*ORDER_COLUMNS)
-        .writeStream.option("checkpointLocation", checkpoint)
+        counts.writeStream.outputMode("update")
+        .option("checkpointLocation", checkpoint)
         .trigger(**(trigger or DEFAULT_TRIGGER))
         .foreachBatch(process)
         .start()
@@ -126,13 +90,12 @@ def _window_counts(pairs: DataFrame) -> DataFrame:
 
 
 def landing_counts_result(store: TableStore, name: str) -> DataFrame:
-    """All windows seen so far: the complete ones and those still open."""
-    schema = "window_start timestamp_ntz, rows bigint, orders bigint, late_rows bigint"
-    closed = AppendTable(store, name).read(schema)
-    open_name = f"{name}_open"
-    if not store.exists(open_name):
-        return closed
-    return closed.unionByName(_window_counts(store.read(open_name)))
+    """The current counts of every window that has rows."""
+    schema = "window_start timestamp_ntz, order_id string, n bigint, late_n bigint, batch_id bigint"
+    latest = AppendTable(store, name).read(schema).groupBy("window_start", "order_id").agg(
+        F.max_by(F.struct("n", "late_n"), "batch_id").alias("latest")
+    )
+    return _window_counts(latest.select("window_start", "order_id", "latest.*"))
 
 
 def route_late_orders(stream: DataFrame, late_days: int = 7) -> DataFrame:
@@ -153,18 +116,13 @@ def quarantine_late_orders(
     ]
 
 
-def dedup_orders(
-    stream: DataFrame, sink: str, checkpoint: str, delay: str = "1 day", trigger=None
-) -> StreamingQuery:
-    """Pass each distinct row once; re-sent exact copies are dropped.
+def dedup_orders(stream: DataFrame, sink: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Pass each distinct row once; re-sent exact copies are dropped, however late they come.
 
-    Copies share their landed_at, so deduplicating on all columns within a
-    watermark on landed_at keeps the state bounded: a key is forgotten once
-    the stream has moved ``delay`` past it.
+    The checkpointed state remembers every distinct row, so it grows with the
+    feed; a state store on disk, such as Spark's RocksDB provider, holds it.
     """
-    event = stream.withColumn("_event", wall_clock_to_instant("landed_at")).withWatermark("_event", delay)
-    distinct = event.dropDuplicates([*ORDER_COLUMNS, "_event"]).select(*ORDER_COLUMNS)
-    return _start(distinct, sink, checkpoint, trigger=trigger)
+    return _start(stream.select(*ORDER_COLUMNS).dropDuplicates(), sink, checkpoint, trigger=trigger)
 
 
 def payment_counts(stream: DataFrame, store: TableStore, name: str, checkpoint: str, trigger=None) -> StreamingQuery:

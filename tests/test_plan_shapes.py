@@ -7,6 +7,11 @@ import pytest
 from orderlake import jobs
 
 
+def job_plan(name):
+    """The job itself, or what it computes if it writes its result to a table."""
+    return getattr(jobs, {"silver_orders": "_silver"}.get(name, f"_{name}"), None) or getattr(jobs, name)
+
+
 def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
@@ -21,7 +26,7 @@ BATCH_JOBS = [
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_python_udfs(spark, sf0001, name):
-    text = plan(getattr(jobs, name)(spark, sf0001))
+    text = plan(job_plan(name)(spark, sf0001))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text and "PythonUDF" not in text
 
 
@@ -39,7 +44,7 @@ def test_key_filters_reach_the_scan(spark, sf0001):
 def test_whole_table_windows_are_partitioned(spark, sf0001):
     """Rank and ntile run windows partitioned by sort partition, never one window over all customers."""
     for name in ("customer_analytics", "loyalty_tiers", "customer_rfm"):
-        df = getattr(jobs, name)(spark, sf0001)
+        df = job_plan(name)(spark, sf0001)
         text = df._jdf.queryExecution().optimizedPlan().toString()
         for line in text.splitlines():
             if "Window [" in line and "windowspecdefinition(" in line:

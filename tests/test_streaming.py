@@ -151,3 +151,22 @@ def test_revenue_by_order_date_closes_days_behind_the_watermark(spark, scratch):
     assert got, "closed days are written"
     assert all(d <= last - dt.timedelta(days=3) for d in got), "open days are not written yet"
     assert {d: expected[d] for d in got} == got
+
+
+def test_rows_out_of_landing_order_are_kept(spark, scratch, feed):
+    """Rows that are read days behind the newest ones still pass dedup and correct their hourly counts."""
+    df, folder, _ = feed
+
+    def read():
+        return spark.readStream.schema(df.schema).option("recursiveFileLookup", "true").parquet(f"{scratch}/late")
+
+    newest = df.orderBy(F.col("landed_at").desc(), "order_id").limit(20)
+    oldest = df.orderBy("landed_at", "order_id").limit(20)
+    for i, part in enumerate((newest, oldest)):
+        part.write.mode("append").parquet(f"{scratch}/late/{i}")
+        store = TableStore(spark, f"{scratch}/store")
+        so.dedup_orders(read(), f"{scratch}/out", f"{scratch}/ck1").awaitTermination()
+        so.landing_counts(read(), store, "counts", f"{scratch}/ck2").awaitTermination()
+    both = newest.union(oldest)
+    assert diff_rows(_bag(spark.read.parquet(f"{scratch}/out")), _bag(both.dropDuplicates())) == []
+    assert so.landing_counts_result(store, "counts").agg(F.sum("rows")).first()[0] == both.count()
