@@ -1,11 +1,13 @@
 r"""BPE encoding by certain cuts: fragments between them are encoded once and reused.
 
 Where two neighbouring bytes never stand side by side inside a vocabulary token,
-no token can span the place, and cutting the text there changes nothing.  Cuts
-are made where the second byte is white space, which is also where the
-tokenizers' own patterns split.  The fragments are encoded on their own and
-their ids are joined.  Most fragments are words that come again and again, so
-each process keeps the ids of those it has met.
+no token can span the place, and cutting the text there changes nothing.  The
+pieces are encoded on their own and their ids are joined.
+
+Texts are first cut before white space, which is also where the tokenizers' own
+patterns split.  These fragments are words that come again and again, so each
+process keeps the ids of those it has met.  A new fragment is cut further, at
+every byte pair that no token holds.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import re
 from collections.abc import Callable
 from functools import lru_cache
 from hashlib import sha256
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -58,6 +61,20 @@ def cuts_are_certain(vocabulary: dict[str, int], suffix: str | None = None) -> b
     return not any(p[1:] in (b" ", b"\n") and not p[:1].isspace() for p in pairs)
 
 
+def neighbours_in_tokens(vocabulary: dict[str, int], suffix: str | None = None) -> set[str]:
+    """All pairs of letters, each standing for a byte, that are side by side in some token."""
+    plain = (token.removesuffix(suffix) if suffix else token for token in vocabulary)
+    return {pair for token in plain for pair in map(add, token, token[1:])}
+
+
+def cut_certainly(word: str, joined: set[str]) -> list[str]:
+    """Cut a word between letters that are never side by side in a token."""
+    if joined.issuperset(map(add, word, word[1:])):
+        return [word]
+    cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in joined]
+    return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
+
+
 class _Memo(dict):
     """Computes the value of a missing key once."""
 
@@ -76,6 +93,7 @@ class FragmentEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.models import BPE
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
@@ -84,11 +102,16 @@ class FragmentEncoder:
         model = parts["model"]
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = {t: i for t, i in model["vocab"].items() if t not in self.special}
-        self.cuttable = cuts_are_certain(vocabulary, model.get("end_of_word_suffix"))
+        suffix = model.get("end_of_word_suffix")
+        self.cuttable = cuts_are_certain(vocabulary, suffix)
+        self.joined = neighbours_in_tokens(vocabulary, suffix)
+        # Pieces before the last one of a word don't end it.
+        self.inner = BPE(model["vocab"], [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]) if suffix else self.tokenizer.model
         self.ranked = self._ranked(parts, vocabulary)
         self.joiner = "" if self.tokenizer.decoder else " "
         self.ids = _Memo(lambda part: np.array(self._ids(self._fragment(part)), "<u4").tobytes())
-        self.shown = _Memo(lambda part: self._show(self._ids(self._fragment(part))))
+        self.spelled = _Memo(lambda part: " ".join(map(str, self._ids(self._fragment(part)))))
+        self.decoded = _Memo(lambda part: self.decode(list(map(int, self.spelled[part].split()))))
 
     @staticmethod
     def _ranked(parts: dict, vocabulary: dict[str, int]):
@@ -105,9 +128,16 @@ class FragmentEncoder:
         return tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
     def _ids(self, fragment: str) -> list[int]:
-        if self.ranked and not any(s in fragment for s in self.special):
-            return self.ranked.encode_ordinary(fragment)
-        return self.tokenizer.encode(fragment, add_special_tokens=False).ids
+        if any(s in fragment for s in self.special):
+            return self.tokenizer.encode(fragment, add_special_tokens=False).ids
+        plain = self.tokenizer.normalizer.normalize_str(fragment) if self.tokenizer.normalizer else fragment
+        ids: list[int] = []
+        for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain):
+            *inner, last = cut_certainly(word, self.joined)
+            for piece in inner:
+                ids += [t.id for t in self.inner.tokenize(piece)]
+            ids += [t.id for t in self.tokenizer.model.tokenize(last)]
+        return ids
 
     @staticmethod
     def _fragment(part: str) -> str:
@@ -124,6 +154,8 @@ class FragmentEncoder:
 
     def id_bytes(self, text: str) -> bytes:
         """All ids of the text as little-endian unsigned 32-bit numbers."""
+        if self.ranked and not any(s in text for s in self.special):
+            return np.array(self.ranked.encode_ordinary(text), "<u4").tobytes()
         if len(self.ids) > REMEMBERED:
             self.ids.clear()
         return b"".join(map(self.ids.__getitem__, self.parts(text)))
@@ -134,18 +166,14 @@ class FragmentEncoder:
     def decode(self, ids: list[int]) -> str:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
 
-    def _show(self, ids: list[int]) -> tuple[int, str, str] | None:
-        return (len(ids), " ".join(map(str, ids)), self.decode(ids)) if ids else None
-
     def round_trip(self, text: str) -> tuple[int, str, str]:
         """Number of tokens, ids as decimals joined by a space, and the text decoded from the ids."""
-        if len(self.shown) > REMEMBERED:
-            self.shown.clear()
-        shown = [s for s in map(self.shown.__getitem__, self.parts(text)) if s]
-        if not shown:
-            return 0, "", ""
-        counts, ids, decoded = zip(*shown, strict=True)
-        return sum(counts), " ".join(ids), self.joiner.join(decoded)
+        if len(self.spelled) > REMEMBERED:
+            self.spelled.clear()
+            self.decoded.clear()
+        parts = self.parts(text)
+        ids = " ".join(filter(None, map(self.spelled.__getitem__, parts)))
+        return ids.count(" ") + 1 if ids else 0, ids, self.joiner.join(filter(None, map(self.decoded.__getitem__, parts)))
 
 
 @lru_cache(maxsize=4)

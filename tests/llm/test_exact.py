@@ -146,3 +146,10 @@ def test_bound_never_exceeds_a_packing():
         _, _, used = packing.best_fit_decreasing(lengths, 100)
         assert packing.sequences_needed(lengths, 100) <= len(used)
         assert used.sum() == lengths.sum()
+
+
+def test_words_are_cut_where_no_token_has_the_pair(tokenizer_dir):
+    joined = encoding.neighbours_in_tokens({"ab": 0, "bc</w>": 1, "d": 2}, "</w>")
+    assert encoding.cut_certainly("abcdab", joined) == ["abc", "d", "ab"]
+    ours = encoding.encoder(f"{tokenizer_dir}/word_bpe_49k.json")
+    assert len(encoding.cut_certainly("xqzjkvxq", ours.joined)) > 1
