@@ -1,13 +1,12 @@
 r"""BPE encoding by certain cuts: fragments between them are encoded once and reused.
 
 Where two neighbouring bytes never stand side by side inside a vocabulary token,
-no token can span the place, and cutting the text there changes nothing.  The
-pieces are encoded on their own and their ids are joined.
+no token can span the place, and cutting the text there changes nothing.  In
+word vocabularies no token holds a space next to another byte, so every space is
+such a cut.  The fragments are encoded on their own and their ids are joined.
+Many of them come again and again, so each process keeps those it has met.
 
-Texts are first cut before white space, which is also where the tokenizers' own
-patterns split.  These fragments are words that come again and again, so each
-process keeps the ids of those it has met.  A new fragment is cut further, at
-every byte pair that no token holds.
+Vocabularies that keep white space in their tokens encode each text whole.
 """
 
 from __future__ import annotations
@@ -15,7 +14,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
 from functools import lru_cache
 from hashlib import sha256
 from operator import add
@@ -27,10 +25,8 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.text import per_row, utf8
 
-#: Characters with the Unicode property White_Space.
-SPACES = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-#: A word with the space before it, or a run of white space without the last character if a word follows.
-FRAGMENT = re.compile(f" ?[^{SPACES}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+")
+#: Runs of characters without the Unicode property White_Space.
+FRAGMENT = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 #: How byte-level vocabularies of this kind split a text before merging.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Fragments that a process remembers before it starts afresh; bounds memory, not results.
@@ -44,47 +40,16 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-def cuts_are_certain(vocabulary: dict[str, int], suffix: str | None = None) -> bool:
-    """True if no token holds a space or line end right after a byte that isn't part of white space.
-
-    Such byte pairs then never occur inside a token, and each place where a
-    text has one is a certain cut.
-    """
-    letters = _byte_letters()
-    pairs: set[bytes] = set()
-    for token in vocabulary:
-        data = bytes(letters.get(c, 63) for c in (token.removesuffix(suffix) if suffix else token))
-        if b" " in data[1:] or b"\n" in data[1:]:
-            for blank in (b"\xc2\xa0", b"\xc2\x85", b"\xe3\x80\x80"):
-                data = data.replace(blank, b" ")
-            pairs.update(data[i : i + 2] for i in range(len(data) - 1))
-    return not any(p[1:] in (b" ", b"\n") and not p[:1].isspace() for p in pairs)
-
-
 def neighbours_in_tokens(vocabulary: dict[str, int], suffix: str | None = None) -> set[str]:
     """All pairs of letters, each standing for a byte, that are side by side in some token."""
     plain = (token.removesuffix(suffix) if suffix else token for token in vocabulary)
     return {pair for token in plain for pair in map(add, token, token[1:])}
 
 
-def cut_certainly(word: str, joined: set[str]) -> list[str]:
-    """Cut a word between letters that are never side by side in a token."""
-    if joined.issuperset(map(add, word, word[1:])):
-        return [word]
-    cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in joined]
-    return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
-
-
-class _Memo(dict):
-    """Computes the value of a missing key once."""
-
-    def __init__(self, compute: Callable[[str], object]):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, key: str) -> object:
-        value = self[key] = self.compute(key)
-        return value
+def spaces_are_cuts(joined: set[str]) -> bool:
+    """True if no token has a space next to another byte, given the pairs that tokens have."""
+    space = next(letter for letter, byte in _byte_letters().items() if byte == 32)
+    return not any(space in pair for pair in joined)
 
 
 class FragmentEncoder:
@@ -93,7 +58,6 @@ class FragmentEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
-        from tokenizers.models import BPE
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
@@ -102,16 +66,11 @@ class FragmentEncoder:
         model = parts["model"]
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = {t: i for t, i in model["vocab"].items() if t not in self.special}
-        suffix = model.get("end_of_word_suffix")
-        self.cuttable = cuts_are_certain(vocabulary, suffix)
-        self.joined = neighbours_in_tokens(vocabulary, suffix)
-        # Pieces before the last one of a word don't end it.
-        self.inner = BPE(model["vocab"], [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]) if suffix else self.tokenizer.model
+        drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
+        self.cuttable = drops_space and not self.tokenizer.decoder and spaces_are_cuts(neighbours_in_tokens(vocabulary, model.get("end_of_word_suffix")))
         self.ranked = self._ranked(parts, vocabulary)
-        self.joiner = "" if self.tokenizer.decoder else " "
-        self.ids = _Memo(lambda part: np.array(self._ids(self._fragment(part)), "<u4").tobytes())
-        self.spelled = _Memo(lambda part: " ".join(map(str, self._ids(self._fragment(part)))))
-        self.decoded = _Memo(lambda part: self.decode(list(map(int, self.spelled[part].split()))))
+        self.spelled: dict[str, str] = {}
+        self.decoded: dict[str, str] = {}
 
     @staticmethod
     def _ranked(parts: dict, vocabulary: dict[str, int]):
@@ -127,53 +86,41 @@ class FragmentEncoder:
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
         return tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def _ids(self, fragment: str) -> list[int]:
-        if any(s in fragment for s in self.special):
-            return self.tokenizer.encode(fragment, add_special_tokens=False).ids
-        plain = self.tokenizer.normalizer.normalize_str(fragment) if self.tokenizer.normalizer else fragment
-        ids: list[int] = []
-        for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain):
-            *inner, last = cut_certainly(word, self.joined)
-            for piece in inner:
-                ids += [t.id for t in self.inner.tokenize(piece)]
-            ids += [t.id for t in self.tokenizer.model.tokenize(last)]
-        return ids
+    def _learn(self, fragments: list[str]) -> None:
+        """Encode new fragments in one call and keep the ids, as decimals, and the tokens of each."""
+        found = self.tokenizer.encode(" ".join(fragments), add_special_tokens=False)
+        starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
+        ends = np.searchsorted(starts, np.cumsum([len(f) + 1 for f in fragments])).tolist()
+        ids, tokens = list(map(str, found.ids)), found.tokens
+        for fragment, a, b in zip(fragments, [0, *ends], ends, strict=False):
+            self.spelled[fragment] = " ".join(ids[a:b])
+            self.decoded[fragment] = " ".join(tokens[a:b])
 
-    @staticmethod
-    def _fragment(part: str) -> str:
-        """Parts that begin a line or a text are marked by a line end or NUL before them; others follow a space."""
-        return part[1:] if part[0] == "\0" else part if part[0] == "\n" else " " + part
-
-    def parts(self, text: str) -> list[str]:
-        """The text cut where no token can span, in the form that :meth:`_fragment` reads."""
-        if not self.cuttable:
-            return ["\0" + text]
-        if text and not any(pair in text for pair in ("  ", "\n\n", " \n", "\n ")) and len(text.split()) == text.count(" ") + text.count("\n") + 1:
-            return ("\0" + text).replace("\n", " \n").split(" ")  # single spaces and line ends only
-        return ["\0" + fragment for fragment in FRAGMENT.findall(text)]
+    def encode(self, text: str) -> list[int]:
+        if self.ranked and not any(s in text for s in self.special):
+            return self.ranked.encode_ordinary(text)
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def id_bytes(self, text: str) -> bytes:
         """All ids of the text as little-endian unsigned 32-bit numbers."""
-        if self.ranked and not any(s in text for s in self.special):
-            return np.array(self.ranked.encode_ordinary(text), "<u4").tobytes()
-        if len(self.ids) > REMEMBERED:
-            self.ids.clear()
-        return b"".join(map(self.ids.__getitem__, self.parts(text)))
-
-    def encode(self, text: str) -> list[int]:
-        return np.frombuffer(self.id_bytes(text), "<u4").tolist()
+        return np.array(self.encode(text), "<u4").tobytes()
 
     def decode(self, ids: list[int]) -> str:
         return self.tokenizer.decode(ids, skip_special_tokens=False)
 
     def round_trip(self, text: str) -> tuple[int, str, str]:
         """Number of tokens, ids as decimals joined by a space, and the text decoded from the ids."""
+        if not self.cuttable:
+            found = self.encode(text)
+            return len(found), " ".join(map(str, found)), self.decode(found)
         if len(self.spelled) > REMEMBERED:
             self.spelled.clear()
             self.decoded.clear()
-        parts = self.parts(text)
-        ids = " ".join(filter(None, map(self.spelled.__getitem__, parts)))
-        return ids.count(" ") + 1 if ids else 0, ids, self.joiner.join(filter(None, map(self.decoded.__getitem__, parts)))
+        fragments = FRAGMENT.findall(text)
+        if new := list(set(fragments).difference(self.spelled)):
+            self._learn(new)
+        ids = " ".join(filter(None, map(self.spelled.__getitem__, fragments)))
+        return ids.count(" ") + 1 if ids else 0, ids, " ".join(filter(None, map(self.decoded.__getitem__, fragments)))
 
 
 @lru_cache(maxsize=4)

@@ -148,8 +148,7 @@ def test_bound_never_exceeds_a_packing():
         assert used.sum() == lengths.sum()
 
 
-def test_words_are_cut_where_no_token_has_the_pair(tokenizer_dir):
-    joined = encoding.neighbours_in_tokens({"ab": 0, "bc</w>": 1, "d": 2}, "</w>")
-    assert encoding.cut_certainly("abcdab", joined) == ["abc", "d", "ab"]
-    ours = encoding.encoder(f"{tokenizer_dir}/word_bpe_49k.json")
-    assert len(encoding.cut_certainly("xqzjkvxq", ours.joined)) > 1
+def test_cuts_follow_from_the_pairs_in_tokens():
+    assert encoding.neighbours_in_tokens({"ab": 0, "bc</w>": 1, "d": 2}, "</w>") == {"ab", "bc"}
+    assert encoding.spaces_are_cuts({"ab", "bc"})
+    assert not encoding.spaces_are_cuts({"ab", "\u0120b"})
