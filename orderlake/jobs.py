@@ -102,6 +102,10 @@ def geo_sales(spark: SparkSession, root: str) -> DataFrame:
     return marts.geo_sales(_silver(spark, root))
 
 
+def cross_sell_subcategories(spark: SparkSession, root: str) -> DataFrame:
+    return marts.cross_sell_subcategories(_silver(spark, root))
+
+
 def supplier_performance(spark: SparkSession, root: str) -> DataFrame:
     return marts.supplier_performance(_silver(spark, root))
 
@@ -238,6 +242,11 @@ def orphan_orders(spark: SparkSession, root: str, store_root: str | None = None)
     return _written(dropped, "orphan_orders", store_root)
 
 
+def silver_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    data = ShopData(spark, root)
+    return quality.silver_reconciliation(data.orders, _clean_orders(data.orders), data.products, data.customers)
+
+
 def duplicate_order_versions(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_order_versions(ShopData(spark, root).orders)
 

@@ -16,12 +16,33 @@ from orderlake.functions.money import (
     ratio_half_up,
     round_money,
 )
-from orderlake.operators.enrich import revenue
+from orderlake.operators.enrich import revenue, with_silver_sql
 from orderlake.operators.ordering import materialize, previous_in_group, rank_desc, top_rank
 
 SHIPPED_STATUSES = ("Shipped", "Delivered")
 
 
+def cross_sell_subcategories(silver: DataFrame) -> DataFrame:
+    """Pairs of subcategories that the same customers buy, with how much more often than by chance (``lift``).
+
+    Orders collapse to one row per customer and subcategory first, so a customer
+    brings at most as many rows to the join as the catalogue has subcategories.
+    """
+    bought = materialize(silver.where(F.col("subcategory").isNotNull()).select("customer_id", "subcategory").distinct(), "cross-sell")
+    buyers = bought.groupBy("subcategory").agg(F.count(F.lit(1)).alias("customers"))
+    everyone = bought.agg(F.count_distinct("customer_id").alias("n"))
+    first = bought.withColumnRenamed("subcategory", "subcategory_a")
+    second = bought.withColumnRenamed("subcategory", "subcategory_b")
+    pairs = first.join(second, "customer_id").where("subcategory_a < subcategory_b")
+    pairs = pairs.groupBy("subcategory_a", "subcategory_b").agg(F.count(F.lit(1)).alias("customers_both"))
+    for side in ("a", "b"):
+        pairs = pairs.join(buyers.toDF(f"subcategory_{side}", f"customers_{side}"), f"subcategory_{side}")
+    lift = (F.col("customers_both") * F.col("n")).cast("double") / (F.col("customers_a") * F.col("customers_b")).cast("double")
+    return pairs.crossJoin(F.broadcast(everyone)).select(
+        "subcategory_a", "subcategory_b", "customers_a", "customers_b", "customers_both", lift.alias("lift")
+    )
+
+
 def _rev() -> Column:
     return revenue()
 
@@ -583,3 +604,11 @@ DAILY_ACTIVE_CUSTOMERS_SQL = _SQL["daily_active_customers"]
 DISCOUNT_LEVEL_SALES_SQL = _SQL["discount_level_sales"]
 STATUS_MIX_BY_MONTH_SQL = _SQL["status_mix_by_month"]
 PURCHASE_GAPS_SQL = _SQL["purchase_gaps"]
+CROSS_SELL_SUBCATEGORIES_SQL = with_silver_sql("""
+WITH bought AS (SELECT DISTINCT customer_id, subcategory FROM silver_orders WHERE subcategory IS NOT NULL),
+buyers AS (SELECT subcategory, COUNT(*) AS customers FROM bought GROUP BY subcategory),
+pairs AS (SELECT a.subcategory AS sa, b.subcategory AS sb, COUNT(*) AS both_buy
+          FROM bought a JOIN bought b ON a.customer_id = b.customer_id AND a.subcategory < b.subcategory GROUP BY 1, 2)
+SELECT sa, sb, x.customers, y.customers, both_buy,
+       CAST(both_buy * (SELECT COUNT(DISTINCT customer_id) FROM bought) AS DOUBLE) / CAST(x.customers * y.customers AS DOUBLE)
+FROM pairs JOIN buyers x ON x.subcategory = sa JOIN buyers y ON y.subcategory = sb""")

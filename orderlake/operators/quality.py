@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.dates import strict_date
@@ -163,6 +163,59 @@ WHERE datediff('day', d, CAST(landed_at AS DATE)) > 7""",
     }
 
 
+def silver_reconciliation(orders: DataFrame, clean: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """How many rows each step from the order feed to the enriched table drops or adds: always six rows, in order.
+
+    ``clean`` is the cleaned form of ``orders``.  Its rows are counted by
+    customer and product before the joins, so a customer with many orders is
+    one row per product there.
+    """
+    arrived = orders.agg(
+        F.count(F.lit(1)).alias("delivered"),
+        F.count_if(F.col("order_id").isNotNull() & F.col("customer_id").isNotNull()).alias("missing_key"),
+    )
+    groups = clean.groupBy("customer_id", "product_id").agg(F.count(F.lit(1)).alias("n"))
+    listed = customers.groupBy("customer_id").agg(F.count(F.lit(1)).alias("times"))
+    known = flag_exists(groups, products, "product_id", "known_product").join(listed, "customer_id", "left")
+
+    def total(rows: Column) -> Column:
+        return F.coalesce(F.sum(rows), F.lit(0))
+
+    kept = known.agg(
+        total(F.col("n")).alias("superseded"),
+        total(F.when(F.col("known_product"), F.col("n"))).alias("unknown_product"),
+        total(F.when(F.col("known_product") & F.col("times").isNotNull(), F.col("n"))).alias("unknown_customer"),
+        total(F.when(F.col("known_product"), F.col("n") * F.col("times"))).alias("repeated_customer"),
+    )
+    steps = [*arrived.columns, *kept.columns]
+    rows = [
+        F.struct(
+            F.lit(i).alias("step_no"),
+            F.lit(step).alias("step"),
+            (F.col(step) - (F.col(steps[i - 2]) if i > 1 else F.lit(0))).cast("long").alias("rows_change"),
+            F.col(step).cast("long").alias("rows_left"),
+        )
+        for i, step in enumerate(steps, 1)
+    ]
+    return arrived.crossJoin(F.broadcast(kept)).select(F.inline(F.array(*rows)))
+
+
+def _reconciliation_sql() -> str:
+    from orderlake.operators.enrich import with_silver_sql
+
+    return with_silver_sql("""
+WITH steps AS (
+  SELECT 1 AS step_no, 'delivered' AS step, (SELECT COUNT(*) FROM shop_orders) AS rows_left
+  UNION ALL SELECT 2, 'missing_key', (SELECT COUNT(*) FROM shop_orders WHERE order_id IS NOT NULL AND customer_id IS NOT NULL)
+  UNION ALL SELECT 3, 'superseded', (SELECT COUNT(*) FROM clean_orders)
+  UNION ALL SELECT 4, 'unknown_product', (SELECT COUNT(*) FROM clean_orders WHERE product_id IN (SELECT product_id FROM shop_products))
+  UNION ALL SELECT 5, 'unknown_customer', (SELECT COUNT(*) FROM clean_orders WHERE product_id IN (SELECT product_id FROM shop_products)
+                                           AND customer_id IN (SELECT customer_id FROM shop_customers))
+  UNION ALL SELECT 6, 'repeated_customer', (SELECT COUNT(*) FROM silver_orders)
+)
+SELECT step_no, step, rows_left - lag(rows_left, 1, 0) OVER (ORDER BY step_no) AS rows_change, rows_left FROM steps""")
+
+
 def _orphan_sql():
     from orderlake.operators.cleaning import CLEAN_ORDERS_SQL
 
@@ -182,3 +235,4 @@ ORDERS_QUALITY_PROFILE_SQL = _SQL["orders_quality_profile"]
 DUPLICATE_ORDER_VERSIONS_SQL = _SQL["duplicate_order_versions"]
 LATE_ARRIVING_ORDERS_SQL = _SQL["late_arriving_orders"]
 ORPHAN_ORDERS_SQL = _orphan_sql()
+SILVER_RECONCILIATION_SQL = _reconciliation_sql()

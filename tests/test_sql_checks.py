@@ -55,6 +55,8 @@ CHECKS = {
     "duplicate_order_versions": quality.DUPLICATE_ORDER_VERSIONS_SQL,
     "late_arriving_orders": quality.LATE_ARRIVING_ORDERS_SQL,
     "orphan_orders": quality.ORPHAN_ORDERS_SQL,
+    "silver_reconciliation": quality.SILVER_RECONCILIATION_SQL,
+    "cross_sell_subcategories": marts.CROSS_SELL_SUBCATEGORIES_SQL,
 }
 
 
