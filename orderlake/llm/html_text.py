@@ -30,15 +30,20 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.text import as_text, stored
 
-#: Elements whose content is never text of the page, comments and declarations.
-HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|select|svg|iframe|object|head)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+#: Comments, scripts and styles; without an end they run to the end of the page.  Self-closed ones are empty.
+CODE = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style)\b(?:(?:[^>]*[\s"'])?/>|[^>]*>.*?(?:</\1\b[^>]*>|\Z))""", re.S | re.I)
+#: Other elements whose content is never text of the page, and those of them that end at the next tag if they aren't closed.
+HIDDEN = re.compile(r"<(/?)(noscript|template|textarea|select|option|svg|iframe|object|title)\b([^>]*)>", re.I)
+PLAIN_TEXT = frozenset("textarea option title".split())
+SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/$""")
 TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>|<[!?/][^>]*>""")
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements inside a run of text; all others begin and end blocks.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that stand for a space between words.
 SPACING = frozenset("br td th".split())
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without content; a head counts as one, since it may end without a tag and its own elements hold no text.
+VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 #: Elements that end when one of the same set begins beside them.
 ENDED_BY_NEXT = tuple(map(frozenset, (("li",), ("dt", "dd"), ("tr",), ("option",))))
 #: Elements and words in class, id or role that mark what surrounds an article.
@@ -75,9 +80,36 @@ def _label(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(words)])
 
 
+def visible(html: str) -> str:
+    """The page without comments, code and hidden elements.  Of a hidden element that never ends only the tag goes."""
+    html = CODE.sub(" ", html)
+    unclosed: list[tuple[str, int, int]] = []
+    hidden: list[tuple[int, int]] = []
+    for m in HIDDEN.finditer(html):
+        name = m[2].lower()
+        if not m[1] and not SELF_CLOSED.search(m[3]):
+            unclosed.append((name, m.start(), m.end()))
+            continue
+        start = m.start()
+        if m[1] and any(name == n for n, _, _ in unclosed):
+            while unclosed[-1][0] != name:
+                unclosed.pop()
+            start = unclosed.pop()[1]
+        hidden.append((start, m.end()))
+    for name, start, end in unclosed:
+        following = html.find("<", end) if name in PLAIN_TEXT else end
+        hidden.append((start, following if following >= 0 else len(html)))
+    parts, at = [], 0
+    for start, end in sorted(hidden):
+        if end > at:
+            parts += [html[at : max(at, start)], " "]
+            at = end
+    return "".join(parts) + html[at:]
+
+
 def text_blocks(html: str) -> list[tuple[str, str, int]]:
     """The page's blocks of text in order: path of elements, text, and characters inside links."""
-    html = HIDDEN.sub(" ", html)
+    html = visible(html)
     open_elements: list[tuple[str, str]] = []
     blocks, parts, linked, in_link, at = [], [], 0, False, 0
 

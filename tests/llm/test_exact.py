@@ -152,3 +152,14 @@ def test_cuts_follow_from_the_pairs_in_tokens():
     assert encoding.neighbours_in_tokens({"ab": 0, "bc</w>": 1, "d": 2}, "</w>") == {"ab", "bc"}
     assert encoding.spaces_are_cuts({"ab", "bc"})
     assert not encoding.spaces_are_cuts({"ab", "\u0120b"})
+
+
+def test_hidden_elements_end_where_the_page_goes_on():
+    def texts(html):
+        return [text for _, text, _ in html_text.text_blocks(html)]
+
+    assert texts("<head><title>T</title><meta charset=utf-8><body><p>One</p>") == ["One"]
+    assert texts("<head><title>T</title><p>One</p>") == ["One"]
+    assert texts("<p>One <svg class='i'/>two</p><script src='a.js'/><p>Three</p>") == ["One two", "Three"]
+    assert texts("<p>One</p><select><option>a<option>b<p>Two</p><object data=x><p>Three</p>") == ["One", "Two", "Three"]
+    assert texts("<p>One</p><object><svg>a<svg>b</svg>c</svg>d</object><p>Two</p><script>var a = '<p>no</p>'") == ["One", "Two"]
