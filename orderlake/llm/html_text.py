@@ -8,8 +8,8 @@ repeated, and text that differs becomes an open slot.  The result is a regular
 expression without unions, the host's wrapper, which also knows how much text
 each slot holds, how much of it is links and whether it is the same everywhere.
 
-The wrapper tells the article from everything around it, and each page of the
-host is aligned to it to pick its text.
+Each page of the host is aligned to the wrapper, which tells the page's article
+from everything around it, whatever other layouts the host has.
 """
 
 from __future__ import annotations
@@ -46,10 +46,12 @@ SPACING = frozenset("br td th".split())
 VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 #: Elements that end when one of the same set begins beside them.
 ENDED_BY_NEXT = tuple(map(frozenset, (("li",), ("dt", "dd"), ("tr",), ("option",))))
-#: Elements and words in class, id or role that mark what surrounds an article.
-AROUND_TAGS = frozenset("nav header footer aside form menu button dialog fieldset title".split())
+#: Elements that never hold an article, and those that do if they are wrapped around a whole page.
+AROUND_TAGS = frozenset("nav header footer aside menu button dialog title".split())
+FORM_TAGS = frozenset("form fieldset".split())
+#: Names in class, id, role or itemprop that mark what surrounds an article, and an article.
 AROUND_WORDS = frozenset(
-    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs byline-share comment comments consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar widget".split()
+    "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar widget".split()
 )
 MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
 #: Slots in the longest group that folds, and pages that must agree before text counts as the host's own.
@@ -80,6 +82,10 @@ def _label(tag: str, attributes: str) -> str:
     return ".".join([tag, *sorted(words)])
 
 
+def _means(name: str, words: frozenset[str]) -> bool:
+    return name in words
+
+
 def visible(html: str) -> str:
     """The page without comments, code and hidden elements.  Of a hidden element that never ends only the tag goes."""
     html = CODE.sub(" ", html)
@@ -213,50 +219,55 @@ def page_wrapper(blocks: list[tuple[str, str, int]]) -> Wrapper:
     return Wrapper(1, slots)
 
 
-def _is_around(path: str) -> bool:
-    """True if some element on the path marks it as outside the article."""
-    inside = False
-    for label in path.split(">"):
-        tag, *words = label.split(".")
-        marked = AROUND_WORDS.intersection(words)
-        if inside or MAIN_WORDS.intersection(words):
-            marked = marked - {"header"}
-        if (tag in AROUND_TAGS and not (inside and tag == "header")) or (marked and tag not in ("html", "body")):
-            return True
-        inside = inside or tag in ("article", "main")
-    return False
+@dataclass(frozen=True)
+class Place:
+    """What the elements around a text say: whether it is outside any article, which of them have a name or form
+    that may mean so, the outermost article, main and so named element, and whether one of these or a main title holds it."""
 
+    around: bool
+    marks: tuple[str, ...]
+    containers: tuple[str | None, str | None, str | None]
+    anchored: bool
 
-def _container(path: str, is_main) -> str | None:
-    """The path down to the first element that ``is_main`` names."""
+
+@lru_cache(maxsize=50_000)
+def _place(path: str) -> Place:
     labels = path.split(">")
-    return next((">".join(labels[: i + 1]) for i, label in enumerate(labels) if is_main(label.split("."))), None)
-
-
-def article_slots(wrapper: Wrapper) -> list[bool]:
-    """Which slots hold the article: those of its element if there is one, else of the element with most open text."""
-    free = [not any(map(_is_around, s.paths)) for s in wrapper.slots]
-    for is_main in (lambda names: names[0] == "article", lambda names: names[0] == "main", lambda names: bool(MAIN_WORDS.intersection(names[1:])) and names[0] not in ("html", "body")):
-        held: dict[str, int] = defaultdict(int)
-        for s, ok in zip(wrapper.slots, free, strict=True):
-            if ok and (c := _container(s.paths[0], is_main)):
-                held[c] += s.chars - s.links
-        if held and max(held.values()) > 0:
-            largest = max(held.values())
-            chosen = {c for c, n in held.items() if 2 * n >= largest}
-            return [ok and _container(s.paths[0], is_main) in chosen for s, ok in zip(wrapper.slots, free, strict=True)]
-    own = [ok and 2 * s.links <= s.chars and not (s.same is not None and s.pages >= SAME_ON_PAGES and not s.repeated) for s, ok in zip(wrapper.slots, free, strict=True)]
-    total = sum(s.chars for s, ok in zip(wrapper.slots, own, strict=True) if ok)
-    place = ""
-    while True:  # go down while one element below holds nearly all open text
-        below: dict[str, int] = defaultdict(int)
-        for s, ok in zip(wrapper.slots, own, strict=True):
-            if ok and s.paths[0].startswith(place) and len(labels := s.paths[0][len(place) :].split(">")) > 1:
-                below[place + labels[0] + ">"] += s.chars
-        best = max(below, key=below.__getitem__, default=None)
-        if best is None or below[best] < 0.8 * total:
-            return [ok and s.paths[0].startswith(place) for s, ok in zip(wrapper.slots, own, strict=True)]
-        place = best
+    around, marks, containers = False, [], [None, None, None]
+    for i, label in enumerate(labels):
+        tag, *names = label.split(".")
+        here = ">".join(labels[: i + 1])
+        inside = containers[0] or containers[1]
+        around = around or (tag in AROUND_TAGS and not (inside and tag == "header"))
+        if tag in ("html", "body"):
+            continue
+        is_main = any(_means(n, MAIN_WORDS) for n in names)
+        marking = AROUND_WORDS - {"header"} if inside or is_main else AROUND_WORDS
+        if tag in FORM_TAGS or any(_means(n, marking) for n in names):
+            marks.append(here)
+        for k, found in enumerate((tag == "article", tag == "main", is_main)):
+            if found and not containers[k]:
+                containers[k] = here
+    return Place(around, tuple(marks), tuple(containers), any(containers) or "h1" in (label.split(".")[0] for label in labels))
+
+
+def article_texts(paths: list[str], chars: list[float], is_open: list[bool]) -> list[bool]:
+    """Which texts of one page are its article: those of its element if there is one, else all open text.
+
+    ``chars`` has the text outside links that the host's pages hold there on
+    average, and ``is_open`` whether it is the page's own and not mostly links.
+    """
+    places = [_place(path) for path in paths]
+    free = [not p.around and not p.marks for p in places]
+    for k in range(3):
+        held: dict[str, float] = defaultdict(float)
+        for p, n, ok in zip(places, chars, free, strict=True):
+            if ok and p.containers[k]:
+                held[p.containers[k]] += n
+        if held and (largest := max(held.values())) > 0:
+            return [ok and 2 * held.get(p.containers[k], -1) >= largest for p, ok in zip(places, free, strict=True)]
+    own = [ok and o for ok, o in zip(free, is_open, strict=True)]
+    return own if any(own) else [ok and n > 0 for ok, n in zip(free, chars, strict=True)]
 
 
 def _dumps(wrapper: Wrapper) -> str:
@@ -269,20 +280,25 @@ def _loads(text: str) -> Wrapper:
 
 
 @lru_cache(maxsize=2000)
-def _article_of(wrapper: str) -> tuple[list[tuple[str, ...]], list[bool]]:
-    found = _loads(wrapper)
-    return [s.paths for s in found.slots], article_slots(found)
+def _known(wrapper: str) -> tuple[list[Slot], list[tuple[str, ...]], dict[tuple[str, ...], Slot]]:
+    """The wrapper's slots, their paths, and the slot with most pages for each paths."""
+    slots = _loads(wrapper).slots
+    return slots, [s.paths for s in slots], {s.paths: s for s in sorted(slots, key=lambda s: s.pages)}
 
 
 @lru_cache(maxsize=20_000)
-def _picked(wrapper: str, slots: tuple[tuple[str, ...], ...]) -> list[bool]:
-    """For each folded slot of a page, whether the wrapper has it in the article."""
-    known, in_article = _article_of(wrapper)
-    picked = [False] * len(slots)
-    for i, j in _align(known, list(slots)):
-        if j is not None:
-            picked[j] = in_article[i] if i is not None else any(a and k == slots[j] for k, a in zip(known, in_article, strict=True))
-    return picked
+def _picked(wrapper: str, slots: tuple[tuple[str, ...], ...]) -> list[list[bool]]:
+    """For each path of each folded slot of a page, whether it holds the article, by what the wrapper knows of these slots."""
+    known, known_paths, by_paths = _known(wrapper)
+    aligned = {j: known[i] for i, j in _align(known_paths, list(slots)) if i is not None and j is not None}
+    paths, chars, is_open = [], [], []
+    for j, turn in enumerate(slots):
+        s = aligned.get(j) or by_paths.get(turn) or Slot(turn, False, chars=1)
+        paths += turn
+        chars += [(s.chars - s.links) / s.pages / len(turn)] * len(turn)
+        is_open += [2 * s.links <= s.chars and not (s.same is not None and s.pages >= SAME_ON_PAGES and not s.repeated)] * len(turn)
+    found = iter(article_texts(paths, chars, is_open))
+    return [[next(found) for _ in turn] for turn in slots]
 
 
 def main_text(html: str, wrapper: str) -> str:
@@ -290,7 +306,7 @@ def main_text(html: str, wrapper: str) -> str:
     blocks = text_blocks(html)
     folded = fold([path for path, _, _ in blocks])
     picked = _picked(wrapper, tuple(paths for paths, _, _ in folded))
-    return "\n\n".join(text for (_, a, b), ok in zip(folded, picked, strict=True) if ok for _, text, _ in blocks[a:b])
+    return "\n\n".join(text for (_, a, b), ok in zip(folded, picked, strict=True) for i, (_, text, _) in enumerate(blocks[a:b]) if ok[i % len(ok)])
 
 
 def host_of(url: Column) -> Column:

@@ -163,3 +163,20 @@ def test_hidden_elements_end_where_the_page_goes_on():
     assert texts("<p>One <svg class='i'/>two</p><script src='a.js'/><p>Three</p>") == ["One two", "Three"]
     assert texts("<p>One</p><select><option>a<option>b<p>Two</p><object data=x><p>Three</p>") == ["One", "Two", "Three"]
     assert texts("<p>One</p><object><svg>a<svg>b</svg>c</svg>d</object><p>Two</p><script>var a = '<p>no</p>'") == ["One", "Two"]
+
+
+def _main_texts(pages):
+    wrapper = html_text.Wrapper()
+    for html in pages:
+        found = html_text.page_wrapper(html_text.text_blocks(html))
+        wrapper = html_text.merge(wrapper, found) if wrapper.pages else found
+    return [html_text.main_text(html, html_text._dumps(wrapper)) for html in pages]
+
+
+def test_rare_layouts_of_a_host_keep_their_article():
+    pages = [f"<body><nav>Top</nav><article class=news><p>News {i} with a lot of words</p></article>" for i in range(20)]
+    pages += ["<body><nav>Top</nav><article class=review><p>Review</p></article>", "<body><nav>Top</nav><main><p>Main</p></main>"]
+    pages += ["<body><div class=x><h1>A title</h1><div class=y><p>" + "Body " * 50 + "</p></div></div>"]
+    found = _main_texts(pages)
+    assert found[3] == "News 3 with a lot of words"
+    assert found[20:] == ["Review", "Main", "A title\n\n" + " ".join(["Body"] * 50)]
