@@ -54,6 +54,8 @@ AROUND_WORDS = frozenset(
     "ad ads adsense advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies copyright disclaimer disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promotion recommended related replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar widget".split()
 )
 MAIN_WORDS = frozenset("article articlebody content entry main post story".split())
+#: Words that may stand beside those in a compound name, as in site-footer, related-posts or article-body.
+BESIDE_WORDS = frozenset("area articles bar block body bottom box buttons byline container form global icons inner left links list main outer page post posts primary right secondary section site text top widgets wrap wrapper".split())
 #: Slots in the longest group that folds, and pages that must agree before text counts as the host's own.
 GROUP_SLOTS, SAME_ON_PAGES = 4, 5
 
@@ -77,13 +79,21 @@ class Wrapper:
 
 
 def _label(tag: str, attributes: str) -> str:
-    """An element's name with the words of its class, id, role and itemprop, without numbers."""
-    words = {w for m in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", m).lower()) if w} if attributes else ()
-    return ".".join([tag, *sorted(words)])
+    """An element's name with the names in its class, id, role and itemprop, without numbers."""
+    names = {w for m in NAMES.findall(attributes) for name in m.strip("\"'").split() if (w := _name(name))} if attributes else ()
+    return ".".join([tag, *sorted(names)])
+
+
+@lru_cache(maxsize=20_000)
+def _name(name: str) -> str:
+    """A class name in lower case, its words joined by hyphens."""
+    return re.sub(r"[^a-z]+", "-", re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower()).strip("-")
 
 
 def _means(name: str, words: frozenset[str]) -> bool:
-    return name in words
+    """True if the whole name is one of the words, or made up of them and of words that may stand beside them."""
+    parts = set(name.split("-"))
+    return not parts.isdisjoint(words) and parts <= words | BESIDE_WORDS
 
 
 def visible(html: str) -> str:
@@ -251,6 +261,25 @@ def _place(path: str) -> Place:
     return Place(around, tuple(marks), tuple(containers), any(containers) or "h1" in (label.split(".")[0] for label in labels))
 
 
+def _free(places: list[Place], chars: list[float]) -> list[bool]:
+    """Which texts no element marks as outside the article.
+
+    A form or name doesn't count on an element with half of the page's text or
+    more, since it then holds the article; a name still does if an article or
+    main title is found elsewhere, as beside many comments.
+    """
+    held: dict[str, float] = defaultdict(float)
+    total, anchored = 0.0, False
+    for p, n in zip(places, chars, strict=True):
+        if not p.around:
+            total += n
+            anchored = anchored or (p.anchored and not p.marks and n > 0)
+            for mark in p.marks:
+                held[mark] += n
+    ignored = {mark for mark, n in held.items() if 2 * n >= total > 0 and (mark.rpartition(">")[2].split(".")[0] in FORM_TAGS or not anchored)}
+    return [not p.around and ignored.issuperset(p.marks) for p in places]
+
+
 def article_texts(paths: list[str], chars: list[float], is_open: list[bool]) -> list[bool]:
     """Which texts of one page are its article: those of its element if there is one, else all open text.
 
@@ -258,7 +287,7 @@ def article_texts(paths: list[str], chars: list[float], is_open: list[bool]) ->
     average, and ``is_open`` whether it is the page's own and not mostly links.
     """
     places = [_place(path) for path in paths]
-    free = [not p.around and not p.marks for p in places]
+    free = _free(places, chars)
     for k in range(3):
         held: dict[str, float] = defaultdict(float)
         for p, n, ok in zip(places, chars, free, strict=True):

@@ -180,3 +180,17 @@ def test_rare_layouts_of_a_host_keep_their_article():
     found = _main_texts(pages)
     assert found[3] == "News 3 with a lot of words"
     assert found[20:] == ["Review", "Main", "A title\n\n" + " ".join(["Body"] * 50)]
+
+
+def test_names_and_forms_around_an_article_do_not_hide_it():
+    article = "<h1>Title</h1><p>Some words of the article</p>"
+    around = "<div class='site-footer'>Below</div><div class='cookie-banner'>Cookies</div>"
+    for page in (
+        f"<div class='has-sidebar'><article>{article}</article>{around}</div>",
+        f"<article class='post category-social'>{article}</article>{around}",
+        f"<article class='social'>{article}</article>{around}",
+        f"<form id=page><div class=x>{article}</div>{around}</form>",
+        f"<div class='sidebar'><div class=x>{article}</div>{around}</div>",
+        f"<div class=x>{article}</div><div class=comments><article><p>{'A long comment. ' * 20}</p></article></div>{around}",
+    ):
+        assert _main_texts([f"<body>{page}"]) == ["Title\n\nSome words of the article"], page
