@@ -6,6 +6,10 @@ and a covariance that junk can't pull away: each concentration step refits both
 on the three quarters of documents nearest to the last fit.  A document whose
 Mahalanobis distance is too large is rejected.
 
+Few documents say little about their group, and a single one nothing but itself.
+Each fit is therefore drawn towards the one of its language, and that towards
+the one of all documents, the more the fewer documents it has.
+
 A step needs one aggregation.  Documents are counted and summed by group and
 distance class, so a source with a third of all rows reaches the fit as a few
 dozen sums per task.
@@ -14,6 +18,7 @@ dozen sums per task.
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -32,8 +37,8 @@ FEATURES = {"word_length": 0.12, "symbols": 0.12, "capitals": 0.10, "marks": 0.1
 #: Share of a group's documents that each fit uses, and what makes the covariance of that share fit all of them.
 CORE_SHARE, CORE_SCALE = 0.75, 1.5
 STEPS = 3
-#: A group's own covariance counts as much as the least spread once it has this many documents.
-PRIOR_DOCUMENTS = 50
+#: Documents from which on a group's own covariance, and its own centre, count more than those of the fit above it.
+PRIOR_DOCUMENTS, PRIOR_CENTRE = 50, 10
 MAX_DISTANCE = 4.5
 #: Squared distances are counted in classes of a quarter power of two.
 CLASSES = 96
@@ -106,45 +111,83 @@ def _squared_distance(x: list[Column], fit: str = "") -> Column:
     return F.greatest(total, F.lit(0.0))
 
 
+UPPER = [(i, j) for i in range(len(FEATURES)) for j in range(i, len(FEATURES))]
+_CENTRE, _COVARIANCE = [f"m{i}" for i in range(len(FEATURES))], [f"v{i}{j}" for i, j in UPPER]
+_PRECISION = [f"p{i}{j}" for i, j in UPPER]
+#: The group of all documents.
+ALL = "all"
+
+
+def _inverse(upper: np.ndarray) -> np.ndarray:
+    """Upper halves of the precision matrices for upper halves of covariances, one a row, with the least spread added."""
+    full = np.zeros((len(upper), len(FEATURES), len(FEATURES)))
+    for k, (i, j) in enumerate(UPPER):
+        full[:, i, j] = full[:, j, i] = upper[:, k]
+    inverse = np.linalg.inv(full + np.diag(np.square(list(FEATURES.values()))))
+    return np.stack([inverse[:, i, j] for i, j in UPPER], axis=1)
+
+
 def _refit(sums: pd.DataFrame) -> pd.DataFrame:
-    """Centre and precision of one group's nearest CORE_SHARE, from its sums by distance class."""
-    d = len(FEATURES)
+    """Centre, precision and covariance of one group's nearest CORE_SHARE, from its sums by distance class."""
     sums = sums.sort_values("class")
     n = sums["n"].to_numpy(float)
     before = np.cumsum(n) - n
     core = sums[before < CORE_SHARE * n.sum()]
-    count = core["n"].sum()
-    centre = np.array([core[f"s{i}"].sum() / count for i in range(d)])
-    spread = np.diag(np.square(list(FEATURES.values())))
-    covariance = np.array([[core[f"s{min(i, j)}{max(i, j)}"].sum() / count for j in range(d)] for i in range(d)]) - np.outer(centre, centre)
-    covariance = spread + CORE_SCALE * covariance * (count / (count + PRIOR_DOCUMENTS))
-    precision = np.linalg.inv(covariance)
-    row = {"grp": sums["grp"].iloc[0]} | {f"m{i}": centre[i] for i in range(d)}
-    return pd.DataFrame([row | {f"p{i}{j}": precision[i, j] for i in range(d) for j in range(i, d)}])
+    count = float(core["n"].sum())
+    centre = np.array([core[f"s{i}"].sum() / count for i in range(len(FEATURES))])
+    covariance = np.array([core[f"s{i}{j}"].sum() / count - centre[i] * centre[j] for i, j in UPPER]) * CORE_SCALE * count / (count + PRIOR_DOCUMENTS)
+    values = [*centre, *_inverse(covariance[None])[0], *covariance, count]
+    return pd.DataFrame([[sums["grp"].iloc[0], sums["above"].iloc[0], *values]], columns=["grp", "above", *_CENTRE, *_PRECISION, *_COVARIANCE, "count"])
+
+
+def _drawn_together(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Draw each group's fit towards its language's, after that towards the one of all documents."""
+    for rows in batches:
+        centre, covariance = (rows[[f"all_{c}" for c in names]].to_numpy(float) for names in (_CENTRE, _COVARIANCE))
+        for level in ("lang_", ""):
+            n = rows[[f"{level}count"]].to_numpy(float)
+            centre = (n * rows[[level + c for c in _CENTRE]].to_numpy(float) + PRIOR_CENTRE * centre) / (n + PRIOR_CENTRE)
+            covariance = rows[[level + c for c in _COVARIANCE]].to_numpy(float) + covariance * PRIOR_DOCUMENTS / (n + PRIOR_DOCUMENTS)
+        yield pd.DataFrame(np.c_[centre, _inverse(covariance)], columns=_CENTRE + _PRECISION).assign(grp=rows["grp"].to_numpy())
 
 
 def robust_fits(vectors: DataFrame) -> DataFrame:
-    """One row per ``grp`` with the centre and precision of its minimum-covariance-determinant estimate."""
-    x, d = list(FEATURES), len(FEATURES)
-    upper = [(i, j) for i in range(d) for j in range(i, d)]
+    """One row per ``grp`` with the centre and precision of its minimum-covariance-determinant estimate, drawn towards that of its ``lang``."""
+    x = list(FEATURES)
+
+    def group(grp: Column, above: Column) -> Column:
+        return F.struct(grp.alias("grp"), above.alias("above"))
+
+    lang, everything = F.concat(F.lit("lang"), "lang"), F.lit(ALL)
+    levels = F.array(group(everything, everything), group(lang, everything), group(F.concat(F.lit("group"), "grp"), lang))
+    vectors = vectors.select(F.inline(levels), *x)
     start = {f"m{i}": F.percentile_approx(c, 0.5, 1000) for i, c in enumerate(x)}
-    start |= {f"p{i}{j}": F.lit(1 / FEATURES[x[i]] ** 2 if i == j else 0.0) for i, j in upper}
+    start |= {f"p{i}{j}": F.lit(1 / FEATURES[x[i]] ** 2 if i == j else 0.0) for i, j in UPPER}
     fits = vectors.groupBy("grp").agg(*(c.alias(k) for k, c in start.items()))
-    schema = "grp string, " + ", ".join(f"{k} double" for k in start)
-    salted = vectors.withColumn("salt", F.pmod(F.xxhash64(*x), F.lit(SALTS)).cast("int"))
+    schema = "grp string, above string, " + ", ".join(f"{k} double" for k in [*_CENTRE, *_PRECISION, *_COVARIANCE, "count"])
+    salts = F.when(F.col("grp") == ALL, 8 * SALTS).otherwise(SALTS)
+    salted = vectors.withColumn("salt", F.pmod(F.xxhash64(*x), salts).cast("int"))
     for _ in range(STEPS):
         distance = F.least(F.floor(4 * F.log2(1 + 16 * _squared_distance([F.col(c) for c in x]))), F.lit(CLASSES)).cast("int")
-        near = salted.join(fits.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["grp", "salt"]).withColumn("class", distance)
-        sums = [F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(f"s{i}") for i, c in enumerate(x))]
-        sums += [F.sum(F.col(x[i]) * F.col(x[j])).alias(f"s{i}{j}") for i, j in upper]
+        near = salted.join(fits.select("grp", *start).withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))), ["grp", "salt"]).withColumn("class", distance)
+        sums = [F.min("above").alias("above"), F.count(F.lit(1)).alias("n"), *(F.sum(c).alias(f"s{i}") for i, c in enumerate(x))]
+        sums += [F.sum(F.col(x[i]) * F.col(x[j])).alias(f"s{i}{j}") for i, j in UPPER]
         fits = near.groupBy("grp", "class").agg(*sums).groupBy("grp").applyInPandas(_refit, schema)
-    return fits
+    fits = stored(fits, "quality-group-fits")
+
+    def named(level: str) -> DataFrame:
+        return fits.select(*(F.col(c).alias(f"{level}_{c}") for c in ("grp", *_CENTRE, *_COVARIANCE, "count")))
+
+    groups = fits.where(F.col("grp").startswith("group")).withColumn("grp", F.expr("substring(grp, 6)"))
+    joined = groups.join(named("lang"), F.col("above") == F.col("lang_grp")).join(F.broadcast(named("all").where(F.col("all_grp") == ALL)))
+    return joined.mapInPandas(_drawn_together, ", ".join(f"{c} double" for c in _CENTRE + _PRECISION) + ", grp string").select("grp", *_CENTRE, *_PRECISION)
 
 
 def _judged(rows: DataFrame, statistics: str, lang_col: str, source_col: str, names: dict[str, str]) -> DataFrame:
     """Add the columns ``names`` gives for base_failed, distance and kept; ``rows`` must be stored."""
-    group = F.concat_ws("\n", *(F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in (lang_col, source_col)))
-    vectors = rows.where(~_base_failed(statistics)).select(group.alias("grp"), *(c.alias(k) for k, c in _features(statistics).items()))
+    lang, source = (F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in (lang_col, source_col))
+    group = F.concat_ws("\n", lang, source)
+    vectors = rows.where(~_base_failed(statistics)).select(group.alias("grp"), lang.alias("lang"), *(c.alias(k) for k, c in _features(statistics).items()))
     fits = stored(robust_fits(vectors), "quality-fits")
     key = fresh_name(rows, "grp")
     fits = fits.select(F.col("grp").alias(key), F.struct(*fits.columns[1:]).alias(names["distance"]))

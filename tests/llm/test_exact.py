@@ -114,6 +114,18 @@ def test_repeated_words_equal_a_plain_count():
         assert quality_rules.repeated_words(words) == len(covered)
 
 
+def test_junk_alone_in_its_source_is_an_outlier(spark):
+    # The junk in this test is made up of random symbols and capitals.
+    rng = random.Random(6)
+    words = ["the", "river", "runs", "slowly", "past", "old", "houses", "and", "gardens", "while", "people", "walk,", "talk.", "Later", "they", "return"]
+    docs = [(i, " ".join(rng.choices(words, k=120)), "en", "large") for i in range(200)]
+    docs += [(200, " ".join(rng.choices(words, k=120)), "en", "small")]
+    docs += [(201 + i, " ".join("".join(rng.choices("#$%&|<>ABCXYZ", k=6)) for _ in range(60)), "en", source) for i, source in enumerate(["one", "two", "two", None])]
+    kept = {r.doc_id for r in quality_rules.judge_quality(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")).where("kept").collect()}
+    assert 200 in kept
+    assert kept.isdisjoint(range(201, 205))
+
+
 def test_fingerprints_tell_equal_edited_and_other_texts(spark):
     text = "\n".join(f"Paragraph {i} speaks of subject {i * i}, and of little else." for i in range(40))
     changed = text.replace("subject 100,", "matter 100,")
