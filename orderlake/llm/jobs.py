@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.llm import encoding, fingerprints, html_text, packing, personal_data, quality_model, quality_rules, secrets, simhash, toxicity
-from orderlake.sources.tables import read_table
+from orderlake.llm import encoding, exact_copies, filter_audit, fingerprints, html_text, packing, personal_data, quality_model, quality_rules, secrets, simhash, toxicity
+from orderlake.sources.tables import read_table, table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -60,3 +60,11 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
     return packing.pack_documents(read_table(spark, root, "documents"), _tokenizer(BYTE_TOKENIZER, tokenizer_file))
+
+
+def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return exact_copies.exact_copies(spark, table_path(root, "documents"))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    return filter_audit.audit_filters(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
