@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import cohorts, funnel, marts, pareto, quality, returns, timeseries
+from orderlake.operators import cohorts, funnel, history, marts, pareto, quality, returns, timeseries
 from orderlake.operators.cleaning import clean_orders as _clean_orders
 from orderlake.operators.enrich import enrich_orders
 from orderlake.sources.tables import ShopData
@@ -251,6 +251,20 @@ def duplicate_order_versions(spark: SparkSession, root: str) -> DataFrame:
     return quality.duplicate_order_versions(ShopData(spark, root).orders)
 
 
+def order_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.order_history(ShopData(spark, root).orders)
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    data = ShopData(spark, root)
+    return history.revenue_restatements(data.orders, data.products, data.customers)
+
+
+def discount_outliers(spark: SparkSession, root: str) -> DataFrame:
+    data = ShopData(spark, root)
+    return history.discount_outliers(data.orders, data.products)
+
+
 def late_arriving_orders(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_arriving_orders(ShopData(spark, root).orders)
 
@@ -275,6 +289,17 @@ def bronze_ingest_audit(spark: SparkSession, root: str, store_root: str | None =
     return ingest_bronze(store, ShopData(spark, root).landing_lines)
 
 
+def bronze_json_ingest(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Load the JSON order lines into a bronze table, next to an audit table of its counts, and return the table."""
+    from orderlake.plans.medallion import ingest_json_orders
+    from orderlake.plans.storage import TableStore
+    from orderlake.session import new_work_dir
+
+    store = TableStore(spark, store_root or new_work_dir(spark, "bronze-json"))
+    ingest_json_orders(store, ShopData(spark, root).landing_json)
+    return store.read("bronze_orders_json")
+
+
 def corrupt_record_quarantine(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Write every malformed landing line to a quarantine table and return it."""
     from orderlake.plans.storage import TableStore

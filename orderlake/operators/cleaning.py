@@ -99,7 +99,7 @@ def winner_order() -> list[Column]:
     ]
 
 
-def latest_version(df: DataFrame, key: str = "order_id", order: list[Column] | None = None) -> DataFrame:
+def latest_version(df: DataFrame, key: str | list[str] = "order_id", order: list[Column] | None = None) -> DataFrame:
     """Keep one row per ``key``: the first under ``order``.
 
     ``row_number() == 1`` lets Spark insert a partial group limit before the

@@ -44,6 +44,22 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return shared_dir(spark)
 
 
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]):
+    """Set these on the session inside the block, and put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 _SCOPES = threading.local()
 
 

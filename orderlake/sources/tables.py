@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-SHOP_TABLES = ("shop_orders", "shop_customers", "shop_products", "shop_returns", "landing_lines")
+SHOP_TABLES = ("shop_orders", "shop_customers", "shop_products", "shop_returns", "landing_lines", "landing_json")
 
 
 def table_path(root: str, name: str) -> str:
@@ -42,3 +42,7 @@ class ShopData:
     @property
     def landing_lines(self) -> DataFrame:
         return read_table(self.spark, self.root, "landing_lines")
+
+    @property
+    def landing_json(self) -> DataFrame:
+        return read_table(self.spark, self.root, "landing_json")

@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff_rows, duckdb_over
 from orderlake import jobs
-from orderlake.operators import cleaning, cohorts, enrich, funnel, marts, pareto, quality, returns, timeseries
+from orderlake.operators import cleaning, cohorts, enrich, funnel, history, marts, pareto, quality, returns, timeseries
 
 CHECKS = {
     "clean_orders": cleaning.CLEAN_ORDERS_SQL,
@@ -55,6 +55,9 @@ CHECKS = {
     "duplicate_order_versions": quality.DUPLICATE_ORDER_VERSIONS_SQL,
     "late_arriving_orders": quality.LATE_ARRIVING_ORDERS_SQL,
     "orphan_orders": quality.ORPHAN_ORDERS_SQL,
+    "order_history": history.ORDER_HISTORY_SQL,
+    "revenue_restatements": history.REVENUE_RESTATEMENTS_SQL,
+    "discount_outliers": history.DISCOUNT_OUTLIERS_SQL,
     "silver_reconciliation": quality.SILVER_RECONCILIATION_SQL,
     "cross_sell_subcategories": marts.CROSS_SELL_SUBCATEGORIES_SQL,
 }
