@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import cohorts, funnel, history, marts, pareto, quality, returns, timeseries
 from orderlake.operators.cleaning import clean_orders as _clean_orders
-from orderlake.operators.enrich import enrich_orders
+from orderlake.operators.enrich import CustomerOrders, enrich_orders, order_facts
 from orderlake.sources.tables import ShopData
 
 
@@ -33,6 +33,12 @@ def _silver(spark: SparkSession, root: str) -> DataFrame:
     return enrich_orders(_clean_orders(data.orders), data.customers, data.products, data.returns)
 
 
+def _customer_orders(spark: SparkSession, root: str) -> CustomerOrders:
+    """The same rows for reports per customer, which join the customers after aggregating."""
+    data = ShopData(spark, root)
+    return CustomerOrders(order_facts(_clean_orders(data.orders), data.products, data.returns), data.customers)
+
+
 def silver_orders(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Write the enriched order table, partitioned by order year and month, and return it."""
     layout = {"partition_by": ["order_year", "order_month"], "cluster_by": ["order_id"]}
@@ -44,7 +50,7 @@ def _daily_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _customer_analytics(spark: SparkSession, root: str) -> DataFrame:
-    return marts.customer_analytics(_silver(spark, root))
+    return marts.customer_analytics(_customer_orders(spark, root))
 
 
 def _product_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -71,7 +77,7 @@ def product_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
-    return marts.top_customers_by_value(_silver(spark, root))
+    return marts.top_customers_by_value(_customer_orders(spark, root))
 
 
 def churn_by_segment(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +109,7 @@ def geo_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_sell_subcategories(spark: SparkSession, root: str) -> DataFrame:
-    return marts.cross_sell_subcategories(_silver(spark, root))
+    return marts.cross_sell_subcategories(_customer_orders(spark, root))
 
 
 def supplier_performance(spark: SparkSession, root: str) -> DataFrame:
@@ -143,27 +149,27 @@ def purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cohort_activity(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_activity(_silver(spark, root))
+    return cohorts.cohort_activity(_customer_orders(spark, root))
 
 
 def cohort_matrix_wide(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_matrix_wide(_silver(spark, root))
+    return cohorts.cohort_matrix_wide(_customer_orders(spark, root))
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_retention(_silver(spark, root))
+    return cohorts.cohort_retention(_customer_orders(spark, root))
 
 
 def cohort_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.cohort_revenue(_silver(spark, root))
+    return cohorts.cohort_revenue(_customer_orders(spark, root))
 
 
 def repeat_purchase_rate(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.repeat_purchase_rate(_silver(spark, root))
+    return cohorts.repeat_purchase_rate(_customer_orders(spark, root))
 
 
 def new_vs_returning_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return cohorts.new_vs_returning_revenue(_silver(spark, root))
+    return cohorts.new_vs_returning_revenue(_customer_orders(spark, root))
 
 
 def rolling_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -179,7 +185,7 @@ def abc_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_abc(spark: SparkSession, root: str) -> DataFrame:
-    return pareto.customer_abc(_silver(spark, root))
+    return pareto.customer_abc(_customer_orders(spark, root))
 
 
 def abc_by_category(spark: SparkSession, root: str) -> DataFrame:
@@ -191,11 +197,11 @@ def revenue_concentration(spark: SparkSession, root: str) -> DataFrame:
 
 
 def loyalty_tiers(spark: SparkSession, root: str) -> DataFrame:
-    return pareto.loyalty_tiers(_silver(spark, root))
+    return pareto.loyalty_tiers(_customer_orders(spark, root))
 
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
-    return pareto.customer_rfm(_silver(spark, root))
+    return pareto.customer_rfm(_customer_orders(spark, root))
 
 
 def order_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -382,4 +388,4 @@ def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the churn model on the silver table and score every customer."""
     from orderlake.operators.churn import churn_scores
 
-    return churn_scores(_silver(spark, root))
+    return churn_scores(_customer_orders(spark, root))

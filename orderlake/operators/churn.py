@@ -10,6 +10,8 @@ all run as Spark jobs over the silver table.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -18,7 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.enrich import revenue
+from orderlake.operators.enrich import CustomerOrders, per_customer, revenue
 
 FEATURES = [
     "recency_days",
@@ -32,19 +34,38 @@ FEATURES = [
 ]
 
 
-def history_features(silver: DataFrame, cutoff: DataFrame) -> DataFrame:
+def _orders(silver: DataFrame | CustomerOrders) -> DataFrame:
+    return silver.orders if isinstance(silver, CustomerOrders) else silver
+
+
+def _latest(silver: DataFrame | CustomerOrders) -> DataFrame:
+    """One row: the latest order date (``last``) of any known customer."""
+    return per_customer(silver, {"rows": F.count(F.lit(1))}, {"last": F.max("order_date")}).agg(F.max("last").alias("last"))
+
+
+def history_features(silver: DataFrame | CustomerOrders, cutoff: DataFrame) -> DataFrame:
     """Per customer, features from dated orders on or before the one-row ``cutoff`` date."""
-    rows = silver.where(F.col("order_date").isNotNull()).crossJoin(F.broadcast(cutoff)).where(
-        F.col("order_date") <= F.col("cutoff")
+    rows = _orders(silver).crossJoin(F.broadcast(cutoff)).where(F.col("order_date") <= F.col("cutoff"))
+    by_segment = per_customer(
+        replace(silver, orders=rows) if isinstance(silver, CustomerOrders) else rows,
+        {
+            "_rows": F.count(F.lit(1)),
+            "_returned": F.count_if(F.col("is_returned")),
+            "_rev": F.sum(revenue()),
+            "orders_last_90": F.count_if(F.datediff("cutoff", "order_date") < 90),
+        },
+        {"cutoff": F.max("cutoff"), "_first": F.min("order_date"), "_last": F.max("order_date"), "orders": F.countDistinct("order_id")},
+        ["segment"],
     )
-    g = rows.groupBy("customer_id").agg(
+    # A customer listed with several segments has the same orders under each.
+    g = by_segment.groupBy("customer_id").agg(
         F.max("cutoff").alias("cutoff"),
-        F.min("order_date").alias("_first"),
-        F.max("order_date").alias("_last"),
-        F.countDistinct("order_id").alias("orders"),
-        F.sum(revenue()).cast("double").alias("_rev"),
-        F.avg(F.col("is_returned").cast("double")).alias("return_rate"),
-        F.count_if(F.datediff("cutoff", "order_date") < 90).alias("orders_last_90"),
+        F.min("_first").alias("_first"),
+        F.max("_last").alias("_last"),
+        F.max("orders").alias("orders"),
+        F.sum("_rev").cast("double").alias("_rev"),
+        (F.sum("_returned") / F.sum("_rows")).alias("return_rate"),
+        F.sum("orders_last_90").alias("orders_last_90"),
         F.max((F.upper(F.trim("segment")) == "B2B").cast("double")).alias("is_b2b"),
     )
     return g.select(
@@ -63,12 +84,12 @@ def history_features(silver: DataFrame, cutoff: DataFrame) -> DataFrame:
     )
 
 
-def labelled_history(silver: DataFrame, horizon_days: int = 90) -> DataFrame:
+def labelled_history(silver: DataFrame | CustomerOrders, horizon_days: int = 90) -> DataFrame:
     """Features at ``latest date - horizon`` with label 1 when no order follows within the horizon."""
-    cutoff = silver.agg(F.date_sub(F.max("order_date"), horizon_days).alias("cutoff"))
+    cutoff = _latest(silver).select(F.date_sub("last", horizon_days).alias("cutoff"))
     feats = history_features(silver, cutoff)
     later = (
-        silver.where(F.col("order_date").isNotNull())
+        _orders(silver)
         .crossJoin(F.broadcast(cutoff))
         .where((F.col("order_date") > F.col("cutoff")) & (F.col("order_date") <= F.date_add("cutoff", horizon_days)))
         .select("customer_id")
@@ -95,13 +116,13 @@ def train_churn_model(labelled: DataFrame, seed: int = 7, test_fraction: float =
     return model, auc
 
 
-def churn_scores(silver: DataFrame, horizon_days: int = 90, seed: int = 7) -> DataFrame:
+def churn_scores(silver: DataFrame | CustomerOrders, horizon_days: int = 90, seed: int = 7) -> DataFrame:
     """Every customer's churn probability from its history up to the latest order date.
 
     Carries the held-out area under the ROC curve of the model that scored it.
     """
     model, auc = train_churn_model(labelled_history(silver, horizon_days), seed)
-    now = silver.agg(F.max("order_date").alias("cutoff"))
+    now = _latest(silver).withColumnRenamed("last", "cutoff")
     scored = model.transform(history_features(silver, now))
     return scored.select(
         "customer_id",

@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import month_label, month_start, months_between_starts
 from orderlake.functions.money import REVENUE_SCALE, ratio_half_up, round_money
-from orderlake.operators.enrich import revenue
+from orderlake.operators.enrich import CustomerOrders, per_customer, revenue
 from orderlake.operators.ordering import materialize
 
 
-def customer_cohorts(silver: DataFrame) -> DataFrame:
-    """One row per customer_id: ``cohort_month``, the first day of the month of
-    its earliest order date (NULL when it has no dated order)."""
-    return silver.groupBy("customer_id").agg(month_start(F.min("order_date")).alias("cohort_month"))
-
-
-def customer_months(silver: DataFrame) -> DataFrame:
+def customer_months(silver: DataFrame | CustomerOrders, dated_only: bool = False) -> DataFrame:
     """One row per (customer_id, order month) with the customer's cohort month.
 
     The orders collapse to customer-month rows first (partial aggregation on
@@ -25,22 +19,24 @@ def customer_months(silver: DataFrame) -> DataFrame:
     most one row per month before anything is shuffled; the cohort is the
     earliest of those few rows.  ``month`` is NULL for undated rows.
     """
-    pairs = silver.groupBy("customer_id", month_start("order_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(revenue()).alias("revenue"),
+    pairs = per_customer(
+        silver,
+        {"rows": F.count(F.lit(1)), "revenue": F.sum(revenue())},
+        keys={"month": month_start("order_date")},
+        dated_only=dated_only,
     )
     return pairs.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
 
 
-def cohort_activity(silver: DataFrame) -> DataFrame:
+def cohort_activity(silver: DataFrame | CustomerOrders) -> DataFrame:
     """Distinct active customers per cohort month and calendar month (long form)."""
-    months = customer_months(silver.select("customer_id", "order_date", "quantity", "unit_price", "discount_pct"))
+    months = customer_months(silver)
     return months.groupBy("cohort_month", month_label("month").alias("calendar_month")).agg(
         F.count(F.lit(1)).alias("active_customers")
     )
 
 
-def cohort_matrix_wide(silver: DataFrame) -> DataFrame:
+def cohort_matrix_wide(silver: DataFrame | CustomerOrders) -> DataFrame:
     """Cohort-by-month matrix: one ``yyyy-MM`` column per month with orders, newest first.
 
     Cells are distinct active customers; empty cells are NULL.  The month
@@ -64,9 +60,9 @@ def cohort_matrix_wide(silver: DataFrame) -> DataFrame:
     return wide.select("cohort_month", *months).orderBy(F.col("cohort_month").desc_nulls_last())
 
 
-def cohort_retention(silver: DataFrame) -> DataFrame:
+def cohort_retention(silver: DataFrame | CustomerOrders) -> DataFrame:
     """Share of each cohort still ordering N calendar months after its first month."""
-    months = customer_months(silver.select("customer_id", "order_date", "quantity", "unit_price", "discount_pct"))
+    months = customer_months(silver)
     dated = months.where(F.col("month").isNotNull() & F.col("cohort_month").isNotNull())
     active = dated.groupBy(
         "cohort_month", months_between_starts(F.col("month"), F.col("cohort_month")).alias("months_since")
@@ -85,13 +81,10 @@ def cohort_retention(silver: DataFrame) -> DataFrame:
     )
 
 
-def repeat_purchase_rate(silver: DataFrame) -> DataFrame:
+def repeat_purchase_rate(silver: DataFrame | CustomerOrders) -> DataFrame:
     """Per first-order cohort, how many customers placed two or more distinct orders."""
-    per_customer = silver.groupBy("customer_id").agg(
-        month_start(F.min("order_date")).alias("cohort_month"),
-        F.countDistinct("order_id").alias("_orders"),
-    )
-    g = per_customer.groupBy("cohort_month").agg(
+    customers = per_customer(silver, {}, {"_first": F.min("order_date"), "_orders": F.countDistinct("order_id")})
+    g = customers.groupBy(month_start("_first").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("cohort_size"),
         F.count_if(F.col("_orders") >= 2).alias("repeat_customers"),
     )
@@ -104,13 +97,9 @@ def repeat_purchase_rate(silver: DataFrame) -> DataFrame:
     )
 
 
-def new_vs_returning_revenue(silver: DataFrame) -> DataFrame:
+def new_vs_returning_revenue(silver: DataFrame | CustomerOrders) -> DataFrame:
     """Monthly customers and revenue from customers in their first order month versus returning ones."""
-    months = customer_months(
-        silver.where(F.col("order_date").isNotNull()).select(
-            "customer_id", "order_date", "quantity", "unit_price", "discount_pct"
-        )
-    )
+    months = customer_months(silver, dated_only=True)
     is_new = F.col("month") == F.col("cohort_month")
     g = months.groupBy(F.col("month").alias("month_start")).agg(
         F.count_if(is_new).alias("new_customers"),
@@ -129,7 +118,7 @@ def new_vs_returning_revenue(silver: DataFrame) -> DataFrame:
     )
 
 
-def cohort_revenue(silver: DataFrame) -> DataFrame:
+def cohort_revenue(silver: DataFrame | CustomerOrders) -> DataFrame:
     """Revenue of each first-order cohort by months since its first month.
 
     ``revenue`` is the cohort's revenue in that month, ``cumulative_revenue``
@@ -137,11 +126,7 @@ def cohort_revenue(silver: DataFrame) -> DataFrame:
     over the cohort's size, so cohorts compare by value rather than head
     count.  Rows with a NULL order date are left out.
     """
-    months = customer_months(
-        silver.where(F.col("order_date").isNotNull()).select(
-            "customer_id", "order_date", "quantity", "unit_price", "discount_pct"
-        )
-    )
+    months = customer_months(silver, dated_only=True)
     g = months.groupBy(
         "cohort_month", months_between_starts(F.col("month"), F.col("cohort_month")).alias("months_since")
     ).agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("_rev"))

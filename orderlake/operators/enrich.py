@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -111,6 +113,24 @@ def revenue() -> Column:
     return net_revenue("quantity", "unit_price", "discount_pct")
 
 
+def order_facts(
+    clean: DataFrame, products: DataFrame, returns: DataFrame, broadcast_max_bytes: int | None = None
+) -> DataFrame:
+    """Every cleaned order that has a known product, with its revenue and dates but without customer columns."""
+    flagged = flag_exists(clean, returns, "order_id", "is_returned")
+    with_products = join_dimension(
+        flagged, products.select(*PRODUCT_COLUMNS), "product_id", "inner", broadcast_max_bytes
+    )
+    return with_products.withColumns(
+        {
+            "order_revenue": revenue().cast("double"),
+            "days_to_ship": F.datediff("shipped_date", "order_date"),
+            "order_year": F.year("order_date"),
+            "order_month": F.month("order_date"),
+        }
+    )
+
+
 def enrich_orders(
     clean: DataFrame,
     customers: DataFrame,
@@ -124,27 +144,65 @@ def enrich_orders(
     A dimension key listed k times yields k rows per order, by design of an
     inner join; use a unique dimension to avoid that.
     """
-    flagged = flag_exists(clean, returns, "order_id", "is_returned")
-    with_products = join_dimension(
-        flagged, products.select(*PRODUCT_COLUMNS), "product_id", "inner", broadcast_max_bytes
-    )
     joined = join_dimension(
-        with_products,
+        order_facts(clean, products, returns, broadcast_max_bytes),
         customers.select(*CUSTOMER_COLUMNS),
         "customer_id",
         "inner",
         broadcast_max_bytes,
         customer_strategy,
     )
-    derived = joined.withColumns(
-        {
-            "order_revenue": revenue().cast("double"),
-            "days_to_ship": F.datediff("shipped_date", "order_date"),
-            "order_year": F.year("order_date"),
-            "order_month": F.month("order_date"),
-        }
-    )
-    return derived.select(*SILVER_COLUMNS)
+    return joined.select(*SILVER_COLUMNS)
+
+
+@dataclass(frozen=True)
+class CustomerOrders:
+    """Silver rows whose customers are still to be joined.
+
+    Reports per customer aggregate the orders first and join the customer table
+    to the sums.  A customer with a tenth of all orders then reaches the join as
+    a few rows from each task, not as millions.
+    """
+
+    orders: DataFrame
+    customers: DataFrame
+
+    def rows(self, only: DataFrame | None = None) -> DataFrame:
+        """The silver rows themselves, of all customers or of those in ``only``."""
+        orders = self.orders if only is None else self.orders.join(only, "customer_id", "left_semi")
+        return orders.join(self.customers.select(*CUSTOMER_COLUMNS), "customer_id").select(*SILVER_COLUMNS)
+
+
+def per_customer(
+    silver: DataFrame | CustomerOrders,
+    sums: dict[str, Column],
+    others: dict[str, Column] | None = None,
+    attributes: list[str] | None = None,
+    keys: dict[str, Column] | None = None,
+    dated_only: bool = False,
+) -> DataFrame:
+    """Aggregate silver rows by customer_id, customer ``attributes`` and ``keys``.
+
+    ``sums`` are sums and counts, which grow with every silver row; ``others``
+    are aggregates that repeated rows don't change, such as min and max.  A
+    customer listed k times has every order k times in silver, so its sums are
+    multiplied by k.
+    """
+    attributes, keys = attributes or [], keys or {}
+    found = {**sums, **(others or {})}
+    rows = silver.orders if isinstance(silver, CustomerOrders) else silver
+    if dated_only:
+        rows = rows.where(F.col("order_date").isNotNull())
+    aggregates = [c.alias(name) for name, c in found.items()]
+    names = [c.alias(name) for name, c in keys.items()]
+    if not isinstance(silver, CustomerOrders):
+        return rows.groupBy("customer_id", *attributes, *names).agg(*aggregates)
+    grouped = rows.groupBy("customer_id", *names).agg(*aggregates)
+    listed = silver.customers.groupBy("customer_id", *attributes).agg(F.count(F.lit(1)).alias("_listed"))
+    joined = grouped.join(listed, "customer_id")
+    # A sum keeps its type: revenue stays a decimal of the same scale.
+    times = {name: (F.col(name) * F.col("_listed").cast("decimal(10,0)")).cast(grouped.schema[name].dataType) for name in sums}
+    return joined.withColumns(times).select("customer_id", *attributes, *keys, *found)
 
 
 def _silver_orders_cte_sql() -> str:

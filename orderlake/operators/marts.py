@@ -16,19 +16,26 @@ from orderlake.functions.money import (
     ratio_half_up,
     round_money,
 )
-from orderlake.operators.enrich import revenue, with_silver_sql
-from orderlake.operators.ordering import materialize, previous_in_group, rank_desc, top_rank
+from orderlake.operators.enrich import CustomerOrders, per_customer, revenue, with_silver_sql
+from orderlake.operators.ordering import (
+    dense_rank_in_groups,
+    materialize,
+    previous_in_group,
+    rank_desc,
+    top_rank,
+)
 
 SHIPPED_STATUSES = ("Shipped", "Delivered")
 
 
-def cross_sell_subcategories(silver: DataFrame) -> DataFrame:
+def cross_sell_subcategories(silver: DataFrame | CustomerOrders) -> DataFrame:
     """Pairs of subcategories that the same customers buy, with how much more often than by chance (``lift``).
 
     Orders collapse to one row per customer and subcategory first, so a customer
     brings at most as many rows to the join as the catalogue has subcategories.
     """
-    bought = materialize(silver.where(F.col("subcategory").isNotNull()).select("customer_id", "subcategory").distinct(), "cross-sell")
+    bought = per_customer(silver, {"orders": F.count(F.lit(1))}, keys={"subcategory": F.col("subcategory")})
+    bought = materialize(bought.where(F.col("subcategory").isNotNull()).drop("orders"), "cross-sell")
     buyers = bought.groupBy("subcategory").agg(F.count(F.lit(1)).alias("customers"))
     everyone = bought.agg(F.count_distinct("customer_id").alias("n"))
     first = bought.withColumnRenamed("subcategory", "subcategory_a")
@@ -117,7 +124,7 @@ def purchase_gaps(silver: DataFrame) -> DataFrame:
     )
 
 
-def customer_analytics(silver: DataFrame, churn_days: int = 90) -> DataFrame:
+def customer_analytics(silver: DataFrame | CustomerOrders, churn_days: int = 90) -> DataFrame:
     """Lifetime value, last order, mean purchase gap, value rank, recency and churn per customer.
 
     The mean gap of a customer whose rows all fall in one group telescopes to
@@ -126,12 +133,12 @@ def customer_analytics(silver: DataFrame, churn_days: int = 90) -> DataFrame:
     segment values need the row-by-row gaps.
     """
     keys = ["customer_id", "name", "segment"]
-    groups = silver.groupBy(*keys).agg(
-        F.round(F.sum(_rev()), 2).alias("_clv"),
-        F.max("order_date").alias("last_order_date"),
-        F.min("order_date").alias("_first"),
-        F.count("order_date").alias("_dated"),
-    )
+    groups = per_customer(
+        silver,
+        {"_rev": F.sum(_rev()), "_dated": F.count("order_date")},
+        {"last_order_date": F.max("order_date"), "_first": F.min("order_date")},
+        keys[1:],
+    ).withColumn("_clv", F.round("_rev", 2))
     groups = materialize(
         groups.withColumn("_groups", F.count(F.lit(1)).over(Window.partitionBy("customer_id"))),
         "customer-groups",
@@ -139,9 +146,10 @@ def customer_analytics(silver: DataFrame, churn_days: int = 90) -> DataFrame:
     split_ids = groups.where("_groups > 1").select("customer_id").distinct()
     gap_schema = "customer_id string, name string, segment string, _split_gap double"
     if split_ids.limit(1).count() == 0:
-        split_gaps = silver.sparkSession.createDataFrame([], gap_schema)
+        split_gaps = groups.sparkSession.createDataFrame([], gap_schema)
     else:
-        split_rows = silver.join(split_ids, "customer_id", "left_semi")
+        in_parts = isinstance(silver, CustomerOrders)
+        split_rows = silver.rows(split_ids) if in_parts else silver.join(split_ids, "customer_id", "left_semi")
         gap_rows = previous_in_group(
             split_rows.select("order_id", "customer_id", "order_date", "name", "segment", "email", "city",
                               "state", "country", "signup_date", "product_id"),
@@ -193,10 +201,11 @@ def top_customers(customer_table: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def top_customers_by_value(silver: DataFrame, k: int = 10) -> DataFrame:
+def top_customers_by_value(silver: DataFrame | CustomerOrders, k: int = 10) -> DataFrame:
     """The same rows as :func:`top_customers` over :func:`customer_analytics`, computed
     directly: lifetime value per (customer_id, name, segment) and a bounded top-k."""
-    g = silver.groupBy("customer_id", "name", "segment").agg(F.round(F.sum(_rev()), 2).alias("_clv"))
+    g = per_customer(silver, {"_rev": F.sum(_rev())}, attributes=["name", "segment"])
+    g = g.withColumn("_clv", F.round("_rev", 2)).drop("_rev")
     ranked = top_rank(g, "_clv", k, "purchase_rank")
     return ranked.select(
         "customer_id", "name", "segment", F.col("_clv").cast("double").alias("customer_lifetime_value"),
@@ -219,17 +228,11 @@ def product_monthly_revenue(silver: DataFrame) -> DataFrame:
     """Revenue of every product per month with category share, previous month with orders,
     change and dense rank within the category and month."""
     g = silver.groupBy(*PRODUCT_MONTH_KEYS).agg(F.round(F.sum(_rev()), 2).alias("_pr"))
-    month_cat = Window.partitionBy("order_year", "order_month", "category")
     product = Window.partitionBy("product_id", "product_name", "category").orderBy(
         F.col("order_year").asc_nulls_first(), F.col("order_month").asc_nulls_first()
     )
-    w = g.withColumns(
-        {
-            "_cat": F.sum("_pr").over(month_cat),
-            "_prev": F.lag("_pr").over(product),
-            "category_rank": F.dense_rank().over(month_cat.orderBy(F.col("_pr").desc_nulls_last())),
-        }
-    )
+    g = g.withColumn("_prev", F.lag("_pr").over(product))
+    w = dense_rank_in_groups(g, PRODUCT_MONTH_KEYS[:3], "_pr", PRODUCT_MONTH_KEYS[3:], "category_rank", "_cat")
     return w.select(
         *PRODUCT_MONTH_KEYS,
         F.col("_pr").cast("double").alias("product_revenue"),
@@ -239,7 +242,7 @@ def product_monthly_revenue(silver: DataFrame) -> DataFrame:
         ),
         F.col("_prev").cast("double").alias("prev_month_revenue"),
         F.round(F.col("_pr") - F.col("_prev"), 2).cast("double").alias("mom_revenue_change"),
-        F.col("category_rank").cast("int").alias("category_rank"),
+        "category_rank",
     )
 
 

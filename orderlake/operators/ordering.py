@@ -189,6 +189,41 @@ def previous_in_group(
     return joined.withColumns(cols).drop("_part", "_row", "_carry")
 
 
+def dense_rank_in_groups(
+    df: DataFrame, groups: list[str], value: str, tie_break: list[str], out: str = "rank", total: str = "total"
+) -> DataFrame:
+    """Add SQL ``dense_rank()`` by ``value`` descending (NULLs last) within ``groups``, and each group's sum of ``value``.
+
+    No group has to fit one task: rows are sorted by group and value across the
+    cluster and ranked within their sort partition.  A table of one row per
+    sort partition and group tells how many different values came before, and
+    whether the first of them is the last one of the partition before.
+    """
+    order = [F.col(g).asc_nulls_first() for g in groups] + [F.col(value).desc_nulls_last()]
+    indexed = _frozen_sort(df, [*order, *(F.col(c).asc_nulls_last() for c in tie_break)])
+    pieces = indexed.groupBy("_part", *groups).agg(
+        (F.count_distinct(value) + F.max(F.col(value).isNull().cast("int"))).alias("_values"),
+        F.sum(value).alias("_sum"),
+        F.min_by(F.struct(value), "_row").alias("_first"),
+        F.max_by(F.struct(value), "_row").alias("_last"),
+    )
+    w = Window.partitionBy(*groups).orderBy("_part")
+    pieces = pieces.withColumn("_shared", F.coalesce(F.lag("_last").over(w).eqNullSafe(F.col("_first")), F.lit(False)).cast("int"))
+    earlier = F.sum(F.col("_values") - F.col("_shared")).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.select(
+        F.col("_part").alias("_k_part"),
+        *(F.col(g).alias(f"_k_{g}") for g in groups),
+        (F.coalesce(earlier, F.lit(0)) - F.col("_shared")).alias("_before"),
+        F.sum("_sum").over(Window.partitionBy(*groups)).alias(total),
+    )
+    same = F.col("_part") == F.col("_k_part")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_k_{g}"))
+    local = F.dense_rank().over(Window.partitionBy("_part", *groups).orderBy(F.col(value).desc_nulls_last()))
+    ranked = indexed.withColumn("_local", local).join(pieces, same).withColumn(out, (F.col("_before") + F.col("_local")).cast("int"))
+    return ranked.drop("_part", "_row", "_local", "_before", "_k_part", *(f"_k_{g}" for g in groups))
+
+
 def top_rank(df: DataFrame, value: str, k: int, out: str = "rank") -> DataFrame:
     """Rows whose ``rank()`` by ``value`` descending (NULLs last) is at most ``k``, with that rank.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.enrich import revenue
+from orderlake.operators.enrich import CustomerOrders, per_customer, revenue
 from orderlake.operators.ordering import cumulative_share, materialize, ntile_by, running_totals
 
 ABC_CUTS = (0.80, 0.95)
@@ -46,9 +46,9 @@ def abc_classes(silver: DataFrame) -> DataFrame:
     )
 
 
-def customer_abc(silver: DataFrame) -> DataFrame:
+def customer_abc(silver: DataFrame | CustomerOrders) -> DataFrame:
     """ABC classes of customers by cumulative share of total revenue."""
-    g = silver.groupBy("customer_id").agg(F.round(F.sum(revenue()), 2).alias("_tr"))
+    g = per_customer(silver, {"_tr": F.sum(revenue())}).withColumn("_tr", F.round("_tr", 2))
     out = abc_table(g, "_tr")
     return out.select("customer_id", F.col("_tr").cast("double").alias("total_revenue"), "cum_pct", "abc_class")
 
@@ -100,9 +100,9 @@ def revenue_concentration(silver: DataFrame, top: float = 0.2) -> DataFrame:
     )
 
 
-def loyalty_tiers(silver: DataFrame, labels: tuple[str, ...] = LOYALTY_LABELS) -> DataFrame:
+def loyalty_tiers(silver: DataFrame | CustomerOrders, labels: tuple[str, ...] = LOYALTY_LABELS) -> DataFrame:
     """Equal-count spend tiers by unrounded lifetime value, highest first; ties broken by id."""
-    g = silver.groupBy("customer_id", "name").agg(F.sum(revenue()).alias("_clv"))
+    g = per_customer(silver, {"_clv": F.sum(revenue())}, attributes=["name"])
     tiled = ntile_by(
         g,
         [F.col("_clv").desc_nulls_last(), F.col("customer_id").asc_nulls_last(), F.col("name").asc_nulls_last()],
@@ -113,19 +113,19 @@ def loyalty_tiers(silver: DataFrame, labels: tuple[str, ...] = LOYALTY_LABELS) -
     return tiled.select("customer_id", "name", F.col("_clv").cast("double").alias("clv"), label.alias("loyalty_tier"))
 
 
-def customer_rfm(silver: DataFrame, tiles: int = 5) -> DataFrame:
+def customer_rfm(silver: DataFrame | CustomerOrders, tiles: int = 5) -> DataFrame:
     """Recency, frequency and monetary quintile scores per customer."""
-    per_customer = materialize(
-        silver.groupBy("customer_id").agg(
-            F.max("order_date").alias("_last"),
-            F.countDistinct("order_id").alias("frequency"),
-            F.sum(revenue()).alias("_m"),
+    customers = materialize(
+        per_customer(
+            silver,
+            {"_m": F.sum(revenue())},
+            {"_last": F.max("order_date"), "frequency": F.countDistinct("order_id")},
         ),
         "rfm-input",
     )
     # The latest order date overall is the latest of the customers' last dates.
-    as_of = per_customer.agg(F.max("_last").alias("_as_of"))
-    g = per_customer.crossJoin(F.broadcast(as_of)).select(
+    as_of = customers.agg(F.max("_last").alias("_as_of"))
+    g = customers.crossJoin(F.broadcast(as_of)).select(
         "customer_id",
         F.datediff("_as_of", "_last").alias("recency_days"),
         "frequency",

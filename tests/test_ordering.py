@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.ordering import (
     cumulative_share,
+    dense_rank_in_groups,
     ntile_by,
     previous_in_group,
     rank_desc,
     running_totals,
 )
+from orderlake.session import session_settings
 
 
 def _values(n: int, seed: int):
@@ -112,3 +114,14 @@ def test_top_rank_with_few_rows_and_nulls(spark):
     df = spark.createDataFrame([("a", 5), ("b", None), ("c", None), ("d", 5)], "id string, v int")
     got = {r.id: r.rk for r in top_rank(df, "v", 3, "rk").collect()}
     assert got == {"a": 1, "d": 1, "b": 3, "c": 3}
+
+
+def test_dense_rank_in_groups_equals_a_window(spark):
+    """Few sort partitions' worth of ties, NULL groups and NULL values, spread over many partitions."""
+    rows = [(g, None if i % 7 == 0 else i * i % 5, i) for i in range(400) for g in ("a", None, "b") if g or i % 2] + [("c", None, 1), ("d", 3, 1)]
+    df = spark.createDataFrame(rows, "g string, v long, id long").repartition(9)
+    w = Window.partitionBy("g")
+    plain = df.withColumns({"rank": F.dense_rank().over(w.orderBy(F.col("v").desc_nulls_last())), "total": F.sum("v").over(w)})
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "13"}):
+        found = dense_rank_in_groups(df, ["g"], "v", ["id"])
+    assert sorted(map(repr, found.select(plain.columns).collect())) == sorted(map(repr, plain.collect()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderlake import jobs
 
@@ -64,3 +65,27 @@ def test_join_strategies(spark, sf0001):
     small = enrich_orders(clean_orders(d.orders), d.customers, d.products, d.returns, broadcast_max_bytes=10**9)
     assert "BroadcastHashJoin" in small._jdf.queryExecution().sparkPlan().toString()
     assert merged.count() == small.count()
+
+
+@pytest.mark.parametrize("grouping", [{}, {"attributes": ["name", "segment"]}, {"keys": ["subcategory"]}])
+def test_orders_are_summed_before_the_customer_join(spark, sf0001, grouping):
+    """With every join shuffled, each shuffle by customer_id gets sums, so a hot customer is a few rows a task."""
+    from orderlake.operators.enrich import per_customer, revenue
+    from orderlake.session import session_settings
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        grouping = {k: {c: F.col(c) for c in v} if k == "keys" else v for k, v in grouping.items()}
+        found = per_customer(jobs._customer_orders(spark, sf0001), {"r": F.sum(revenue())}, {"last": F.max("order_date")}, **grouping)
+        lines = [line.lstrip(" :+-*()0123456789") for line in plan(found).splitlines()]
+    shuffles = [i for i, line in enumerate(lines) if line.startswith("Exchange hashpartitioning(customer_id")]
+    assert len(shuffles) >= 2
+    below = [next(line for line in lines[i + 1 :] if not line.startswith(("Project", "Filter"))) for i in shuffles]
+    assert all("Aggregate(" in line for line in below), below
+
+
+def test_reports_per_customer_join_customers_last(spark, sf0001, monkeypatch):
+    """No report per customer builds the joined order rows, unless a customer is listed under several names."""
+    monkeypatch.setattr(jobs, "_silver", None)
+    for name in ("top_customers", "churn_by_segment", "customer_abc", "loyalty_tiers", "customer_rfm", "cohort_activity", "cohort_retention",
+                 "cohort_revenue", "repeat_purchase_rate", "new_vs_returning_revenue", "cross_sell_subcategories"):
+        assert getattr(jobs, name)(spark, sf0001).columns
