@@ -280,7 +280,7 @@ def customer_dimension_unique(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_sample(spark: SparkSession, root: str) -> DataFrame:
-    return quality.order_sample(_silver(spark, root))
+    return quality.order_sample(_customer_orders(spark, root))
 
 
 # -- landing files and bronze ------------------------------------------------
@@ -369,19 +369,17 @@ def sql_over_layers(spark: SparkSession, root: str, store_root: str | None = Non
     store_root = store_root or new_work_dir(spark, "layers")
     _refresh(spark, root, store_root)
     register_layers(spark, store_root)
-    return spark.sql(LAYER_SUMMARY_SQL)
+    return spark.sql(LAYER_SUMMARY_SQL.format(namespace="shop"))
 
 
-def silver_upsert_merge(
-    spark: SparkSession, root: str, days_per_commit: int = 180, store_root: str | None = None
-) -> DataFrame:
-    """Merge the order feed into an order table one landing-day batch after another."""
+def silver_upsert_merge(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Merge the order feed into an order table by landing day."""
     from orderlake.plans.incremental import merge_by_landing_day
     from orderlake.plans.storage import TableStore
     from orderlake.session import new_work_dir
 
     store = TableStore(spark, store_root or new_work_dir(spark, "upsert"))
-    return merge_by_landing_day(store, ShopData(spark, root).orders, days_per_commit=days_per_commit)
+    return merge_by_landing_day(store, ShopData(spark, root).orders)
 
 
 def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.dates import strict_date
 from orderlake.operators.cleaning import ORDER_COLUMNS, approx_median, DEFAULT_REL_ERROR
-from orderlake.operators.enrich import CUSTOMER_COLUMNS, flag_exists
+from orderlake.operators.enrich import CUSTOMER_COLUMNS, SILVER_COLUMNS, CustomerOrders, flag_exists
 
 
 def median_discount(orders: DataFrame, rel_error: float = DEFAULT_REL_ERROR) -> DataFrame:
@@ -124,9 +124,18 @@ def customer_dimension_unique(customers: DataFrame) -> DataFrame:
     )
 
 
-def order_sample(silver: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A seeded Bernoulli sample of silver rows, without replacement."""
-    return silver.sample(withReplacement=False, fraction=fraction, seed=seed)
+def order_sample(silver: CustomerOrders, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A seeded Bernoulli sample of silver rows, without replacement.
+
+    Whether a row is taken depends on the seed, its order and which of the
+    customer's entries it was joined to, and not on partitions or row order, so
+    the same data always give the same sample.
+    """
+    others = [F.col(c).asc_nulls_last() for c in CUSTOMER_COLUMNS if c != "customer_id"]
+    entry = F.row_number().over(Window.partitionBy("customer_id").orderBy(*others))
+    customers = silver.customers.select(*CUSTOMER_COLUMNS).withColumn("_entry", entry)
+    place = F.pmod(F.xxhash64(F.lit(seed), "order_id", "product_id", "_entry"), F.lit(1 << 32)) / float(1 << 32)
+    return silver.orders.join(customers, "customer_id").where(place < fraction).select(*SILVER_COLUMNS)
 
 
 def _sql():

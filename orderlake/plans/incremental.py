@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.operators.cleaning import ORDER_COLUMNS, clean_order_batch, latest_version
+from orderlake.operators.cleaning import ORDER_COLUMNS, drop_null_keys, latest_version, parse_order_dates
 from orderlake.plans.storage import AppendTable, TableStore
 from orderlake.sources.landing import parse_dataset
 from orderlake.sources.schemas import DATASETS
@@ -21,24 +21,22 @@ CLEAN_SCHEMA = (
 def append_new_files(store: TableStore, lines: DataFrame, dataset: str) -> int:
     """Append the not yet loaded files of one dataset to its append-only bronze table.
 
-    Loaded files are those present in a published batch or in the file
-    manifest; a stop between data and manifest only means header-only files
-    are looked at again, which adds no rows.  Returns the number of files
-    loaded.
+    Each load first notes its files under a tag of its own and then publishes
+    their rows under the same tag.  A file counts as loaded if its tag was
+    published, so a stop at any point neither loses nor repeats one, and no load
+    reads the table's own rows.  Returns the number of files loaded.
     """
     data = AppendTable(store, f"bronze_{dataset}_append")
-    manifest = AppendTable(store, f"bronze_{dataset}_loaded_files")
-    loaded = [t.select("file_name") for t in (data.read(), manifest.read()) if t is not None]
-    mine = lines.where(F.col("dataset") == dataset)
-    pending = mine
-    for done in loaded:
-        pending = pending.join(done.distinct(), "file_name", "left_anti")
+    notes = AppendTable(store, f"bronze_{dataset}_loaded_files")
+    published = data.tags()
+    loaded = notes.read("file_name string", [b for b in notes.batches() if b.rsplit("-", 1)[-1] in published])
+    pending = lines.where(F.col("dataset") == dataset).join(loaded, "file_name", "left_anti")
     files = pending.select("file_name").distinct()
     n = files.count()
-    if n == 0:
-        return 0
-    data.append(parse_dataset(pending, dataset))
-    manifest.append(files)
+    if n:
+        tag = uuid.uuid4().hex
+        notes.append(files, tag)
+        data.append(parse_dataset(pending, dataset), tag)
     return n
 
 
@@ -51,99 +49,37 @@ def appended_bronze(store: TableStore, dataset: str) -> DataFrame | None:
     return AppendTable(store, f"bronze_{dataset}_append").read()
 
 
-def _tag(path: str) -> str:
-    return path.rsplit("-", 1)[-1]
+def merge_batches(store: TableStore, name: str, orders: DataFrame, batch: str) -> None:
+    """Write cleaned orders, one per order_id and value of column ``batch``, as one partition for each value.
 
+    A partition that is there already is replaced, so merging a batch again
+    changes nothing.
+    """
+    rows = drop_null_keys(parse_order_dates(orders), ["order_id", "customer_id"])
+    best = latest_version(rows, ["order_id", batch]).select(*ORDER_COLUMNS, batch)
+    writer = best.repartitionByRange(batch, "order_id").write.partitionBy(batch)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(store.table_path(name))
 
-class MergedOrders:
-    """An order table keyed by order_id, kept as a compacted base plus change batches.
 
-    A commit appends only the batch's cleaned rows (one per order_id), so
-    its cost follows the batch, not the table.  Reading takes the winning
-    version per order over the base and every change batch committed after
-    it; :meth:`compact` folds them into a new base.  Commits carry a tag
-    (landing day or stream batch id): a tag already committed is skipped,
-    and because the winner is a fixed preference over an order's rows,
-    replaying or re-splitting batches never changes the result.
-    """
+def merged_orders(store: TableStore, name: str) -> DataFrame:
+    """The order table after all batches so far: the winning row of each order_id."""
+    if not store._exists(store.table_path(name)):
+        return store.spark.createDataFrame([], CLEAN_SCHEMA)
+    rows = store.spark.read.schema(CLEAN_SCHEMA).parquet(store.table_path(name))
+    return latest_version(rows).select(*ORDER_COLUMNS)
+
+
+def merge_by_landing_day(store: TableStore, orders: DataFrame, name: str = "orders_merged") -> DataFrame:
+    """Merge the order feed into a table keyed by order_id, with the rows of each landing day as one batch.
 
-    def __init__(self, store: TableStore, name: str):
-        self.store = store
-        self.name = name
-        self.changes = AppendTable(store, f"{name}_changes")
-
-    def tags(self) -> list[str]:
-        return sorted(_tag(b) for b in self.changes.batches())
-
-    def last_tag(self) -> str | None:
-        tags = self.tags()
-        return tags[-1] if tags else None
-
-    def commit(self, batch: DataFrame, tag: str) -> bool:
-        """Append the batch's cleaned rows unless ``tag`` is already committed."""
-        if tag in self.tags():
-            return False
-        self.changes.append(clean_order_batch(batch), tag=tag)
-        return True
-
-    def _base(self) -> tuple[DataFrame | None, str]:
-        path = self.store.current_path(self.name)
-        if path is None:
-            return None, ""
-        return self.store.spark.read.parquet(path), _tag(path)
-
-    def read(self) -> DataFrame:
-        base, through = self._base()
-        newer = [b for b in self.changes.batches() if _tag(b) > through]
-        frames = [] if base is None else [base.select(*ORDER_COLUMNS)]
-        if newer:
-            frames.append(self.store.spark.read.parquet(*newer).select(*ORDER_COLUMNS))
-        if not frames:
-            return self.store.spark.createDataFrame([], CLEAN_SCHEMA)
-        rows = frames[0]
-        for f in frames[1:]:
-            rows = rows.unionByName(f)
-        return latest_version(rows).select(*ORDER_COLUMNS) if newer else rows
-
-    def compact(self) -> None:
-        """Fold all committed change batches into a new base version."""
-        last = self.last_tag()
-        if last is None or self._base()[1] == last:
-            return
-        self.store.write(self.read(), self.name, tag=last)
-
-
-def merge_by_landing_day(
-    store: TableStore,
-    orders: DataFrame,
-    name: str = "orders_merged",
-    days_per_commit: int = 1,
-    compact_every: int = 30,
-) -> DataFrame:
-    """Merge the order feed into a table keyed by order_id, one landing day after another.
-
-    Batches are the rows of each calendar day of ``landed_at``, in ascending
-    order; ``days_per_commit`` consecutive days are committed together under
-    the tag of their last day.  A later run merges the last committed day
-    again, for rows that landed on it since, and goes on from there;
-    rerunning a day changes nothing.  Every
-    ``compact_every`` commits the change batches are folded into the base.
+    The table is plain Parquet, one partition a landing day.  A later run writes
+    the last day again, for rows that landed on it since, and the days after it.
+    Rows without a landing time are a batch of their own, written every time.
     """
-    table = MergedOrders(store, name)
-    day = F.to_date("landed_at")
-    done = table.last_tag()
-    done_through = dt.datetime.strptime(done[:8], "%Y%m%d").date() if done else None
-    pending = orders.where(day >= F.lit(done_through)) if done_through else orders
-    days = [r[0] for r in pending.select(day.alias("d")).distinct().orderBy("d").collect()]
-    commits = 0
-    for i in range(0, len(days), max(1, days_per_commit)):
-        chunk = days[i : i + days_per_commit]
-        batch = orders.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        tag = chunk[-1].strftime("%Y%m%d")
-        if done and tag == done[:8]:
-            tag = f"{tag}r{int(done[9:] or 0) + 1:06d}"
-        if table.commit(batch, tag):
-            commits += 1
-            if commits % compact_every == 0:
-                table.compact()
-    return table.read()
+    dated = orders.withColumn("landed_date", F.to_date("landed_at"))
+    path = store.table_path(name)
+    days = [c.removeprefix("landed_date=") for c in store._children(path) if c.startswith("landed_date=2") or c.startswith("landed_date=1")]
+    if days:
+        dated = dated.where((F.col("landed_date") >= F.lit(max(days)).cast("date")) | F.col("landed_date").isNull())
+    merge_batches(store, name, dated, "landed_date")
+    return merged_orders(store, name)

@@ -12,13 +12,13 @@ SELECT g.category,
        SUM(g.order_count) AS gold_orders,
        ROUND(SUM(g.total_revenue), 2) AS gold_revenue,
        MAX(s.silver_rows) AS silver_rows
-FROM gold_daily_sales g
-LEFT JOIN (SELECT category, COUNT(*) AS silver_rows FROM silver_orders GROUP BY category) s
+FROM {namespace}.gold_daily_sales g
+LEFT JOIN (SELECT category, COUNT(*) AS silver_rows FROM {namespace}.silver_orders GROUP BY category) s
   ON g.category <=> s.category
 GROUP BY g.category
 """
 
 
 def register_layers(spark: SparkSession, root: str, namespace: str = "shop") -> list[str]:
-    """Register the current version of every published table as a temporary view."""
-    return TableStore(spark, root, namespace).register_views()
+    """Name every published table ``<namespace>.<table>`` in Spark's catalog, for this and other sessions."""
+    return TableStore(spark, root, namespace).register()

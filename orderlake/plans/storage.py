@@ -110,12 +110,19 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def register_views(self, names: list[str] | None = None) -> list[str]:
-        """Register the current version of each table as a temporary view ``<name>``."""
+    def register(self, names: list[str] | None = None) -> list[str]:
+        """Name the current version of each table ``<namespace>.<name>`` in Spark's catalog.
+
+        The names are views over the table's files.  They belong to the catalog,
+        not to the session, so other sessions see them, and with a permanent
+        metastore later ones too.  Registering again points them to the newest
+        version.
+        """
         base = f"{self.root}/{self.namespace}"
         names = names or [n for n in self._children(base) if self.exists(n)]
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION '{base}'")
         for n in names:
-            self.read(n).createOrReplaceTempView(n)
+            self.spark.sql(f"CREATE OR REPLACE VIEW `{self.namespace}`.`{n}` AS SELECT * FROM parquet.`{self.current_path(n)}`")
         return names
 
 
@@ -146,14 +153,19 @@ class AppendTable:
             if b.startswith(BATCH_PREFIX) and self.store._exists(f"{base}/{b}/{SUCCESS_MARKER}")
         ]
 
-    def read(self, schema=None) -> DataFrame | None:
-        done = self.batches()
+    def read(self, schema=None, batches: list[str] | None = None) -> DataFrame | None:
+        """All published rows, or those of some ``batches``; without any, an empty table of ``schema`` or None."""
+        done = self.batches() if batches is None else batches
         if not done:
             if schema is None:
                 return None
             return self.store.spark.createDataFrame([], schema)
         return self.store.spark.read.parquet(*done)
 
+    def tags(self) -> set[str]:
+        """Tags of the published batches."""
+        return {b.rsplit("-", 1)[-1] for b in self.batches()}
+
     def append(self, df: DataFrame, tag: str = "") -> str:
         stamp = f"{time.time_ns() // 1000:017d}"
         suffix = f"-{tag}" if tag else ""

@@ -31,19 +31,32 @@ def read_csv_inferred(spark: SparkSession, path: str, sample_fraction: float = 1
     )
 
 
+def data_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files with their ``file_name``, without the first line of each file, whatever it says.
+
+    Lines are numbered as they are read, so a file's first line is the one with
+    the smallest number in the part that begins the file.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_line"),
+        F.col("value").alias("line"),
+    )
+    first = lines.where(F.col("_start") == 0).groupBy("file_name").agg(F.min("_line").alias("_line"))
+    return lines.join(first, ["file_name", "_line"], "left_anti").select("file_name", "line")
+
+
 def read_csv_permissive(spark: SparkSession, path: str, dataset: str) -> DataFrame:
     """A dataset's CSV files typed by its fixed schema, malformed lines kept and marked.
 
     Files are read as lines (split and read in parallel by Spark) and each
     line goes through the same parser as the landing lines, so the raw line
-    is kept exactly.  Header lines are the dataset's column names in schema
-    order; records span one line each.  Adds ``file_name`` for lineage.
+    is kept exactly.  The first line of each file is its header; records span
+    one line each.  Adds ``file_name`` for lineage.
     """
     fields = DATASETS[dataset]
-    header = ",".join(n for n, _ in fields)
-    lines = spark.read.text(path).select(F.input_file_name().alias("file_name"), F.col("value").alias("line"))
-    data = lines.where(F.col("line") != header)
-    parsed = data.select("file_name", "line", split_fields(F.col("line"), len(fields)).alias("_p"))
+    parsed = data_lines(spark, path).select("file_name", "line", split_fields(F.col("line"), len(fields)).alias("_p"))
     cols, corrupt = type_fields(
         fields, [F.col(f"_p.f{i}") for i in range(len(fields))], F.col(f"_p.{CORRUPT_COLUMN}").isNotNull()
     )

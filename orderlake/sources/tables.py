@@ -11,6 +11,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_pattern(path: str) -> str:
+    """A pattern that only this path fits; a stream takes a table of a single file only as a pattern."""
+    return f"{path[:-1]}[{path[-1]}]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table of a data folder; Parquet lets Catalyst prune columns and push filters."""
     return spark.read.parquet(table_path(root, name))

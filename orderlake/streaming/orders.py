@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderlake.functions.dates import hour_start, instant_to_wall_clock, strict_date, wall_clock_to_instant
 from orderlake.functions.money import net_revenue
 from orderlake.operators.cleaning import ORDER_COLUMNS
-from orderlake.plans.incremental import MergedOrders
+from orderlake.plans.incremental import merge_batches, merged_orders
 from orderlake.plans.storage import AppendTable, TableStore
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -148,21 +148,16 @@ def payment_counts(stream: DataFrame, store: TableStore, name: str, checkpoint:
     )
 
 
-def upsert_orders(
-    stream: DataFrame, store: TableStore, name: str, checkpoint: str, compact_every: int = 20, trigger=None
-) -> StreamingQuery:
+def upsert_orders(stream: DataFrame, store: TableStore, name: str, checkpoint: str, trigger=None) -> StreamingQuery:
     """Merge each micro-batch into an order table keyed by order_id.
 
-    Each micro-batch is committed as a change batch tagged with its batch
-    id (see :class:`MergedOrders`), so a commit costs the batch, a replay
-    after a stop is skipped, and any batch boundaries give the same table.
-    Every ``compact_every`` batches the changes are folded into the base.
+    A micro-batch is one partition of the table, named by its id.  A replay
+    after a stop writes the same partition again, and any batch boundaries give
+    the same orders.
     """
-    table = MergedOrders(store, name)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.commit(batch, f"b{batch_id:012d}") and (batch_id + 1) % compact_every == 0:
-            table.compact()
+        merge_batches(store, name, batch.withColumn("batch_id", F.lit(batch_id).cast("long")), "batch_id")
 
     return (
         stream.select(*ORDER_COLUMNS)
@@ -175,7 +170,7 @@ def upsert_orders(
 
 def upserted_orders(store: TableStore, name: str) -> DataFrame:
     """The current content of a table kept by :func:`upsert_orders`."""
-    return MergedOrders(store, name).read()
+    return merged_orders(store, name)
 
 
 def revenue_by_order_date(

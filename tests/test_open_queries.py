@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from orderlake import jobs
+from orderlake.session import session_settings
 from orderlake.sources.landing import parse_dataset
 from orderlake.sources.schemas import DATASETS
 
@@ -48,7 +49,8 @@ def test_order_value_quantiles_rank_bound(spark, sf001):
 def test_order_sample_is_a_seeded_sub_bag(spark, sf001):
     silver = Counter(tuple(r) for r in jobs.silver_orders(spark, sf001).collect())
     a = [tuple(r) for r in jobs.order_sample(spark, sf001).collect()]
-    b = [tuple(r) for r in jobs.order_sample(spark, sf001).collect()]
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "100000"}):
+        b = [tuple(r) for r in jobs.order_sample(spark, sf001).collect()]
     assert Counter(a) == Counter(b)
     picked = Counter(a)
     assert all(picked[k] <= silver[k] for k in picked)
