@@ -3,8 +3,9 @@ r"""BPE encoding by certain cuts: fragments between them are encoded once and re
 Where two neighbouring bytes never stand side by side inside a vocabulary token,
 no token can span the place, and cutting the text there changes nothing.  In
 word vocabularies no token holds a space next to another byte, so every space is
-such a cut.  The fragments are encoded on their own and their ids are joined.
-Many of them come again and again, so each process keeps those it has met.
+such a cut; inside words there are more of them.  The fragments between all cuts
+are encoded on their own and their ids are joined.  Most come again and again,
+so each process keeps those it has met, and the words that they make up.
 
 Vocabularies that keep white space in their tokens encode each text whole.
 """
@@ -29,6 +30,8 @@ from orderlake.llm.text import per_row, utf8
 FRAGMENT = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 #: How byte-level vocabularies of this kind split a text before merging.
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: A run of white space that the faster encoder's pattern may not get through.
+LONG_BLANK = re.compile(r"\s{20000}")
 #: Fragments that a process remembers before it starts afresh; bounds memory, not results.
 REMEMBERED = 500_000
 
@@ -52,12 +55,21 @@ def spaces_are_cuts(joined: set[str]) -> bool:
     return not any(space in pair for pair in joined)
 
 
+def cut_certainly(word: str, joined: set[str]) -> list[str]:
+    """Cut a word between letters that are never side by side in a token."""
+    if joined.issuperset(map(add, word, word[1:])):
+        return [word]
+    cuts = [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in joined]
+    return [word[a:b] for a, b in zip([0, *cuts], [*cuts, len(word)], strict=True)]
+
+
 class FragmentEncoder:
     """Encodes texts as the tokenizer file's own library does, without added special tokens."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.models import BPE
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
@@ -67,7 +79,13 @@ class FragmentEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         vocabulary = {t: i for t, i in model["vocab"].items() if t not in self.special}
         drops_space = not self.tokenizer.encode(" ", add_special_tokens=False).ids
-        self.cuttable = drops_space and not self.tokenizer.decoder and spaces_are_cuts(neighbours_in_tokens(vocabulary, model.get("end_of_word_suffix")))
+        suffix = model.get("end_of_word_suffix")
+        self.joined = neighbours_in_tokens(vocabulary, suffix)
+        self.cuttable = drops_space and not self.tokenizer.decoder and spaces_are_cuts(self.joined)
+        # Fragments before the last one of a word don't end it, so they get no suffix.
+        merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
+        self.inner = BPE(model["vocab"], merges) if self.cuttable and suffix else self.tokenizer.model
+        self.fragments: dict[tuple[str, bool], tuple[str, str]] = {}
         self.ranked = self._ranked(parts, vocabulary)
         self.spelled: dict[str, str] = {}
         self.decoded: dict[str, str] = {}
@@ -86,18 +104,37 @@ class FragmentEncoder:
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
         return tiktoken.Encoding("ranked", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    def _learn(self, fragments: list[str]) -> None:
-        """Encode new fragments in one call and keep the ids, as decimals, and the tokens of each."""
-        found = self.tokenizer.encode(" ".join(fragments), add_special_tokens=False)
-        starts = np.fromiter((a for a, _ in found.offsets), np.int64, len(found))
-        ends = np.searchsorted(starts, np.cumsum([len(f) + 1 for f in fragments])).tolist()
-        ids, tokens = list(map(str, found.ids)), found.tokens
-        for fragment, a, b in zip(fragments, [0, *ends], ends, strict=False):
-            self.spelled[fragment] = " ".join(ids[a:b])
-            self.decoded[fragment] = " ".join(tokens[a:b])
+    def _fragment(self, fragment: str, ends_word: bool) -> tuple[str, str]:
+        """Ids, as decimals, and tokens of a fragment, each joined by spaces."""
+        known = self.fragments.get((fragment, ends_word))
+        if known is None:
+            found = (self.tokenizer.model if ends_word else self.inner).tokenize(fragment)
+            known = self.fragments[fragment, ends_word] = " ".join(str(t.id) for t in found), " ".join(t.value for t in found)
+        return known
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words between white space: cut each at every impossible pair and join the fragments' ids."""
+        special = [w for w in words if any(s in w for s in self.special)]
+        for word in special:
+            found = self.tokenizer.encode(word, add_special_tokens=False)
+            self.spelled[word], self.decoded[word] = " ".join(map(str, found.ids)), " ".join(found.tokens)
+        words = [w for w in words if w not in self.spelled] if special else words
+        plain = " ".join(words)
+        plain = self.tokenizer.normalizer.normalize_str(plain) if self.tokenizer.normalizer else plain
+        found: list[list[tuple[str, str]]] = [[] for _ in words]
+        ends = np.cumsum([len(w) + 1 for w in plain.split(" ")]).tolist()
+        at = 0
+        for piece, (start, _) in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain):
+            while start >= ends[at]:
+                at += 1
+            *inner, last = cut_certainly(piece, self.joined)
+            found[at] += [self._fragment(f, False) for f in inner]
+            found[at].append(self._fragment(last, True))
+        for word, parts in zip(words, found, strict=True):
+            self.spelled[word], self.decoded[word] = " ".join([p[0] for p in parts]), " ".join([p[1] for p in parts])
 
     def encode(self, text: str) -> list[int]:
-        if self.ranked and not any(s in text for s in self.special):
+        if self.ranked and not any(s in text for s in self.special) and not LONG_BLANK.search(text):
             return self.ranked.encode_ordinary(text)
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -114,8 +151,8 @@ class FragmentEncoder:
             found = self.encode(text)
             return len(found), " ".join(map(str, found)), self.decode(found)
         if len(self.spelled) > REMEMBERED:
-            self.spelled.clear()
-            self.decoded.clear()
+            for memo in (self.spelled, self.decoded, self.fragments):
+                memo.clear()
         fragments = FRAGMENT.findall(text)
         if new := list(set(fragments).difference(self.spelled)):
             self._learn(new)

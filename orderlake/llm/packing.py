@@ -2,9 +2,10 @@
 
 Pieces are dealt to groups of bounded size, and each group packs its own by
 best-fit decreasing.  A dual-feasible-function bound says how many sequences a
-group needs at least.  Groups that use no more are certified and keep all but
-their slack sequences; groups with a gap give up more.  What is given up is
-exchanged: dealt to fewer groups and packed again, until one group is left.
+group needs at least.  Groups that use no more are certified and give up only
+the sequences that are less full than most of theirs; groups with a gap give up
+some of their full ones as well.  What is given up is exchanged: dealt to fewer
+groups and packed again, until one group is left.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.encoding import encoder
-from orderlake.llm.text import per_row, stored
+from orderlake.llm.text import fresh_name, per_row, stored
 
 SEQUENCE_TOKENS = 2048
 #: Pieces that one group packs on average.
@@ -91,20 +92,20 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int = SEQUENCE_TOKENS) ->
     return sequence, offset, np.array(used, np.int64)
 
 
-def _pack_group(capacity: int, numbered_from: int, last: bool):
+def _pack_group(capacity: int, numbered_from: int, last: bool, given_up: str):
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         lengths = rows["length"].to_numpy()
         sequence, offset, used = best_fit_decreasing(lengths, capacity)
         gap = len(used) - sequences_needed(lengths, capacity)
-        # A certified group gives up its slack sequences; one with a gap gives up, besides, some full ones to mix with.
-        given = used < FULL_ENOUGH * capacity
+        # Less full than the median: at most half of the sequences, so the exchange comes to an end.
+        given = used < min(FULL_ENOUGH * capacity, float(np.median(used)))
         if gap > 0 and not last:
             full = np.flatnonzero(~given & (used < capacity))
-            given[full[: 4 * gap]] = True
+            given[full[: min(4 * gap, len(used) // 4)]] = True
         if last:
             given[:] = False
         ids = numbered_from + (int(key[0]) << 24) + sequence
-        return rows.assign(sequence_id=ids, offset=offset, given_up=given[sequence])
+        return rows.assign(**{"sequence_id": ids, "offset": offset, given_up: given[sequence]})
 
     return pack
 
@@ -112,26 +113,26 @@ def _pack_group(capacity: int, numbered_from: int, last: bool):
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Assign each piece (column ``length``, at most ``capacity``) a sequence_id and its offset there.
 
-    Other columns are kept.  Repeated rows are separate pieces.
+    Other columns are kept, but for earlier ones named sequence_id and offset.
+    Repeated rows are separate pieces.
     """
-    names = pieces.columns
-    rest = stored(pieces.withColumn("item", F.monotonically_increasing_id()), "pieces")
+    pieces = pieces.drop("sequence_id", "offset")
+    names = [F.col(f"`{c}`") for c in pieces.columns]
+    item, deal, given_up = (fresh_name(pieces, c) for c in ("item", "deal", "given_up"))
+    rest = stored(pieces.withColumn(item, F.monotonically_increasing_id()), "pieces")
     packed, turn = [], 0
     left = rest.count()
     while True:
         groups = -(-left // group_pieces)
         last = groups <= 1
-        dealt = rest.withColumn("deal", F.pmod(F.xxhash64("item", F.lit(turn)), F.lit(max(1, groups))))
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema) + ", sequence_id long, offset long, given_up boolean"
-        done = stored(dealt.groupBy("deal").applyInPandas(_pack_group(capacity, turn << 50, last), schema), "packed")
-        packed.append(done.where("NOT given_up").select(*names, "sequence_id", "offset"))
+        dealt = rest.withColumn(deal, F.pmod(F.xxhash64(item, F.lit(turn)), F.lit(max(1, groups))))
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.schema) + f", sequence_id long, offset long, {given_up} boolean"
+        done = stored(dealt.groupBy(deal).applyInPandas(_pack_group(capacity, turn << 50, last, given_up), schema), "packed")
+        packed.append(done.where(~F.col(given_up)).select(*names, "sequence_id", "offset"))
         if last:
             break
-        rest = done.where("given_up").select(*names, "item")
-        before, left, turn = left, rest.count(), turn + 1
-        if left > 0.9 * before:  # little was settled: the slack can't be packed away, so larger groups won't help either
-            packed.append(done.where("given_up").select(*names, "sequence_id", "offset"))
-            break
+        rest = done.where(given_up).select(*names, item)
+        left, turn = rest.count(), turn + 1
     result = packed[0]
     for part in packed[1:]:
         result = result.union(part)

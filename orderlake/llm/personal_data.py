@@ -6,14 +6,17 @@ account and identity numbers.  For each candidate, labelers look at its form, at
 lists of known prefixes, and at the words before it, and vote for, against or
 not at all.  Expectation-maximisation over all votes in the corpus estimates how
 reliable each labeler is, without any labelled data.  The resulting
-probabilities train the classifier of spans that decides.
+probabilities train the classifier of spans that decides, which also sees what a
+span and its surroundings look like.
 
-Votes are few, so the corpus reaches the driver as counts of vote patterns.
+Votes and traits are few, so the corpus reaches the driver as counts of their
+patterns.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,7 +79,7 @@ def _emails(text: str) -> list[tuple[int, int]]:
 def base_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans of the four strict kinds, each kind from left to right."""
     found = [("email", a, b) for a, b in _emails(text)]
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(n := p.lstrip("0")) <= 3 and int(n or 0) <= 255 for p in m[0].split("."))]
     found += [("card", *m.span()) for m in CARD.finditer(text) if m.end() - m.start() > 15 and 16 <= len(d := _digits(m[0])) <= 19 and _luhn(d)]
     if "+" in text:
         found += [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
@@ -103,17 +106,43 @@ def _votes(kind: str, text: str, start: int, end: int) -> str:
     ))
 
 
+def _traits(text: str, start: int, end: int) -> str:
+    """What the span and its surroundings look like: its length, what separates its parts, what is around it."""
+    span, before = text[start:end], text[max(0, start - 2) : start].rstrip(" ")
+    return "".join((
+        "sml"[(end - start > 12) + (end - start > 20)],
+        "p" if "(" in span else "." if "." in span else "-" if "-" in span else "_" if " " in span else "0",
+        ":" if before[-1:] in (":", "=") else "(" if before[-1:] in ("(", "[", "<") else "^" if before[-1:] in ("", "\n") else "0",
+        "$" if text[end : end + 1] in ("", "\n") else "." if text[end] in ".,;)" else "0",
+    ))
+
+
+def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The same places as spans that don't overlap, in order."""
+    merged: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if merged and a < merged[-1][1]:
+            merged[-1] = merged[-1][0], max(b, merged[-1][1])
+        else:
+            merged.append((a, b))
+    return merged
+
+
+def _overlaps(taken: list[tuple[int, int]], start: int, end: int) -> bool:
+    i = bisect_left(taken, (end,))
+    return i > 0 and taken[i - 1][1] > start
+
+
 def candidate_spans(text: str) -> list[tuple[str, int, int, str]]:
-    """Strict spans, without votes, and loose ones that don't overlap them, with votes."""
+    """Strict spans, without votes, and loose ones that don't overlap them, with votes and traits."""
     base = base_spans(text)
     found = [(*span, "") for span in base]
     if LOOSE_HINT.search(text):
-        taken = sorted((a, b) for _, a, b in base)
+        taken = _merged([(a, b) for _, a, b in base])
         for kind, pattern in LOOSE.items():
-            for m in pattern.finditer(text):
-                if not any(a < m.end() and m.start() < b for a, b in taken):
-                    found.append((kind, *m.span(), _votes(kind, text, *m.span())))
-                    taken.append(m.span())
+            free = [m.span() for m in pattern.finditer(text) if not _overlaps(taken, *m.span())]
+            found += [(kind, a, b, _votes(kind, text, a, b) + _traits(text, a, b)) for a, b in free]
+            taken = _merged([*taken, *free])
     return found
 
 
@@ -135,7 +164,9 @@ def fit_span_model(patterns: dict[tuple[str, str], int]) -> SpanModel:
         return SpanModel(np.full((2, len(LABELERS), 3), 1 / 3), [])
     keys = sorted(patterns)
     counts = np.array([patterns[k] for k in keys], float)
-    votes = np.array([["-0+".index(v) for v in k[1]] for k in keys])
+    votes = np.array([["-0+".index(v) for v in k[1][: len(LABELERS)]] for k in keys])
+    traits = [list(enumerate(k[1][len(LABELERS) :])) for k in keys]
+    known_traits = sorted({t for ts in traits for t in ts})
     kinds = np.array([LOOSE_KINDS.index(k[0]) for k in keys])
     belief = 1 / (1 + np.exp(-1.5 * (votes - 1).sum(axis=1)))
     for _ in range(EM_STEPS):
@@ -145,7 +176,8 @@ def fit_span_model(patterns: dict[tuple[str, str], int]) -> SpanModel:
         prior = np.array([(sides[1][kinds == k].sum() + 1) / (counts[kinds == k].sum() + 2) for k in range(len(LOOSE_KINDS))])[kinds]
         odds = np.log(prior / (1 - prior)) + sum(np.log(chance[1, i, votes[:, i]] / chance[0, i, votes[:, i]]) for i in range(len(LABELERS)))
         belief = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
-    x = np.c_[np.eye(len(LOOSE_KINDS))[kinds], (votes == 2), (votes == 0)].astype(float)
+    has_trait = np.array([[t in ts for t in known_traits] for ts in traits]).reshape(len(keys), -1)
+    x = np.c_[np.eye(len(LOOSE_KINDS))[kinds], (votes == 2), (votes == 0), has_trait].astype(float)
     solution = np.zeros(x.shape[1])
     for _ in range(25):  # Newton steps of a logistic regression on the estimated labels
         p = 1 / (1 + np.exp(-np.clip(x @ solution, -30, 30)))

@@ -91,12 +91,17 @@ def rule_candidates(docs: DataFrame, queries: dict[str, list[frozenset[str]]], i
     return met.where("met = needed").groupBy("doc_id").agg(F.collect_set("kind").alias("maybe"))
 
 
+#: Matches whose places are added up together; long lists are added up block by block.
+BLOCK = 200
+SPANS = "array<struct<start:int,rule:int,kind:string,end:int>>"
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Leftmost matches that don't overlap, as (start, order, kind, end); starts add up from the text between matches."""
     pattern = F.lit(rule.pattern)
     whole, part = F.regexp_extract_all(text, pattern, F.lit(0)), F.regexp_extract_all(text, pattern, F.lit(rule.group))
     pieces = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), whole.alias("whole"), part.alias("part"))
-    none = F.array().cast("array<struct<start:int,rule:int,kind:string,end:int>>")
+    none = F.array().cast(SPANS)
 
     def step(seen: Column, piece: Column) -> Column:
         start = seen["at"] + F.length(piece["gap"])
@@ -105,8 +110,17 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
         spans = F.when(F.length(piece["part"]) >= rule.least, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda seen: seen["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+    def block(pieces: Column, first: Column) -> Column:
+        return F.aggregate(F.slice(pieces, first, BLOCK), F.struct(F.lit(0).alias("at"), none.alias("spans")), step)
+
+    def moved(spans: Column, by: Column) -> Column:
+        return F.transform(spans, lambda s: F.struct((s["start"] + by).alias("start"), s["rule"].alias("rule"), s["kind"].alias("kind"), (s["end"] + by).alias("end")))
+
+    # One-element arrays name a value, so that it is computed once and not for each block.
+    blocks = F.transform(F.array(pieces), lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda first: block(p, first)))[0]
+    begins = lambda b: F.aggregate(b, F.array(F.lit(0)), lambda at, x: F.concat(at, F.array(F.element_at(at, -1) + x["at"])))
+    placed = F.transform(F.array(blocks), lambda b: F.zip_with(b, F.slice(begins(b), 1, F.size(b)), lambda x, by: moved(x["spans"], by)))[0]
+    return F.when(text.rlike(rule.pattern), F.flatten(placed)).otherwise(none)
 
 
 def _joined(spans: Column) -> Column:
@@ -128,7 +142,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     candidates = stored(candidates, "secret-candidates").select(F.col("doc_id").alias("candidate"), F.col("maybe").alias(maybe))
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     rows = rows.join(candidates, F.col("doc_id").eqNullSafe(F.col("candidate")), "left")
-    none = F.array().cast("array<struct<start:int,rule:int,kind:string,end:int>>")
+    none = F.array().cast(SPANS)
     found = {
         r.kind: F.when(F.array_contains(maybe, r.kind), _spans(F.col("text"), r, i)).otherwise(none) if queries[r.kind] else _spans(F.col("text"), r, i)
         for i, r in enumerate(rules)

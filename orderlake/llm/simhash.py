@@ -187,7 +187,8 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     order = F.struct(F.col(id_col).isNull().alias("last"), F.col(id_col).alias("id"), F.col(row).alias("row"))
     lowest = rows.groupBy(F.col(fp).alias("fp")).agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("n"))
     groups = stored(fingerprint_groups(lowest).join(lowest, "fp"), "simhash-groups")
-    kept = groups.groupBy("grp").agg(F.min("first")["row"].alias("kept_row"), F.sum("n").alias("members")).where("members > 1")
-    several = groups.join(kept, "grp").select(F.col("fp").alias("several_fp"), "kept_row")
-    joined = rows.join(several, F.col(fp) == F.col("several_fp"), "left")
-    return joined.where(F.col("kept_row").isNull() | (F.col("kept_row") == F.col(row))).select(*(F.col(f"`{c}`") for c in docs.columns))
+    several_fp, kept_row = fresh_name(rows, "several_fp"), fresh_name(rows, "kept_row")
+    kept = groups.groupBy("grp").agg(F.min("first")["row"].alias(kept_row), F.sum("n").alias("members")).where("members > 1")
+    several = groups.join(kept, "grp").select(F.col("fp").alias(several_fp), kept_row)
+    joined = rows.join(several, F.col(fp) == F.col(several_fp), "left")
+    return joined.where(F.col(kept_row).isNull() | (F.col(kept_row) == F.col(row))).select(*(F.col(f"`{c}`") for c in docs.columns))
