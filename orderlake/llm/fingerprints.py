@@ -6,157 +6,158 @@ The root is the hash of the section hashes, and those are hashes of paragraph
 hashes.  Equal roots mean equal texts.  Between two trees only branches that
 differ are followed, down to the phrases of differing paragraphs.  That locates
 an edit and tells how much of both texts is alike.
+
+A fingerprint is the whole tree in writing, about a fifth as long as its text.
+Two fingerprints can be compared without their texts.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from base64 import urlsafe_b64encode
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from hashlib import blake2b, sha256
+from zlib import crc32
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.llm.text import as_text, utf8
 
 #: One paragraph in so many ends a section.
 SECTION_PARAGRAPHS = 8
-#: Phrases end at punctuation and have at most this many characters.
-PHRASE = re.compile(r"[^.,;:!?]{1,12}[.,;:!?]?|[.,;:!?]")
+#: Phrases end at punctuation and have at most this many bytes.
+PHRASE = re.compile(rb"[^.,;:!?]{1,24}[.,;:!?]?|[.,;:!?]")
+#: Letters that stand for the hash of a section or paragraph, and for that of a phrase.
+HASH_LETTERS, PHRASE_LETTERS = 12, 4
+VERSION = "fingerprint string, likeness double, edit_start long"
 
 
-@dataclass
+@dataclass(frozen=True)
 class Tree:
+    """The root, and for each section its hash and its paragraphs, each written as its hash and its phrases' hashes."""
+
     root: str
-    #: Hash of each section, and its first and last paragraph.
-    sections: list[tuple[bytes, int, int]]
-    paragraphs: list[bytes]
-    lines: list[str]
+    sections: tuple[tuple[str, tuple[str, ...]], ...]
+
+    def __str__(self) -> str:
+        return "|".join([self.root, *(f"{section}:{','.join(paragraphs)}" for section, paragraphs in self.sections)])
+
+    @classmethod
+    def read(cls, fingerprint: str) -> Tree:
+        root, *sections = fingerprint.split("|")
+        return cls(root, tuple((s[:HASH_LETTERS], tuple(s[HASH_LETTERS + 1 :].split(","))) for s in sections))
+
 
+def _letters(data: bytes) -> str:
+    return urlsafe_b64encode(data).decode()
 
+
+# Neighbouring rows often hold the same text, once as their own and once to compare with.
+@lru_cache(maxsize=4)
 def merkle_tree(text: str) -> Tree:
-    lines = text.split("\n")
-    paragraphs = [blake2b(utf8(line), digest_size=16).digest() for line in lines]
-    ends = [i for i, h in enumerate(paragraphs, 1) if h[0] % SECTION_PARAGRAPHS == 0 or i == len(lines)]
-    sections = [(blake2b(b"".join(paragraphs[a:b]), digest_size=16).digest(), a, b) for a, b in zip([0, *ends], ends, strict=False)]
-    return Tree(sha256(b"".join(s[0] for s in sections)).hexdigest(), sections, paragraphs, lines)
-
-
-def differing_paragraphs(tree: Tree, other: Tree) -> list[int]:
-    """Paragraphs of ``tree`` without a counterpart in ``other``, found by following branches that differ."""
-    same = Counter(s[0] for s in other.sections)
-    kept, left = [], []
-    for section in tree.sections:
-        (kept if same[section[0]] > 0 else left).append(section)
-        same[section[0]] -= 1
-    taken = Counter(s[0] for s in kept)
-    rest: Counter[bytes] = Counter()
-    for h, a, b in other.sections:
-        if taken[h] > 0:
-            taken[h] -= 1
+    lines = utf8(text).split(b"\n")
+    phrases = [PHRASE.findall(line) for line in lines]
+    hashes = np.fromiter((crc32(p) for line in phrases for p in line), "<u4", sum(map(len, phrases)))
+    written = _letters(hashes.view(np.uint8).reshape(-1, 4)[:, :3].tobytes())
+    sections, paragraphs, digests, at = [], [], [], 0
+    for i, (line, found) in enumerate(zip(lines, phrases, strict=True), 1):
+        digest = blake2b(line, digest_size=9).digest()
+        end = at + PHRASE_LETTERS * len(found)
+        paragraphs.append(_letters(digest) + written[at:end])
+        digests.append(digest)
+        at = end
+        if digest[0] % SECTION_PARAGRAPHS == 0 or i == len(lines):
+            sections.append((_letters(blake2b(b"".join(digests), digest_size=9).digest()), tuple(paragraphs)))
+            paragraphs, digests = [], []
+    return Tree(sha256("".join(s[0] for s in sections).encode()).hexdigest(), tuple(sections))
+
+
+def differing_paragraphs(tree: Tree, other: Tree) -> dict[int, str]:
+    """Paragraphs of ``tree`` without a counterpart in ``other``, by their places, found by following branches that differ."""
+    same, mine = Counter(s for s, _ in other.sections), Counter(s for s, _ in tree.sections)
+    rest: Counter[str] = Counter()
+    for section, paragraphs in other.sections:
+        if mine[section] > 0:
+            mine[section] -= 1
+        else:
+            rest.update(paragraphs)
+    found, place = {}, 0
+    for section, paragraphs in tree.sections:
+        if same[section] > 0:
+            same[section] -= 1
         else:
-            rest.update(other.paragraphs[a:b])
-    found = []
-    for _, a, b in left:
-        for i in range(a, b):
-            if rest[tree.paragraphs[i]] > 0:
-                rest[tree.paragraphs[i]] -= 1
-            else:
-                found.append(i)
+            for i, paragraph in enumerate(paragraphs, place):
+                if rest[paragraph] > 0:
+                    rest[paragraph] -= 1
+                else:
+                    found[i] = paragraph
+        place += len(paragraphs)
     return found
 
 
+def _phrases(paragraph: str) -> int:
+    """Phrases of a paragraph; its end counts as one."""
+    return 1 + (len(paragraph) - HASH_LETTERS) // PHRASE_LETTERS
+
+
 def likeness(tree: Tree, other: Tree) -> float:
-    """Share of both texts' characters in branches and phrases that they have in common, from 0 to 1."""
+    """Share of both trees' phrases that they have in common, from 0 to 1; 1 only for equal texts."""
     if tree.root == other.root:
         return 1.0
-    size = sum(map(len, tree.lines)) + len(tree.lines) - 1, sum(map(len, other.lines)) + len(other.lines) - 1
-    phrases = []
-    apart = [0, 0]
-    for k, (a, b) in enumerate(((tree, other), (other, tree))):
-        lines = [a.lines[i] for i in differing_paragraphs(a, b)]
-        apart[k] = sum(map(len, lines))
-        phrases.append(Counter(p for line in lines for p in PHRASE.findall(line)))
-    small, large = sorted(phrases, key=len)
-    common = sum(len(p) * min(n, large[p]) for p, n in small.items() if p in large)
-    alike = size[0] - apart[0] + size[1] - apart[1] + 2 * common
-    return max(0.0, min(1.0, alike / max(1, sum(size))))
-
-
-def _edited(text: str, following: str) -> str:
-    half = len(text) // 2
-    return text[: len(text) - half] + following[:half]
-
-
-def _compare(rows: Iterator[tuple[int, int | None, str, bool]]) -> Iterator[tuple]:
-    """Rows come as (part, id, text, borrowed), in order; the borrowed first row of the next part ends each part."""
-    before = None
-    for part, doc_id, text, borrowed in rows:
-        if before and before[0] == part:
-            _, last_id, last_text, tree = before
-            following, edited = merkle_tree(text), _edited(last_text, text)
-            changed = merkle_tree(edited)
-            moved = differing_paragraphs(tree, changed)
-            start = sum(map(len, tree.lines[: moved[0]])) + moved[0] if moved else None
-            yield last_id, len(last_text), sha256(utf8(edited)).hexdigest(), tree.root, changed.root, likeness(tree, changed), likeness(tree, following), start
-            before = None if borrowed else (part, doc_id, text, following)
-        elif not borrowed:
-            before = part, doc_id, text, merkle_tree(text)
-
-
-def neighbour_parts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Deal documents to parts by descending id and lend each part the first row of the next, so that all neighbours meet.
-
-    Bounds come from quantiles of the ids.  Only they and the largest id of
-    each part, two numbers a part, pass through the driver.  The first part's
-    first row follows the last part.
-    """
-    spark = docs.sparkSession
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = sorted(set(rows.agg(F.percentile_approx("doc_id", [i / parts for i in range(1, parts)] or [0.5], 100 * parts)).first()[0] or []))
-
-    @F.pandas_udf("int")
-    def part_of(ids: pd.Series) -> pd.Series:
-        return ids.map(lambda i: len(bounds) + 1 if pd.isna(i) else len(bounds) - bisect_left(bounds, i)).astype("int32")
-
-    dealt = rows.withColumn("part", part_of("doc_id"))
-    first = sorted((r.part, r.first) for r in rows.select("doc_id").withColumn("part", part_of("doc_id")).groupBy("part").agg(F.max("doc_id").alias("first")).collect())
-    lend = [(part, first[i - 1][0], top) for i, (part, top) in enumerate(first)]
-    borrowed = F.lit(None).cast("int")
-    for part, to, top in lend:
-        borrowed = F.when((F.col("part") == part) & F.col("doc_id").eqNullSafe(F.lit(top)), F.lit(to)).otherwise(borrowed)
-    own = F.struct(F.col("part").alias("part"), F.lit(False).alias("borrowed"))
-    places = F.array_compact(F.array(own, F.when(F.col("to").isNotNull(), F.struct(F.col("to").alias("part"), F.lit(True).alias("borrowed")))))
-    placed = dealt.withColumn("to", borrowed).select("doc_id", "text", F.explode_outer(places).alias("place")).select("place.*", "doc_id", "text")
-    return placed.repartition(max(1, len(first)), "part").sortWithinPartitions("part", "borrowed", F.desc_nulls_last("doc_id"), "text")
-
-
-def fingerprint_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprint every text, and compare it with an edited version of itself and with the next text by descending id.
-
-    In the edited text the second half is replaced by the beginning of the next
-    text; after the last text comes the first.  Columns: doc_id, n_chars,
-    edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next and
-    edit_start, where the first changed paragraph begins (NULL if none does).
-    NULL texts count as empty, NULL ids come last, and rows that share an id
-    follow each other by text.
+    total, alike, counts = 0, 0, []
+    for a, b in ((tree, other), (other, tree)):
+        size = sum(_phrases(p) for _, paragraphs in a.sections for p in paragraphs)
+        apart = differing_paragraphs(a, b).values()
+        total += size
+        alike += size - sum(map(_phrases, apart))
+        counts.append(Counter(p[i : i + PHRASE_LETTERS] for p in apart for i in range(HASH_LETTERS, len(p), PHRASE_LETTERS)))
+        counts[-1]["end"] = len(apart)
+    small, large = sorted(counts, key=len)
+    alike += 2 * sum(min(n, large[p]) for p, n in small.items() if p in large)
+    return min(alike / total, 1 - 1e-9)
+
+
+def edit_start(text: str, tree: Tree, other: Tree) -> int | None:
+    """Where the first paragraph begins that ``other`` doesn't have, in characters; None if it has them all."""
+    first = min(differing_paragraphs(tree, other), default=None) if tree.root != other.root else None
+    return None if first is None else sum(len(line) + 1 for line in text.split("\n", first)[:first])
+
+
+def fingerprint(text: Column) -> Column:
+    """The fingerprint of each text; NULL counts as empty."""
+
+    @F.pandas_udf("string")
+    def written(texts: pd.Series) -> pd.Series:
+        return pd.Series([str(merkle_tree(as_text(t))) for t in texts], dtype=object)
+
+    return written(text)
+
+
+def compare_versions(docs: DataFrame, versions: dict[str, str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Fingerprint every text and compare it with other versions of it, one row per input row.
+
+    ``versions`` names the columns that hold them.  Columns: doc_id, n_chars,
+    fingerprint, and for each version a struct with its own fingerprint, the
+    likeness of both, and edit_start, where the first paragraph begins that the
+    version lacks (NULL if none does).  NULL texts count as empty.
     """
-    schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double, edit_start long"
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = ((r.part, None if pd.isna(r.doc_id) else int(r.doc_id), as_text(r.text), r.borrowed) for batch in batches for r in batch.itertuples())
-        found = []
-        for row in _compare(rows):
-            found.append(row)
-            if len(found) == 5000:
-                yield pd.DataFrame(found, columns=names).astype({"doc_id": "Int64", "edit_start": "Int64"})
-                found = []
-        yield pd.DataFrame(found, columns=names).astype({"doc_id": "Int64", "edit_start": "Int64"})
-
-    names = [field.split()[0] for field in schema.split(", ")]
-    return neighbour_parts(docs, id_col, text_col).mapInPandas(compare, schema)
+    names = list(versions)
+    schema = "fingerprint string, " + ", ".join(f"`{name}` struct<{VERSION.replace(' ', ':').replace(',:', ',')}>" for name in names)
+
+    @F.pandas_udf(schema)
+    def compare(texts: pd.Series, *others: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, *version in zip(map(as_text, texts), *(map(as_text, o) for o in others), strict=True):
+            tree = merkle_tree(text)
+            trees = [merkle_tree(v) for v in version]
+            rows.append((str(tree), *({"fingerprint": str(t), "likeness": likeness(tree, t), "edit_start": edit_start(text, tree, t)} for t in trees)))
+        return pd.DataFrame(rows, columns=["fingerprint", *names])
+
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    found = docs.select(F.col(id_col).alias("doc_id"), F.length(text).cast("long").alias("n_chars"), compare(text, *(F.col(c) for c in versions.values())).alias("found"))
+    return found.select("doc_id", "n_chars", "found.*")

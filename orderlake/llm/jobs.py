@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.llm import encoding, exact_copies, filter_audit, fingerprints, html_text, packing, personal_data, quality_model, quality_rules, secrets, simhash, toxicity
+from orderlake.llm import encoding, exact_copies, filter_audit, html_text, packing, personal_data, quality_model, quality_rules, secrets, simhash, toxicity
 from orderlake.sources.tables import read_table, table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -26,10 +26,6 @@ def page_text(spark: SparkSession, root: str) -> DataFrame:
     return html_text.extract_main_text(read_table(spark, root, "pages"))
 
 
-def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
-    return fingerprints.fingerprint_edits(read_table(spark, root, "documents"))
-
-
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     return secrets.find_secrets(read_table(spark, root, "documents"))
 

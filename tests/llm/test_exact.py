@@ -127,18 +127,22 @@ def test_junk_alone_in_its_source_is_an_outlier(spark):
 
 
 def test_fingerprints_tell_equal_edited_and_other_texts(spark):
-    text = "\n".join(f"Paragraph {i} speaks of subject {i * i}, and of little else." for i in range(40))
-    changed = text.replace("subject 100,", "matter 100,")
-    a, b = fingerprints.merkle_tree(text), fingerprints.merkle_tree(changed)
-    assert fingerprints.differing_paragraphs(a, b) == [10]
-    assert fingerprints.likeness(a, fingerprints.merkle_tree(text)) == 1.0
-    assert 0.95 < fingerprints.likeness(a, b) < 1.0
-    docs = spark.createDataFrame([(i, f"{i} text number {i} " * 5) for i in range(50)], "doc_id long, text string")
-    rows = {r.doc_id: r for r in fingerprints.fingerprint_edits(docs).collect()}
-    for i in range(50):
-        own, following = f"{i} text number {i} " * 5, f"{(i - 1) % 50} text number {(i - 1) % 50} " * 5
-        half = len(own) // 2
-        assert rows[i].edited_sha256 == sha256((own[: len(own) - half] + following[:half]).encode()).hexdigest()
+    rng = random.Random(7)
+    lines = [" ".join(rng.choice(["ab", "cde", "fg.", "hijk,", "é"]) for _ in range(30)) for _ in range(40)]
+    text, changed = "\n".join(lines), "\n".join([*lines[:10], lines[10] + " more", *lines[11:]])
+    moved = "\n".join([*lines[20:], *lines[:20]])
+    other = " ".join(rng.choice(["xx", "yyy.", "zz"]) for _ in range(500))
+    rows = [(1, text, text, changed), (2, None, "", "a"), (None, text, other, None), (4, text, moved, text[:100]), (4, text, moved, text[:100])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, a string, fingerprint string")
+    found = fingerprints.compare_versions(docs, {"one": "a", "two": "fingerprint"}).collect()
+    read = fingerprints.Tree.read
+    for row, (_, text_, one, two) in zip(found, rows, strict=True):
+        for version, value in ((row.one, one), (row.two, two)):
+            assert version.likeness == fingerprints.likeness(read(row.fingerprint), read(version.fingerprint))
+            assert (version.likeness == 1.0) == (row.fingerprint == version.fingerprint) == ((text_ or "") == (value or ""))
+            assert 0 <= version.likeness <= 1
+    assert found[0].two.edit_start == sum(len(line) + 1 for line in lines[:10]) and found[0].one.edit_start is None
+    assert found[0].two.likeness > 0.98 and found[2].one.likeness < 0.1 and found[3].one.likeness > 0.9
 
 
 def test_wrapper_finds_the_article_without_an_article_element():

@@ -11,7 +11,7 @@ def _operators(spark, tokenizer_dir):
     labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(10)] + [(None, 1, 1), (3, None, None)], "doc_id long, quality int, toxic int")
     pages = lambda docs: docs.selectExpr("doc_id AS page_id", "source AS url", "text AS html", "score AS host")
     return {
-        "fingerprints": fingerprints.fingerprint_edits,
+        "fingerprints": lambda docs: fingerprints.compare_versions(docs, {"other": "source"}),
         "html": lambda docs: html_text.extract_main_text(pages(docs)),
         "secrets": secrets.find_secrets,
         "personal data": personal_data.find_personal_data,
