@@ -125,7 +125,7 @@ def failure_counts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     same = rows.groupBy("digest", "doc_id", "part", "failed", "good", "toxic").agg(F.count(F.lit(1)).alias("n"))
     values = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "part", "failed", "good", "toxic", "n")
     first = same.groupBy("digest").agg(F.min(values).alias("first")).select("first.*")
-    sums = lambda frame, sign: frame.groupBy("part", "failed").agg(
+    sums = lambda frame, sign: frame.groupBy("part", "failed").agg(
         *((sign * F.sum(F.col(c) * F.col("n") if c != "n" else F.col("n"))).alias(c) for c in COUNTS)
     )
     copies = rows.withColumns({"n": F.lit(1), "failed": F.col("failed") + COPY})

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 from functools import lru_cache
@@ -36,7 +36,7 @@ CODE = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style)\b(?:(?:[^>]*[\s"'])?/>|[
 HIDDEN = re.compile(r"<(/?)(noscript|template|textarea|select|option|svg|iframe|object|title)\b([^>]*)>", re.I)
 PLAIN_TEXT = frozenset("textarea option title".split())
 SELF_CLOSED = re.compile(r"""(?:^|[\s"'])/$""")
-TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>|<[!?/][^>]*>""")
+TAG = re.compile(r"""<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']++|"[^"]*"|'[^']*')*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^<>]*)>|<[!?/][^<>]*>""")
 NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 #: Elements inside a run of text; all others begin and end blocks.
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter q ruby rb rp rt s samp small span strike strong sub sup time tt u var wbr".split())
@@ -58,6 +58,10 @@ MAIN_WORDS = frozenset("article articlebody content entry main post story".split
 BESIDE_WORDS = frozenset("area articles bar block body bottom box buttons byline container form global icons inner left links list main outer page post posts primary right secondary section site text top widgets wrap wrapper".split())
 #: Slots in the longest group that folds, and pages that must agree before text counts as the host's own.
 GROUP_SLOTS, SAME_ON_PAGES = 4, 5
+#: Outermost and innermost elements that name a text.
+PATH_ENDS = 24
+#: Slots that a wrapper remembers, those of most pages first; a text without a slot counts as the page's own.
+KNOWN_SLOTS = 400
 
 
 @dataclass
@@ -100,17 +104,20 @@ def visible(html: str) -> str:
     """The page without comments, code and hidden elements.  Of a hidden element that never ends only the tag goes."""
     html = CODE.sub(" ", html)
     unclosed: list[tuple[str, int, int]] = []
+    waiting: Counter[str] = Counter()
     hidden: list[tuple[int, int]] = []
     for m in HIDDEN.finditer(html):
         name = m[2].lower()
         if not m[1] and not SELF_CLOSED.search(m[3]):
             unclosed.append((name, m.start(), m.end()))
+            waiting[name] += 1
             continue
         start = m.start()
-        if m[1] and any(name == n for n, _, _ in unclosed):
+        if m[1] and waiting[name]:
             while unclosed[-1][0] != name:
-                unclosed.pop()
+                waiting[unclosed.pop()[0]] -= 1
             start = unclosed.pop()[1]
+            waiting[name] -= 1
         hidden.append((start, m.end()))
     for name, start, end in unclosed:
         following = html.find("<", end) if name in PLAIN_TEXT else end
@@ -127,12 +134,14 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
     """The page's blocks of text in order: path of elements, text, and characters inside links."""
     html = visible(html)
     open_elements: list[tuple[str, str]] = []
+    names: Counter[str] = Counter()
     blocks, parts, linked, in_link, at = [], [], 0, False, 0
 
     def end_block() -> None:
         nonlocal parts, linked
         if text := " ".join(unescape("".join(parts)).split()):
-            blocks.append((">".join(label for _, label in open_elements), text, min(linked, len(text))))
+            around = open_elements if len(open_elements) <= 2 * PATH_ENDS else open_elements[:PATH_ENDS] + open_elements[-PATH_ENDS:]
+            blocks.append((">".join([label for _, label in around]), text, min(linked, len(text))))
         parts, linked = [], 0
 
     for m in TAG.finditer(html):
@@ -149,17 +158,18 @@ def text_blocks(html: str) -> list[tuple[str, str, int]]:
         if not tag or tag in INLINE or tag in SPACING:
             continue
         end_block()
-        names = [name for name, _ in open_elements]
         if closing:
-            if tag in names:
-                del open_elements[len(names) - 1 - names[::-1].index(tag) :]
+            while names[tag]:
+                last, _ = open_elements.pop()
+                names[last] -= 1
+                if last == tag:
+                    break
         elif tag not in VOID:
-            if names and names[-1] == "p":
-                open_elements.pop()
-            for group in ENDED_BY_NEXT:
-                if tag in group and names and names[-1] in group:
-                    open_elements.pop()
+            last = open_elements[-1][0] if open_elements else ""
+            if last == "p" or any(tag in group and last in group for group in ENDED_BY_NEXT):
+                names[open_elements.pop()[0]] -= 1
             open_elements.append((tag, _label(tag, attributes)))
+            names[tag] += 1
     parts.append(html[at:])
     end_block()
     return blocks
@@ -218,6 +228,9 @@ def merge(a: Wrapper, b: Wrapper) -> Wrapper:
             continue
         x, y = a.slots[i], b.slots[j]
         slots.append(Slot(x.paths, x.repeated or y.repeated, x.pages + y.pages, x.chars + y.chars, x.links + y.links, x.same if x.same == y.same else None))
+    if len(slots) > KNOWN_SLOTS:
+        least = sorted((s.pages for s in slots), reverse=True)[KNOWN_SLOTS]
+        slots = [s for s in slots if s.pages > least] or slots[:KNOWN_SLOTS]
     return Wrapper(a.pages + b.pages, slots)
 
 
@@ -280,11 +293,13 @@ def _free(places: list[Place], chars: list[float]) -> list[bool]:
     return [not p.around and ignored.issuperset(p.marks) for p in places]
 
 
-def article_texts(paths: list[str], chars: list[float], is_open: list[bool]) -> list[bool]:
-    """Which texts of one page are its article: those of its element if there is one, else all open text.
+def article_texts(paths: list[str], chars: list[float], is_open: list[bool], is_fixed: list[bool]) -> list[bool]:
+    """Which texts of one page are its article: those of its elements if there are any, else all open text.
 
     ``chars`` has the text outside links that the host's pages hold there on
-    average, and ``is_open`` whether it is the page's own and not mostly links.
+    average, ``is_open`` whether it is the page's own and not mostly links, and
+    ``is_fixed`` whether the host has the same text there on every page.  Such
+    text belongs to the host, even inside an article.
     """
     places = [_place(path) for path in paths]
     free = _free(places, chars)
@@ -294,7 +309,10 @@ def article_texts(paths: list[str], chars: list[float], is_open: list[bool]) ->
             if ok and p.containers[k]:
                 held[p.containers[k]] += n
         if held and (largest := max(held.values())) > 0:
-            return [ok and 2 * held.get(p.containers[k], -1) >= largest for p, ok in zip(places, free, strict=True)]
+            own = {p.containers[k] for p, ok, o in zip(places, free, is_open, strict=True) if ok and o}
+            article = [ok and p.containers[k] is not None and (p.containers[k] in own or 2 * held[p.containers[k]] >= largest) for p, ok in zip(places, free, strict=True)]
+            without_fixed = [a and not f for a, f in zip(article, is_fixed, strict=True)]
+            return without_fixed if any(without_fixed) else article
     own = [ok and o for ok, o in zip(free, is_open, strict=True)]
     return own if any(own) else [ok and n > 0 for ok, n in zip(free, chars, strict=True)]
 
@@ -320,13 +338,15 @@ def _picked(wrapper: str, slots: tuple[tuple[str, ...], ...]) -> list[list[bool]
     """For each path of each folded slot of a page, whether it holds the article, by what the wrapper knows of these slots."""
     known, known_paths, by_paths = _known(wrapper)
     aligned = {j: known[i] for i, j in _align(known_paths, list(slots)) if i is not None and j is not None}
-    paths, chars, is_open = [], [], []
+    paths, chars, is_open, is_fixed = [], [], [], []
     for j, turn in enumerate(slots):
         s = aligned.get(j) or by_paths.get(turn) or Slot(turn, False, chars=1)
         paths += turn
         chars += [(s.chars - s.links) / s.pages / len(turn)] * len(turn)
-        is_open += [2 * s.links <= s.chars and not (s.same is not None and s.pages >= SAME_ON_PAGES and not s.repeated)] * len(turn)
-    found = iter(article_texts(paths, chars, is_open))
+        fixed = s.same is not None and s.pages >= SAME_ON_PAGES and not s.repeated
+        is_open += [2 * s.links <= s.chars and not fixed] * len(turn)
+        is_fixed += [fixed] * len(turn)
+    found = iter(article_texts(paths, chars, is_open, is_fixed))
     return [[next(found) for _ in turn] for turn in slots]
 
 
@@ -381,7 +401,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     partial = pages.select("host", "html").mapInPandas(align, "host string, turn int, wrapper string")
     for keys in (["host", "turn"], ["host"]):
-        one = lambda rows: pd.DataFrame({"host": rows["host"].iloc[:1], "turn": 0, "wrapper": _dumps(_merged(rows))})
+        one = lambda rows: pd.DataFrame({"host": rows["host"].iloc[:1], "turn": 0, "wrapper": _dumps(_merged(rows))})
         partial = partial.groupBy(*keys).applyInPandas(one, "host string, turn int, wrapper string")
     return partial.select("host", "wrapper")
 

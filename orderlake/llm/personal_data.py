@@ -206,7 +206,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     grouped by kind.  NULL and empty texts have none.
     """
     rows = stored(docs.select(F.col(id_col).alias("doc_id"), _spans(F.col(text_col)).alias("found")), "personal-data")
-    of_kind = lambda kind: F.filter("found", lambda s: s["kind"] == kind)
+    of_kind = lambda kind: F.filter("found", lambda s: s["kind"] == kind)
     base = F.filter("found", lambda s: s["votes"] == "")
     return rows.select(
         "doc_id",

@@ -18,6 +18,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.text import per_row
 from orderlake.llm.training import WIDTH, character_codes, labelled_sample, mixed, pieces_of, score_column, scored
 
 BUCKET_BITS = 17
@@ -74,15 +75,20 @@ def _document(text: str) -> tuple[np.ndarray, np.ndarray]:
     return rows, share / share.sum()
 
 
-def train_quality_model(texts: list[str], labels: np.ndarray, seed: int = 7) -> QualityModel:
-    """Learn from texts labelled 0 or 1; without both labels the model gives their share everywhere."""
+def document_rows(text: Column) -> Column:
+    """Table rows of each text and their shares, as training takes them; at most one of each row of the table."""
+    return per_row(lambda t: tuple(x.tolist() for x in _document(t)), "rows array<int>, shares array<double>", text)
+
+
+def train_quality_model(documents: list[tuple[list[int], list[float]]], labels: np.ndarray, seed: int = 7) -> QualityModel:
+    """Learn from documents labelled 0 or 1; without both labels the model gives their share everywhere."""
     share = float(np.mean(labels)) if len(labels) else 0.5
     if share in (0.0, 1.0) or not len(labels):
         return QualityModel(np.zeros(1 << BUCKET_BITS, np.float32), math.log((share + 0.01) / (1.01 - share)))
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSION))
     layer, bias = rng.normal(0, 0.5, (DIMENSION, 2)), np.zeros(2)
-    documents = [_document(t) for t in texts]
+    documents = [(np.array(rows, np.int64), np.array(shares)) for rows, shares in documents]
     for epoch in range(EPOCHS):
         rate = LEARNING_RATE * (1 - epoch / EPOCHS)
         for i in rng.permutation(len(documents)).tolist():
@@ -125,5 +131,5 @@ def classify_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     Columns: doc_id, held_out (never learned from), score and predicted.  NULL
     texts count as empty.  Only words and their n-grams enter a score.
     """
-    model = train_quality_model(*labelled_sample(docs, labels, "quality", TRAINING_DOCUMENTS, id_col, text_col))
+    model = train_quality_model(*labelled_sample(docs, labels, "quality", TRAINING_DOCUMENTS, document_rows(F.col(text_col)), id_col))
     return scored(docs, quality_score(model, F.col(text_col)), THRESHOLD, id_col)

@@ -49,7 +49,7 @@ MAX_ALTERNATIVES = 64
 
 def _literals(nodes, before: list[tuple[tuple[str, ...], str]]) -> list[tuple[tuple[str, ...], str]]:
     """Extend alternatives, each the literals ended so far and the one still growing, by what ``nodes`` must contain."""
-    ended = lambda alternatives: [((*done, run), "") for done, run in alternatives]
+    ended = lambda alternatives: [((*done, run), "") for done, run in alternatives]
     for kind, value in nodes:
         if kind is kinds.LITERAL:
             before = [(done, run + chr(value).lower()) for done, run in before]
@@ -118,7 +118,7 @@ def _spans(text: Column, rule: Rule, order: int) -> Column:
 
     # One-element arrays name a value, so that it is computed once and not for each block.
     blocks = F.transform(F.array(pieces), lambda p: F.transform(F.sequence(F.lit(1), F.size(p), F.lit(BLOCK)), lambda first: block(p, first)))[0]
-    begins = lambda b: F.aggregate(b, F.array(F.lit(0)), lambda at, x: F.concat(at, F.array(F.element_at(at, -1) + x["at"])))
+    begins = lambda b: F.aggregate(b, F.array(F.lit(0)), lambda at, x: F.concat(at, F.array(F.element_at(at, -1) + x["at"])))
     placed = F.transform(F.array(blocks), lambda b: F.zip_with(b, F.slice(begins(b), 1, F.size(b)), lambda x, by: moved(x["spans"], by)))[0]
     return F.when(text.rlike(rule.pattern), F.flatten(placed)).otherwise(none)
 

@@ -1,15 +1,16 @@
 """Toxic texts by a subsequence string kernel.
 
 The kernel compares two words by the subsequences of four characters that they
-share, of which one may be skipped over a gap; a gap costs half.  Inserted or
-missing characters therefore leave much of an insult's likeness intact.  A
-support vector machine works on the Nystroem map of this kernel, the kernel
-values against landmark words.
+share.  Between any two of the four one character may be skipped, and each gap
+costs half.  Inserted or missing characters therefore leave much of an insult's
+likeness intact, even one after every letter.  A support vector machine works on
+the Nystroem map of this kernel, the kernel values against landmark words.
 
 Labels are known for whole documents, while a single word makes a sentence
 toxic.  Training alternates: the most suspicious sentence part of each toxic
 document is its example, the most suspicious ones of clean documents are
-counter-examples, and the machine is fitted again.
+counter-examples, and the machine is fitted again.  The last fit also sees each
+frequent example with letters put in, so that it learns how far likeness falls.
 """
 
 from __future__ import annotations
@@ -18,16 +19,17 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.text import fresh_name
-from orderlake.llm.training import WIDTH, character_codes, labelled_sample, mixed, pieces_of, score_column, scored
+from orderlake.llm.text import fresh_name, per_row
+from orderlake.llm.training import PIECE, WIDTH, character_codes, labelled_sample, mixed, pieces_of, score_column, scored
 
-#: Places of the four characters, and the weight of a gap among them.
-SUBSEQUENCES = ((0, 1, 2, 3), (0, 2, 3, 4), (0, 1, 3, 4), (0, 1, 2, 4))
+#: Places of the four characters, with or without a gap before each, and the weight of a gap.
+SUBSEQUENCES = tuple((0, a, a + b, a + b + c) for a, b, c in product((1, 2), repeat=3))
 GAP_WEIGHT = 0.5
 FEATURE_BITS = 20
 LANDMARKS = 400
@@ -38,10 +40,10 @@ OTHER_WORDS = 6000
 TRAINING_DOCUMENTS = 1500
 THRESHOLD = 0.5
 PART = re.compile(r"\w+")
-#: Single letters with one character between them, as in a spelled-out insult.
-SPELLED = re.compile(r"(?<!\w)(?:\w[\W_]){2,}\w(?!\w)")
-#: A word with single marks inside it.
-BROKEN = re.compile(r"\w+(?:[^\w\s]\w+)+")
+#: Single letters with up to three marks or spaces between them, as in a spelled-out insult.
+SPELLED = re.compile(r"(?<![^\W_])[^\W_](?:[\W_]{1,3}+[^\W_](?![^\W_])){2,}+")
+#: A word with up to three marks in places inside it.
+BROKEN = re.compile(r"(?<![^\W_])[^\W_]++(?:(?:_|[^\w\s]){1,3}+[^\W_]++)++")
 
 
 def sentence_parts(text: str) -> set[str]:
@@ -64,11 +66,17 @@ def _features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         for p in places:
             key = key * np.uint64(1_000_003) + codes[:, p : WIDTH - span + 1 + p]
         keys.append(mixed(key, FEATURE_BITS))
-        weights.append(np.where(np.arange(WIDTH - span + 1) + span <= length, 1.0 if span == 4 else GAP_WEIGHT, 0.0))
+        weights.append(np.where(np.arange(WIDTH - span + 1) + span <= length, GAP_WEIGHT ** (span - 4), 0.0))
     weight = np.concatenate(weights, axis=1)
     return np.concatenate(keys, axis=1), weight / np.sqrt(np.maximum(1.0, np.square(weight).sum(axis=1, keepdims=True)))
 
 
+def disguises(word: str, rng: np.random.Generator) -> list[str]:
+    """The word with a letter put in near its beginning, in its middle and near its end."""
+    places = {2, len(word) // 2, len(word) - 2} if len(word) > 3 else ()
+    return [word[:i] + "abcdefghijklmnopqrstuvwxyz*"[rng.integers(27)] + word[i:] for i in sorted(places)]
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the subsequences that landmarks have, and the line from the largest margin to log-odds."""
@@ -80,8 +88,8 @@ class ToxicityModel:
 
 
 def _margins(model: ToxicityModel, words: list[str]) -> list[float]:
-    """The machine's output for each word: the largest of its pieces."""
-    pieces = [pieces_of(w) for w in words]
+    """The machine's output for each word: the largest of its pieces, also without a letter put in after each."""
+    pieces = [[*pieces_of(w), *(pieces_of(w[::2]) if len(w) > 6 and len(set(w[1::2])) == 1 else ())] for w in words]
     found = []
     flat = [p for ps in pieces for p in ps]
     for at in range(0, len(flat), 20_000):
@@ -106,8 +114,8 @@ def _fit(landmarks: list[str], words: list[str], toxic: np.ndarray, importance:
     mapped = np.zeros((len(words), to_map.shape[1]))
     projected = basis.T @ to_map
     for i in range(keys.shape[1]):
-        if weights[:, i].any():
-            mapped += weights[:, i, None] * projected[place[:, i]]
+        hit = np.flatnonzero(weights[:, i])
+        mapped[hit] += weights[hit, i, None] * projected[place[hit, i]]
     x, sign = np.c_[mapped, np.ones(len(words))], np.where(toxic, 1.0, -1.0)
     solution = np.zeros(x.shape[1])
     ridge = np.eye(x.shape[1]) * 0.02 * importance.sum() / len(words)
@@ -118,18 +126,23 @@ def _fit(landmarks: list[str], words: list[str], toxic: np.ndarray, importance:
     return columns, projected @ solution[:-1]
 
 
-def train_toxicity_model(texts: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
-    """Learn from texts labelled 0 or 1; without both labels nothing is toxic."""
+def document_parts(text: Column) -> Column:
+    """The distinct parts of each text, as training takes them."""
+    return per_row(lambda t: (sorted(sentence_parts(t)),), "parts array<string>", text)["parts"]
+
+
+def train_toxicity_model(documents: list[list[str]], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
+    """Learn from the parts of texts labelled 0 or 1; without both labels nothing is toxic."""
     nothing = ToxicityModel(np.zeros(1, np.int64), np.zeros(1), 1.0, -3.0)
     same: dict[str, str] = {}  # one string per word, not one per document
-    documents = [{same.setdefault(w, w) for w in sentence_parts(t)} for t in texts]
+    documents = [{same.setdefault(w, w) for w in parts} for parts in documents]
     toxic_docs = [d for d, y in zip(documents, labels, strict=True) if y == 1 and d]
     clean_docs = [d for d, y in zip(documents, labels, strict=True) if y != 1 and d]
     if not toxic_docs or not clean_docs:
         return nothing
     rng = np.random.default_rng(seed)
     # Suspicion to begin with: how much more often toxic documents have the word's beginnings than clean ones.
-    starts = lambda w: {w[:n] for n in range(4, 9)} | {w}
+    starts = lambda w: {w[:n] for n in range(4, 9)} | {w}
     in_toxic = Counter(s for d in toxic_docs for s in {s for w in d for s in starts(w)})
     in_toxic = Counter({s: n for s, n in in_toxic.items() if n > 1})
     in_clean = Counter(s for d in clean_docs for s in {s for w in d for s in starts(w) if s in in_toxic})
@@ -140,20 +153,22 @@ def train_toxicity_model(texts: list[str], labels: np.ndarray, seed: int = 7) ->
 
     vocabulary = sorted(set().union(*toxic_docs, *clean_docs))
     number = {w: i for i, w in enumerate(vocabulary)}
-    numbered = lambda docs: [np.sort(np.fromiter(map(number.__getitem__, d), np.int64, len(d))) for d in docs]
+    numbered = lambda docs: [np.sort(np.fromiter(map(number.__getitem__, d), np.int64, len(d))) for d in docs]
     toxic_docs, clean_docs = numbered(toxic_docs), numbered(clean_docs)
     in_clean_docs = np.unique(np.concatenate(clean_docs))
     suspicion = np.fromiter(map(first_guess, vocabulary), float, len(vocabulary))
-    counted = lambda found: sorted(Counter(found).items(), key=lambda x: (-x[1], x[0]))
-    for _ in range(ROUNDS):
+    counted = lambda found: sorted(Counter(found).items(), key=lambda x: (-x[1], x[0]))
+    for turn in range(1, ROUNDS + 1):
         tops = counted(int(d[np.argmax(suspicion[d])]) for d in toxic_docs)
         hard = counted(i for d in clean_docs for i in d[np.argsort(-suspicion[d], kind="stable")[:3]].tolist())
         others = rng.permutation(np.setdiff1d(in_clean_docs, [i for i, _ in tops]))[:OTHER_WORDS].tolist()
-        words = [vocabulary[i][: WIDTH - 2] for i in (*(i for i, _ in tops), *(i for i, _ in hard), *others)]
-        importance = np.r_[[n for _, n in tops], [2 * n / ratio for _, n in hard], np.full(len(others), 0.2)]
+        hidden = [(w, n / 3) for i, n in tops if n > 2 and turn == ROUNDS for w in disguises(vocabulary[i], rng)]
+        words = [*(vocabulary[i] for i, _ in tops), *(w for w, _ in hidden), *(vocabulary[i] for i, _ in hard), *(vocabulary[i] for i in others)]
+        words = [w[:PIECE] for w in words]
+        importance = np.r_[[n for _, n in tops], [n for _, n in hidden], [2 * n / ratio for _, n in hard], np.full(len(others), 0.2)]
         landmarks = [i for i, _ in tops[: LANDMARKS // 2]] + [i for i, _ in hard[: LANDMARKS // 4]] + others
-        landmarks = [vocabulary[i][: WIDTH - 2] for i in dict.fromkeys(landmarks)][:LANDMARKS]
-        keys, weights = _fit(landmarks, words, np.arange(len(words)) < len(tops), importance)
+        landmarks = [vocabulary[i][:PIECE] for i in dict.fromkeys(landmarks)][:LANDMARKS]
+        keys, weights = _fit(landmarks, words, np.arange(len(words)) < len(tops) + len(hidden), importance)
         suspicion = np.array(_margins(ToxicityModel(keys, weights, 1.0, 0.0), vocabulary))
     top = np.array([suspicion[d].max() for d in (*toxic_docs, *clean_docs)])
     order = np.argsort(-top, kind="stable")
@@ -179,12 +194,15 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id"
     Columns: doc_id, held_out (never learned from), score and predicted.  NULL
     texts count as empty and are not toxic.
     """
-    model = train_toxicity_model(*labelled_sample(docs, labels, "toxic", TRAINING_DOCUMENTS, id_col, text_col))
+    model = train_toxicity_model(*labelled_sample(docs, labels, "toxic", TRAINING_DOCUMENTS, document_parts(F.col(text_col)), id_col))
     return scored(docs, toxicity_score(model, F.col(text_col)), THRESHOLD, id_col)
 
 
 def drop_toxic(docs: DataFrame, training_docs: DataFrame, labels: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that aren't predicted toxic, with all their columns; learns from ``training_docs``."""
-    model = train_toxicity_model(*labelled_sample(training_docs, labels, "toxic", TRAINING_DOCUMENTS))
+    """The rows of ``docs`` that aren't predicted toxic, with all their columns; learns from ``training_docs``.
+
+    Rows with a NULL text stay.
+    """
+    model = train_toxicity_model(*labelled_sample(training_docs, labels, "toxic", TRAINING_DOCUMENTS, document_parts(F.col("text"))))
     score = fresh_name(docs, "toxicity")
     return docs.withColumn(score, toxicity_score(model, F.col(text_col))).where(F.col(score) < THRESHOLD).drop(score)

@@ -11,28 +11,31 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.text import as_text, is_held_out
 
-#: Characters of a word that are hashed together; longer words are cut into pieces that overlap.
+#: Characters that are hashed together, with a space on both sides of a word; longer words are cut into pieces that overlap.
 WIDTH = 32
+PIECE = WIDTH - 2
 OVERLAP = 6
 #: Word scores that a process remembers before it starts afresh; bounds memory, not results.
 REMEMBERED = 1_000_000
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, id_col: str = "doc_id", text_col: str = "text") -> tuple[list[str], np.ndarray]:
-    """At most about ``per_class`` whole texts of each label value, without those held out, in a fixed order.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: int, parts: Column, id_col: str = "doc_id") -> tuple[list, np.ndarray]:
+    """What training needs of at most about ``per_class`` whole texts of each label value, without those held out, in a fixed order.
 
     Which documents are taken depends on a hash of their ids alone.  Only ids
     are sampled; the texts are then picked by a join with that bounded list.
+    ``parts`` turns a text into what is learned from, on the executors, so that
+    no whole text reaches the driver.  Of rows that repeat an id one counts.
     """
     known = labels.where(~is_held_out("doc_id") & F.col(label).isNotNull() & F.col("doc_id").isNotNull())
     known = known.groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
     shares = {r.label: min(1.0, per_class / r["count"]) for r in known.groupBy("label").count().collect()}
     place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     taken = known.where(F.greatest(F.lit(0.0), *(F.when((F.col("label") == k) & (place < share), 1.0).otherwise(0.0) for k, share in shares.items()), F.lit(0.0)) > 0)
-    texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    rows = texts.join(F.broadcast(taken), "doc_id").groupBy("doc_id", "label").agg(F.min("text").alias("text")).collect()
-    rows.sort(key=lambda r: r.doc_id)
-    return [r.text for r in rows], np.array([r.label for r in rows], np.int64)
+    texts = docs.withColumn("sampled_id", F.col(id_col)).join(F.broadcast(taken.toDF("sampled_id", "sampled_label")), "sampled_id")
+    rows = texts.select("sampled_id", "sampled_label", parts.alias("parts")).groupBy("sampled_id", "sampled_label").agg(F.min("parts").alias("parts")).collect()
+    rows.sort(key=lambda r: r.sampled_id)
+    return [r.parts for r in rows], np.array([r.sampled_label for r in rows], np.int64)
 
 
 def character_codes(words: list[str]) -> np.ndarray:
@@ -41,8 +44,8 @@ def character_codes(words: list[str]) -> np.ndarray:
 
 
 def pieces_of(word: str) -> list[str]:
-    """The word itself, or overlapping pieces if it is longer than WIDTH."""
-    return [word] if len(word) <= WIDTH else [word[i : i + WIDTH] for i in range(0, len(word) - OVERLAP, WIDTH - OVERLAP)]
+    """The word itself, or overlapping pieces if it is longer than PIECE."""
+    return [word] if len(word) <= PIECE else [word[i : i + PIECE] for i in range(0, len(word) - OVERLAP, PIECE - OVERLAP)]
 
 
 def mixed(keys: np.ndarray, bits: int) -> np.ndarray:

@@ -155,6 +155,32 @@ def test_wrapper_finds_the_article_without_an_article_element():
     assert html_text.main_text(pages[2], html_text._dumps(wrapper)) == "Title 2\n\nLong body 2 & more words to read here\n\nSecond part 2 of it"
 
 
+def _host_text(pages: list[str], page: str) -> str:
+    wrapper = html_text.Wrapper()
+    for html in pages:
+        found = html_text.page_wrapper(html_text.text_blocks(html))
+        wrapper = html_text.merge(wrapper, found) if wrapper.pages else found
+    return html_text.main_text(page, html_text._dumps(wrapper))
+
+
+def test_only_the_wrapper_tells_the_hosts_own_text_from_the_article():
+    """Nothing but its being the same on every page marks the line before the article's end."""
+    pages = [f"<body><article><h1>Title {i}</h1><p>Body {i} has words of its own</p><div>This line is on every page</div></article><article><p>Short note {i}</p></article>" for i in range(6)]
+    assert _host_text(pages, pages[2]) == "Title 2\n\nBody 2 has words of its own\n\nShort note 2"
+    assert "This line is on every page" in _host_text(pages[2:3], pages[2])
+
+
+def test_wrappers_of_pages_with_names_of_their_own_stay_small():
+    letters = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    pages = [f"<body><article class={letters(i)}><p class=p{letters(i)}>Text {i}</p><h2>More {i}</h2></article>" for i in range(1000)]
+    wrapper = html_text.Wrapper()
+    for html in pages:
+        found = html_text.page_wrapper(html_text.text_blocks(html))
+        wrapper = html_text.merge(wrapper, found) if wrapper.pages else found
+    assert len(wrapper.slots) <= html_text.KNOWN_SLOTS
+    assert html_text.main_text(pages[7], html_text._dumps(wrapper)) == "Text 7\n\nMore 7"
+
+
 def test_bound_never_exceeds_a_packing():
     rng = np.random.default_rng(0)
     for _ in range(50):

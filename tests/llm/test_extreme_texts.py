@@ -6,7 +6,7 @@ import time
 
 import pytest
 
-from orderlake.llm import encoding, packing, personal_data, secrets, simhash
+from orderlake.llm import encoding, html_text, packing, personal_data, quality_model, secrets, simhash, toxicity, training
 
 
 @pytest.fixture()
@@ -56,3 +56,18 @@ def test_groups_exchange_what_they_cannot_pair(spark):
     pieces = spark.createDataFrame([(1400,)] * 3000 + [(600,)] * 3000, "length long")
     packed = packing.pack_pieces(pieces, group_pieces=300)
     assert packed.select("sequence_id").distinct().count() <= 3003
+
+
+def test_broken_markup_takes_time_in_proportion(promptly):
+    assert len(html_text.text_blocks("".join(f"<div class='c{i % 7}'>text {i}" for i in range(5_000)))) == 5_000
+    assert len(html_text.text_blocks("<a href=x " * 100_000 + "<p>end</p>")) >= 1
+    html_text.text_blocks("<select>" * 20_000 + "</object>" * 20_000)
+
+
+def test_long_unbroken_words(promptly):
+    for text in ("a" * 1_000_000, "0f" * 500_000, "_ " * 300_000, "a.b" * 300_000):
+        assert toxicity.sentence_parts(text)
+    first, second = ("x" * 31 + c for c in "ab")
+    assert training.pieces_of(first) != training.pieces_of(second)
+    rows = [quality_model._document(w)[0].tolist() for w in ("x" * 30 + "a", "x" * 30 + "b")]
+    assert rows[0] != rows[1]

@@ -9,7 +9,7 @@ from orderlake.llm import encoding, fingerprints, html_text, packing, personal_d
 
 def _operators(spark, tokenizer_dir):
     labels = spark.createDataFrame([(i, i % 2, i % 2) for i in range(10)] + [(None, 1, 1), (3, None, None)], "doc_id long, quality int, toxic int")
-    pages = lambda docs: docs.selectExpr("doc_id AS page_id", "source AS url", "text AS html", "score AS host")
+    pages = lambda docs: docs.selectExpr("doc_id AS page_id", "source AS url", "text AS html", "score AS host")
     return {
         "fingerprints": lambda docs: fingerprints.compare_versions(docs, {"other": "source"}),
         "html": lambda docs: html_text.extract_main_text(pages(docs)),
@@ -43,7 +43,7 @@ def test_filters_keep_the_columns(odd_documents, no_documents):
 
 
 def test_packing_takes_odd_rows(odd_documents, no_documents, tokenizer_dir):
-    pack = lambda docs: packing.pack_documents(docs, f"{tokenizer_dir}/byte_bpe_50k.json")
+    pack = lambda docs: packing.pack_documents(docs, f"{tokenizer_dir}/byte_bpe_50k.json")
     assert pack(no_documents).collect() == []
     rows = pack(odd_documents).collect()
     assert sum(r.piece == 0 for r in rows) == 13
