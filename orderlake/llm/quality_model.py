@@ -76,11 +76,16 @@ def _document(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def document_rows(text: Column) -> Column:
-    """Table rows of each text and their shares, as training takes them; at most one of each row of the table."""
-    return per_row(lambda t: tuple(x.tolist() for x in _document(t)), "rows array<int>, shares array<double>", text)
+    """Table rows of each text and their shares, as training takes them: packed numbers, at most one of each row of the table."""
 
+    def packed(text: str) -> tuple[bytes, bytes]:
+        rows, shares = _document(text)
+        return rows.astype("<i4").tobytes(), shares.astype("<f4").tobytes()
 
-def train_quality_model(documents: list[tuple[list[int], list[float]]], labels: np.ndarray, seed: int = 7) -> QualityModel:
+    return per_row(packed, "rows binary, shares binary", text)
+
+
+def train_quality_model(documents: list[tuple[bytes, bytes]], labels: np.ndarray, seed: int = 7) -> QualityModel:
     """Learn from documents labelled 0 or 1; without both labels the model gives their share everywhere."""
     share = float(np.mean(labels)) if len(labels) else 0.5
     if share in (0.0, 1.0) or not len(labels):
@@ -88,7 +93,7 @@ def train_quality_model(documents: list[tuple[list[int], list[float]]], labels:
     rng = np.random.default_rng(seed)
     table = rng.normal(0, 0.1, (1 << BUCKET_BITS, DIMENSION))
     layer, bias = rng.normal(0, 0.5, (DIMENSION, 2)), np.zeros(2)
-    documents = [(np.array(rows, np.int64), np.array(shares)) for rows, shares in documents]
+    documents = [(np.frombuffer(rows, "<i4"), np.frombuffer(shares, "<f4")) for rows, shares in documents]
     for epoch in range(EPOCHS):
         rate = LEARNING_RATE * (1 - epoch / EPOCHS)
         for i in rng.permutation(len(documents)).tolist():
