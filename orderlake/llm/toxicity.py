@@ -92,8 +92,8 @@ def _margins(model: ToxicityModel, words: list[str]) -> list[float]:
     pieces = [[*pieces_of(w), *(pieces_of(w[::2]) if len(w) > 6 and len(set(w[1::2])) == 1 else ())] for w in words]
     found = []
     flat = [p for ps in pieces for p in ps]
-    for at in range(0, len(flat), 20_000):
-        keys, weights = _features(flat[at : at + 20_000])
+    for at in range(0, len(flat), 4_000):
+        keys, weights = _features(flat[at : at + 4_000])
         place = np.minimum(np.searchsorted(model.keys, keys), len(model.keys) - 1)
         found.append((np.where(model.keys[place] == keys, model.weights[place], 0.0) * weights).sum(axis=1))
     return np.maximum.reduceat(np.concatenate(found), np.cumsum([0, *map(len, pieces)])[:-1]).tolist()
@@ -127,15 +127,15 @@ def _fit(landmarks: list[str], words: list[str], toxic: np.ndarray, importance:
 
 
 def document_parts(text: Column) -> Column:
-    """The distinct parts of each text, as training takes them."""
-    return per_row(lambda t: (sorted(sentence_parts(t)),), "parts array<string>", text)["parts"]
+    """The distinct parts of each text, as training takes them: joined by spaces."""
+    return per_row(lambda t: (" ".join(sorted(sentence_parts(t))),), "parts string", text)["parts"]
 
 
-def train_toxicity_model(documents: list[list[str]], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
+def train_toxicity_model(documents: list[str], labels: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Learn from the parts of texts labelled 0 or 1; without both labels nothing is toxic."""
     nothing = ToxicityModel(np.zeros(1, np.int64), np.zeros(1), 1.0, -3.0)
     same: dict[str, str] = {}  # one string per word, not one per document
-    documents = [{same.setdefault(w, w) for w in parts} for parts in documents]
+    documents = [{same.setdefault(w, w) for w in parts.split()} for parts in documents]
     toxic_docs = [d for d, y in zip(documents, labels, strict=True) if y == 1 and d]
     clean_docs = [d for d, y in zip(documents, labels, strict=True) if y != 1 and d]
     if not toxic_docs or not clean_docs:

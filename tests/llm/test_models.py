@@ -28,7 +28,7 @@ def test_disguised_insults_are_found():
     insults = ["grumblefisk", "snorkwad", "plonkert"]
     text = lambda *more: " ".join([*rng.choices(vocabulary, k=40), *more, *rng.choices(vocabulary, k=40)])
     texts = [text(rng.choice(insults)) if i % 2 else text() for i in range(400)]
-    model = toxicity.train_toxicity_model([sorted(toxicity.sentence_parts(t)) for t in texts], np.arange(400) % 2)
+    model = toxicity.train_toxicity_model([" ".join(sorted(toxicity.sentence_parts(t))) for t in texts], np.arange(400) % 2)
     score = lambda t: toxicity._score(model, toxicity._margins(model, sorted(toxicity.sentence_parts(t))))
     for w in insults:
         for disguised in (w, w.upper(), w[:3] + "z" + w[3:], w[:5] + w[6:], "x".join(w), "--".join(w), " ".join(w), " * ".join(w), w[:4] + "..." + w[4:]):
