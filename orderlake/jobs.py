@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import cohorts, funnel, history, marts, pareto, quality, returns, timeseries
+from orderlake.operators import cohorts, drivers, forecast, funnel, history, marts, pareto, quality, returns, timeseries
 from orderlake.operators.cleaning import clean_orders as _clean_orders
 from orderlake.operators.enrich import CustomerOrders, enrich_orders, order_facts
 from orderlake.sources.tables import ShopData
@@ -382,6 +382,27 @@ def silver_upsert_merge(spark: SparkSession, root: str, store_root: str | None =
     return merge_by_landing_day(store, ShopData(spark, root).orders)
 
 
+def star_schema(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Write the order facts with their customer, product and date dimensions and return the facts."""
+    from orderlake.plans.star import build_star
+    from orderlake.plans.storage import TableStore
+    from orderlake.session import new_work_dir
+
+    data = ShopData(spark, root)
+    store = TableStore(spark, store_root or new_work_dir(spark, "star"))
+    return build_star(store, data.orders, data.customers, data.products, data.returns)
+
+
+def conversion_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Test how payment method, category, segment and country relate to shipping and returns."""
+    return drivers.conversion_drivers(_customer_orders(spark, root))
+
+
+def revenue_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast next month's revenue per category, and past months the same way."""
+    return forecast.revenue_forecast(_customer_orders(spark, root))
+
+
 def churn_propensity_model(spark: SparkSession, root: str) -> DataFrame:
     """Train the churn model on the silver table and score every customer."""
     from orderlake.operators.churn import churn_scores
