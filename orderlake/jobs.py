@@ -382,6 +382,28 @@ def silver_upsert_merge(spark: SparkSession, root: str, store_root: str | None =
     return merge_by_landing_day(store, ShopData(spark, root).orders)
 
 
+def gold_incremental_refresh(
+    spark: SparkSession, root: str, store_root: str | None = None, days_back: tuple[int, ...] = (14, 7, 0)
+) -> DataFrame:
+    """Load daily sales up to some days before the latest landing, then bring them up to date run by run."""
+    from datetime import date, timedelta
+
+    from orderlake.operators.cleaning import approx_median, drop_null_keys
+    from orderlake.plans.gold import TABLE, refresh_daily_sales
+    from orderlake.plans.storage import TableStore
+    from orderlake.session import new_work_dir
+
+    data = ShopData(spark, root)
+    store = TableStore(spark, store_root or new_work_dir(spark, "gold"))
+    landings = data.orders.select("landed_at").union(data.returns.select("landed_at"))
+    latest = landings.selectExpr("to_date(max(landed_at))").first()[0] or date(1970, 1, 1)
+    fill = approx_median(drop_null_keys(data.orders, ["order_id", "customer_id"]), "discount_pct").first()["median_value"]
+    for days in days_back:
+        until = latest - timedelta(days=days)
+        refresh_daily_sales(store, data.orders, data.customers, data.products, data.returns, until, fill)
+    return store.read(TABLE)
+
+
 def star_schema(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Write the order facts with their customer, product and date dimensions and return the facts."""
     from orderlake.plans.star import build_star
