@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.operators.enrich import CustomerOrders, per_customer, revenue
+from orderlake.operators.ordering import materialize
 
 FEATURES = [
     "recency_days",
@@ -32,12 +33,20 @@ FEATURES = [
     "orders_last_90",
     "is_b2b",
 ]
+ORDER_COLUMNS = ["customer_id", "order_id", "order_date", "is_returned", "quantity", "unit_price", "discount_pct"]
 
 
 def _orders(silver: DataFrame | CustomerOrders) -> DataFrame:
     return silver.orders if isinstance(silver, CustomerOrders) else silver
 
 
+def _stored_orders(silver: DataFrame | CustomerOrders) -> DataFrame | CustomerOrders:
+    """The same rows with the columns that features need, worked out once."""
+    in_parts = isinstance(silver, CustomerOrders)
+    rows = materialize(_orders(silver).select(*ORDER_COLUMNS, *([] if in_parts else ["segment"])), "churn-orders")
+    return replace(silver, orders=rows) if in_parts else rows
+
+
 def _latest(silver: DataFrame | CustomerOrders) -> DataFrame:
     """One row: the latest order date (``last``) of any known customer."""
     return per_customer(silver, {"rows": F.count(F.lit(1))}, {"last": F.max("order_date")}).agg(F.max("last").alias("last"))
@@ -120,8 +129,10 @@ def churn_scores(silver: DataFrame | CustomerOrders, horizon_days: int = 90, see
     """Every customer's churn probability from its history up to the latest order date.
 
     Carries the held-out area under the ROC curve of the model that scored it.
+    Orders and training rows are stored once, as training and scoring read them many times.
     """
-    model, auc = train_churn_model(labelled_history(silver, horizon_days), seed)
+    silver = _stored_orders(silver)
+    model, auc = train_churn_model(materialize(labelled_history(silver, horizon_days), "churn-history"), seed)
     now = _latest(silver).withColumnRenamed("last", "cutoff")
     scored = model.transform(history_features(silver, now))
     return scored.select(

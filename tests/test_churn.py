@@ -15,3 +15,8 @@ def test_holdout_accuracy_and_scores(spark, sf001):
     assert len(rows) == len({r.customer_id for r in rows})
     assert len(rows) == silver.where("order_date is not null").select("customer_id").distinct().count()
     assert all(0.0 <= r.churn_probability <= 1.0 for r in rows)
+
+
+def test_training_and_scoring_read_stored_orders(spark, sf0001):
+    """The raw order feed is read once, not again by every pass of the training."""
+    assert not [f for f in jobs.churn_propensity_model(spark, sf0001).inputFiles() if "shop_orders" in f]
