@@ -34,34 +34,38 @@ def _bad_value_rule(name: str):
 def orders_quality_profile(orders: DataFrame) -> DataFrame:
     """One row per column of the feed: rows, NULLs, distinct values and values that break its meaning.
 
-    All columns are profiled in a single aggregate pass.
+    NULLs and bad values are counted in one pass.  For the distinct values each
+    column's value is a row of its own, which holds nothing of the other columns.
     """
     cols = list(orders.columns)
-    aggs = [F.count(F.lit(1)).alias("_total")]
-    for c in cols:
+    counts = [F.count(F.lit(1)).alias("total_rows")]
+    for i, c in enumerate(cols):
         rule = _bad_value_rule(c)
-        aggs += [
-            F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-            F.countDistinct(F.col(c)).alias(f"{c}__distinct"),
-            (F.count_if(rule) if rule is not None else F.lit(0).cast("long")).alias(f"{c}__bad"),
+        counts += [
+            F.count_if(F.col(c).isNull()).alias(f"nulls_{i}"),
+            (F.count_if(rule) if rule is not None else F.lit(0).cast("long")).alias(f"bad_{i}"),
         ]
-    one = orders.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"{c}__nulls").alias("null_count"),
-                F.col(f"{c}__distinct").alias("distinct_values"),
-                F.col(f"{c}__bad").alias("bad_values"),
-            )
-            for c in cols
-        ]
-    )
-    return one.select(F.col("_total").alias("total_rows"), F.explode(rows).alias("_r")).select(
-        "_r.column_name", "total_rows", "_r.null_count", "_r.distinct_values", "_r.bad_values"
+    per_column = [
+        F.struct(F.lit(i).alias("_no"), F.lit(c).alias("column_name"), F.col(f"nulls_{i}").alias("null_count"), F.col(f"bad_{i}").alias("bad_values"))
+        for i, c in enumerate(cols)
+    ]
+    counted = orders.agg(*counts).select("total_rows", F.inline(F.array(*per_column)))
+    values = [F.struct(F.lit(i).alias("_no"), _as_text(orders, c).alias("_value")) for i, c in enumerate(cols)]
+    found = orders.select(F.inline(F.array(*values))).where("_value IS NOT NULL").distinct()
+    distinct = found.groupBy("_no").agg(F.count(F.lit(1)).alias("_distinct"))
+    return counted.join(F.broadcast(distinct), "_no", "left").select(
+        "column_name", "total_rows", "null_count", F.coalesce("_distinct", F.lit(0)).alias("distinct_values"), "bad_values"
     )
 
 
+def _as_text(df: DataFrame, name: str) -> Column:
+    """The value as text that is equal for equal values only."""
+    kind = df.schema[name].dataType.typeName()
+    if kind in ("double", "float"):
+        return (F.col(name) + F.lit(0.0).cast(kind)).cast("string")  # -0.0 equals 0.0
+    return (F.unix_micros(name) if kind == "timestamp" else F.col(name)).cast("string")
+
+
 def orphan_orders(clean: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
     """Cleaned orders that the enrichment joins drop: unknown or missing product, unknown customer."""
     flagged = flag_exists(clean.select("order_id", "customer_id", "product_id"), products, "product_id", "_has_p")
