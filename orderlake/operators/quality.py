@@ -10,6 +10,10 @@ from orderlake.operators.cleaning import ORDER_COLUMNS, approx_median, DEFAULT_R
 from orderlake.operators.enrich import CUSTOMER_COLUMNS, SILVER_COLUMNS, CustomerOrders, flag_exists
 
 
+#: Up to so many entries of a customer, sampled orders are drawn before customers are joined.
+FEW_ENTRIES = 4
+
+
 def median_discount(orders: DataFrame, rel_error: float = DEFAULT_REL_ERROR) -> DataFrame:
     """The approximate median discount that fills missing discounts, and how many values it saw.
 
@@ -134,12 +138,26 @@ def order_sample(silver: CustomerOrders, fraction: float = 0.01, seed: int = 42)
     Whether a row is taken depends on the seed, its order and which of the
     customer's entries it was joined to, and not on partitions or row order, so
     the same data always give the same sample.
+
+    Orders are drawn before the customer join, for the first few entries that
+    their customer may have.  Customers with more entries are rare; only for
+    those all orders are joined first.
     """
     others = [F.col(c).asc_nulls_last() for c in CUSTOMER_COLUMNS if c != "customer_id"]
     entry = F.row_number().over(Window.partitionBy("customer_id").orderBy(*others))
     customers = silver.customers.select(*CUSTOMER_COLUMNS).withColumn("_entry", entry)
-    place = F.pmod(F.xxhash64(F.lit(seed), "order_id", "product_id", "_entry"), F.lit(1 << 32)) / float(1 << 32)
-    return silver.orders.join(customers, "customer_id").where(place < fraction).select(*SILVER_COLUMNS)
+
+    def drawn(entry: Column) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), "order_id", "product_id", entry), F.lit(1 << 32)) / float(1 << 32) < fraction
+
+    entries = F.array(*[F.when(drawn(F.lit(i)), i) for i in range(1, FEW_ENTRIES + 1)])
+    orders = silver.orders.withColumn("_entry", F.explode(F.array_compact(entries)))
+    sample = orders.join(customers, ["customer_id", "_entry"]).select(*SILVER_COLUMNS)
+    often = silver.customers.groupBy("customer_id").count().where(F.col("count") > FEW_ENTRIES).select("customer_id")
+    if often.isEmpty():
+        return sample
+    further = customers.where(F.col("_entry") > FEW_ENTRIES)
+    return sample.union(silver.orders.join(further, "customer_id").where(drawn(F.col("_entry"))).select(*SILVER_COLUMNS))
 
 
 def _sql():
