@@ -9,7 +9,6 @@ from orderlake.functions.dates import strict_date
 from orderlake.operators.cleaning import ORDER_COLUMNS, approx_median, DEFAULT_REL_ERROR
 from orderlake.operators.enrich import CUSTOMER_COLUMNS, SILVER_COLUMNS, CustomerOrders, flag_exists
 
-
 #: Up to so many entries of a customer, sampled orders are drawn before customers are joined.
 FEW_ENTRIES = 4
 
@@ -87,18 +86,16 @@ def orphan_orders(clean: DataFrame, products: DataFrame, customers: DataFrame) -
 def duplicate_order_versions(orders: DataFrame) -> DataFrame:
     """Order ids delivered more than once, with row count, distinct versions and landing span.
 
-    Versions compare every column, NULL equal to NULL and NaN to NaN.
+    Versions compare every column, NULL equal to NULL and NaN to NaN.  Equal
+    rows are counted first, so each column is shuffled once and an order needs
+    only its counts and landing times after that.
     """
-    version = F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-    g = (
-        orders.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.countDistinct(version).alias("distinct_versions"),
-            F.min("landed_at").alias("first_landed_at"),
-            F.max("landed_at").alias("last_landed_at"),
-        )
+    versions = orders.where(F.col("order_id").isNotNull()).groupBy(*ORDER_COLUMNS).agg(F.count(F.lit(1)).alias("_copies"))
+    g = versions.groupBy("order_id").agg(
+        F.sum("_copies").alias("row_count"),
+        F.count(F.lit(1)).alias("distinct_versions"),
+        F.min("landed_at").alias("first_landed_at"),
+        F.max("landed_at").alias("last_landed_at"),
     )
     return g.where(F.col("row_count") >= 2)
 
