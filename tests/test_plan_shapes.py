@@ -89,3 +89,9 @@ def test_reports_per_customer_join_customers_last(spark, sf0001, monkeypatch):
     for name in ("top_customers", "churn_by_segment", "customer_abc", "loyalty_tiers", "customer_rfm", "cohort_activity", "cohort_retention",
                  "cohort_revenue", "repeat_purchase_rate", "new_vs_returning_revenue", "cross_sell_subcategories"):
         assert getattr(jobs, name)(spark, sf0001).columns
+
+
+def test_products_are_joined_after_customers(spark, sf0001):
+    """The shuffle by customer carries no product names: the last join of the silver rows is the one with products."""
+    text = jobs._silver(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "product_id" in next(line for line in text.splitlines() if "Join Inner" in line)
