@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from hashlib import sha256
+from pathlib import Path
 
 import pytest
 
@@ -52,3 +53,13 @@ def test_one_of_repeated_rows_stays(spark, scratch):
 def test_an_empty_table_gives_no_rows(spark, scratch):
     _write(spark, [], f"{scratch}/docs")
     assert exact_copies(spark, f"{scratch}/docs").collect() == []
+
+
+def test_finished_state_leaves_no_open_stores(spark, scratch):
+    """Each open store reserves disk space, which adds up with many partitions."""
+    local = spark._jvm.org.apache.spark.util.Utils.getLocalDir(spark.sparkContext._jsc.sc().conf())
+    before = set(Path(local).rglob("StateStoreId*"))
+    _write(spark, [(1, "a"), (2, "A")], f"{scratch}/docs")
+    exact_copies(spark, f"{scratch}/docs", f"{scratch}/state")
+    left = {p for p in set(Path(local).rglob("StateStoreId*")) - before if any(p.rglob("MANIFEST*"))}
+    assert not left
