@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from compare import diff_rows, duckdb_over
 from orderlake import jobs
 from orderlake.operators.marts import DAILY_SALES_SQL
-from orderlake.plans.gold import TABLE, finished_until, refresh_daily_sales
+from orderlake.operators.cleaning import parse_order_dates
+from orderlake.plans.gold import TABLE, finished_until, latest_on_dates, refresh_daily_sales
 from orderlake.plans.storage import TableStore
 
 
@@ -47,3 +48,16 @@ def test_moved_and_returned_orders_change_only_their_dates(spark, scratch):
     assert run(9, 5.0) == after
     assert run(9, 5.0) == after
     assert finished_until(store) == dt.date(2024, 5, 9)
+
+
+def test_orders_are_selected_by_date_before_they_are_shuffled(spark):
+    """Only orders on the wanted dates are shuffled whole, and one whose latest version has another date is left out."""
+    feed = [_order("a", "2024-05-01", 1), _order("a", "2024-05-04", 9), _order("b", "2024-05-01", 1), _order("b", "2024-04-01", 9),
+            _order("c", "2024-05-02", 1), _order("d", None, 1), _order("e", None, 9), _order("e", "2024-05-02", 1)]
+    orders = parse_order_dates(spark.createDataFrame(feed, ORDER))
+    dates = spark.sql("SELECT DATE'2024-05-01' AS order_date UNION ALL SELECT NULL").coalesce(1)
+    found = latest_on_dates(orders, dates.hint("broadcast"))
+    assert {(r.order_id, str(r.order_date)) for r in found.collect()} == {("b", "2024-05-01"), ("d", "None")}
+    lines = found._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    window = next(i for i, line in enumerate(lines) if "Window [" in line)
+    assert any("Join LeftSemi" in line for line in lines[window:])
