@@ -10,7 +10,7 @@ from orderlake.operators import marts
 from orderlake.operators.enrich import hash_if_large
 from orderlake.session import session_settings
 
-REPORTS = ["product_monthly_revenue"]
+REPORTS = ["product_monthly_revenue", "product_performance"]
 
 
 @pytest.mark.parametrize("name", REPORTS)
